@@ -64,4 +64,4 @@ def calendar_parts(ts) -> list[Column]:
 def log_file_day(log_file) -> Column:
     """Delivery date written in a log file path such as ``log_data/YYYY/MM/DD/...``."""
     parts = F.regexp_extract(_col(log_file), r"log_data/(\d{4}/\d{2}/\d{2})/", 1)
-    return F.when(parts != "", F.try_to_date(parts, F.lit("yyyy/MM/dd")))
+    return F.when(parts != "", F.try_to_date(parts, "yyyy/MM/dd"))

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunestar.plans import builders
-from tunestar.sources import read_input
+from tunestar.plans import activity, approx, audits, builders, sessions, star
+from tunestar.sources import json_lines, read_input
 
 
 def _t(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -64,3 +64,192 @@ def build_time(spark: SparkSession, input_dir: str) -> DataFrame:
 def match_plays(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every play paired with each catalogue record of equal title and artist name."""
     return builders.match_pairs(_t(spark, input_dir, "listen_events"), _t(spark, input_dir, "song_catalog"))
+
+
+# Staging of landed JSON lines ---------------------------------------------------------------
+
+
+def stage_log_events(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Typed staging_events rows from landed event lines, all or nothing per batch."""
+    return json_lines.stage_lines(_t(spark, input_dir, "raw_json_lines"), json_lines.EVENT_SOURCE)
+
+
+def stage_song_records(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Typed staging_songs rows from landed song lines, all or nothing per batch."""
+    return json_lines.stage_lines(_t(spark, input_dir, "raw_json_lines"), json_lines.SONG_SOURCE)
+
+
+def load_json_paths(spark: SparkSession, input_dir: str, paths: list[str] | None = None) -> DataFrame:
+    """Landed event lines loaded by a list of JSON paths, column i from path i."""
+    return json_lines.stage_lines(_t(spark, input_dir, "raw_json_lines"), json_lines.EVENT_SOURCE, paths)
+
+
+def quarantine_bad_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every landed line that would make its batch fail to stage, with the reason."""
+    return json_lines.bad_lines(_t(spark, input_dir, "raw_json_lines"))
+
+
+def batch_load_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per landed batch: lines, blank lines, bad lines and whether staging accepts it."""
+    return json_lines.batch_report(_t(spark, input_dir, "raw_json_lines"))
+
+
+# Quality checks --------------------------------------------------------------------------
+
+
+def _warehouse_tables(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
+    names = ("known_users", "known_songs", "known_artists", "prior_songplays")
+    return {n: _t(spark, input_dir, n) for n in names}
+
+
+def audit_primary_keys(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Key values held by more than one row of the fact and dimension tables."""
+    return audits.audit_primary_keys(_warehouse_tables(spark, input_dir))
+
+
+def audit_foreign_keys(spark: SparkSession, input_dir: str) -> DataFrame:
+    """References from the fact and songs tables to keys no dimension holds."""
+    return audits.audit_foreign_keys(_warehouse_tables(spark, input_dir))
+
+
+def enforce_not_null_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """NULLs a load would put into NOT NULL columns, per table and column."""
+    return audits.enforce_not_null_report(_t(spark, input_dir, "listen_events"), _t(spark, input_dir, "song_catalog"))
+
+
+def event_null_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+    """NULL and empty values per column of the event log."""
+    return audits.event_null_profile(_t(spark, input_dir, "listen_events"))
+
+
+def text_length_check(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Text values too wide for the warehouse's 256-byte columns."""
+    return audits.text_length_check(_t(spark, input_dir, "listen_events"), _t(spark, input_dir, "song_catalog"))
+
+
+def user_id_check(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Classes of the text listener ids against the integer users key."""
+    return audits.user_id_check(_t(spark, input_dir, "listen_events"))
+
+
+def catalog_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Song ids held by more than one catalogue record."""
+    return star.catalog_duplicates(_t(spark, input_dir, "song_catalog"))
+
+
+def catalog_title_collisions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Title and artist-name pairs shared by several song ids."""
+    return star.catalog_title_collisions(_t(spark, input_dir, "song_catalog"))
+
+
+def artist_name_variants(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Artist ids credited under more than one name, location or coordinate."""
+    return star.artist_name_variants(_t(spark, input_dir, "song_catalog"))
+
+
+def listener_variants(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Listeners whose plays carry several name, gender and level combinations."""
+    return star.listener_variants(_t(spark, input_dir, "listen_events"))
+
+
+def unmatched_plays(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Song and artist texts of plays that match no catalogue record."""
+    return star.unmatched_plays(_t(spark, input_dir, "listen_events"), _t(spark, input_dir, "song_catalog"))
+
+
+def match_rate_by_day(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Daily share of plays that find their song in the catalogue."""
+    return star.match_rate_by_day(_t(spark, input_dir, "listen_events"), _t(spark, input_dir, "song_catalog"))
+
+
+# Star schema reports -----------------------------------------------------------------------
+
+
+def star_join(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every fact row with its dimension and calendar attributes, one row per fact."""
+    t = _warehouse_tables(spark, input_dir)
+    return star.star_join(t["prior_songplays"], t["known_users"], t["known_songs"], t["known_artists"])
+
+
+def play_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Plays and distinct listeners of the fact table by day and level."""
+    return star.play_counts(_t(spark, input_dir, "prior_songplays"))
+
+
+def top_songs(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The twenty most played catalogue songs."""
+    return star.top_songs(_t(spark, input_dir, "listen_events"), _t(spark, input_dir, "song_catalog"))
+
+
+def top_artists(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The twenty most played artists."""
+    return star.top_artists(_t(spark, input_dir, "listen_events"), _t(spark, input_dir, "song_catalog"))
+
+
+def plays_by_release_decade(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Plays of catalogue songs by release decade."""
+    return star.plays_by_release_decade(_t(spark, input_dir, "listen_events"), _t(spark, input_dir, "song_catalog"))
+
+
+def plays_by_artist_location(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Plays per artist coordinate cell."""
+    return star.plays_by_artist_location(
+        _t(spark, input_dir, "listen_events"), _t(spark, input_dir, "song_catalog")
+    )
+
+
+# Activity reports -------------------------------------------------------------------------
+
+
+def _events_report(fn):
+    def run(spark: SparkSession, input_dir: str) -> DataFrame:
+        return fn(_t(spark, input_dir, "listen_events"))
+
+    run.__name__ = fn.__name__
+    run.__doc__ = fn.__doc__
+    return run
+
+
+daily_active_users = _events_report(activity.daily_active_users)
+weekly_active_users = _events_report(activity.weekly_active_users)
+paid_share_by_day = _events_report(activity.paid_share_by_day)
+listening_time_per_user = _events_report(activity.listening_time_per_user)
+plays_by_location = _events_report(activity.plays_by_location)
+plays_by_hour_weekday = _events_report(activity.plays_by_hour_weekday)
+client_platforms = _events_report(activity.client_platforms)
+top_songs_per_location = _events_report(activity.top_songs_per_location)
+new_listeners_by_week = _events_report(activity.new_listeners_by_week)
+page_counts = _events_report(activity.page_counts)
+repeat_listens = _events_report(activity.repeat_listens)
+churned_users = _events_report(activity.churned_users)
+upgrade_funnel = _events_report(activity.upgrade_funnel)
+retention_by_registration_week = _events_report(activity.retention_by_registration_week)
+session_summary = _events_report(sessions.session_summary)
+gap_sessions = _events_report(sessions.gap_sessions)
+song_transitions = _events_report(sessions.song_transitions)
+level_changes = _events_report(sessions.level_changes)
+users_level_history = _events_report(sessions.users_level_history)
+approx_listeners_per_song = _events_report(approx.approx_listeners_per_song)
+approx_session_quantiles = _events_report(approx.approx_session_quantiles)
+approx_top_songs = _events_report(approx.heavy_songs)
+sample_plays_by_day = _events_report(approx.sample_plays_by_day)
+
+
+def dedupe_events(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each distinct event row once: repeats from a twice-delivered file removed."""
+    return _t(spark, input_dir, "listen_events").distinct()
+
+
+def log_file_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per delivered log file: rows, repeats, late rows and event time range."""
+    return activity.log_file_summary(_t(spark, input_dir, "listen_events"))
+
+
+def late_events_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Rows by event day and days between the event and the file that delivered it."""
+    return activity.late_events_report(_t(spark, input_dir, "listen_events"))
+
+
+def upsert_users_latest(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The users table merged with the listeners of plays: one row per id, latest attributes."""
+    return sessions.upsert_users_latest(_t(spark, input_dir, "listen_events"), _t(spark, input_dir, "known_users"))
