@@ -7,8 +7,10 @@ Every function here has the signature ``(spark, input_dir, ...)``; the work itse
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tunestar.plans import activity, approx, audits, builders, sessions, star
+from tunestar import schemas
+from tunestar.plans import activity, approx, audits, builders, sessions, star, warehouse
 from tunestar.sources import json_lines, read_input
 
 
@@ -253,3 +255,93 @@ def late_events_report(spark: SparkSession, input_dir: str) -> DataFrame:
 def upsert_users_latest(spark: SparkSession, input_dir: str) -> DataFrame:
     """The users table merged with the listeners of plays: one row per id, latest attributes."""
     return sessions.upsert_users_latest(_t(spark, input_dir, "listen_events"), _t(spark, input_dir, "known_users"))
+
+
+# Warehouse jobs ---------------------------------------------------------------------------
+
+
+def _fresh_warehouse(spark: SparkSession) -> warehouse.Warehouse:
+    wh = warehouse.Warehouse(spark)
+    wh.create()
+    return wh
+
+
+def _seeded_warehouse(spark: SparkSession, input_dir: str) -> warehouse.Warehouse:
+    wh = _fresh_warehouse(spark)
+    t = _warehouse_tables(spark, input_dir)
+    warehouse.seed_warehouse(wh, t["known_users"], t["known_songs"], t["known_artists"], t["prior_songplays"])
+    return wh
+
+
+def _staged_inputs(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
+    events = _t(spark, input_dir, "listen_events").drop("log_file")
+    return events, _t(spark, input_dir, "song_catalog")
+
+
+def stage_sources(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Stage all landed event batches, then all song batches, into a new warehouse."""
+    wh = _fresh_warehouse(spark)
+    rows = warehouse.stage_sources(wh, _t(spark, input_dir, "raw_json_lines"))
+    return spark.createDataFrame(
+        [(r["table_name"], r["rows_loaded"], r["batches_loaded"], r["batches_rejected"], r["lines_skipped"]) for r in rows],
+        "table_name string, rows_loaded bigint, batches_loaded bigint, batches_rejected bigint, lines_skipped bigint",
+    )
+
+
+def load_warehouse(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Load the five tables from staged rows into a warehouse holding an earlier load."""
+    wh = _seeded_warehouse(spark, input_dir)
+    events, songs = _staged_inputs(spark, input_dir)
+    return warehouse.results_frame(spark, warehouse.load_warehouse(wh, events, songs))
+
+
+def run_etl(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The whole job from landed JSON lines to the star schema, with each table's outcome."""
+    wh = warehouse.Warehouse(spark)
+    rows = warehouse.run_etl(wh, _t(spark, input_dir, "raw_json_lines"))
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, status string")
+
+
+def rerun_load(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Row counts after a first and a second run over the same inputs, in both modes."""
+    events, songs = _staged_inputs(spark, input_dir)
+    out = []
+    for mode in warehouse.MODES:
+        wh = _fresh_warehouse(spark)
+        warehouse.load_warehouse(wh, events, songs, mode=mode)
+        first = {n: wh.count(n) for n in schemas.LOAD_ORDER}
+        warehouse.load_warehouse(wh, events, songs, mode=mode)
+        out += [(mode, n, first[n], wh.count(n)) for n in schemas.LOAD_ORDER]
+    return spark.createDataFrame(
+        out, "mode string, table_name string, rows_after_run1 bigint, rows_after_run2 bigint"
+    )
+
+
+def resume_after_failure(spark: SparkSession, input_dir: str) -> DataFrame:
+    """A load interrupted after artists and songs, restarted whole in new-only mode."""
+    events, songs = _staged_inputs(spark, input_dir)
+    wh = _fresh_warehouse(spark)
+    warehouse.load_warehouse(wh, events, songs, mode="append", stop_after="songs")
+    warehouse.load_warehouse(wh, events, songs, mode="new_only")
+    return spark.createDataFrame([(n, wh.count(n)) for n in schemas.LOAD_ORDER], "table_name string, row_count bigint")
+
+
+def append_songplays_new_only(spark: SparkSession, input_dir: str) -> DataFrame:
+    """This load's song plays not already in the fact, with ids above the largest existing id."""
+    prior = _t(spark, input_dir, "prior_songplays")
+    top = prior.agg(F.max("songplay_id")).first()[0]
+    return builders.build_songplays(
+        _t(spark, input_dir, "listen_events"),
+        _t(spark, input_dir, "song_catalog"),
+        id_start=0 if top is None else int(top) + 1,
+        existing=prior,
+    )
+
+
+def scan_songplays_by_date(
+    spark: SparkSession, input_dir: str, from_date: str = "2024-10-14", to_date: str = "2024-10-20"
+) -> DataFrame:
+    """Song plays of an inclusive date range, read from the date-partitioned fact table."""
+    wh = _fresh_warehouse(spark)
+    wh.append("songplays", _t(spark, input_dir, "prior_songplays"))
+    return wh.table("songplays", from_date, to_date)

@@ -227,3 +227,28 @@ SELECT e.ts, e.userId, e.sessionId, e.itemInSession, e.song, e.artist, s.song_id
 FROM listen_events e JOIN song_catalog s ON e.song = s.title AND e.artist = s.artist_name
 WHERE e.page = 'NextSong'
 """
+
+APPEND_SONGPLAYS_NEW_ONLY_SQL = """
+WITH facts AS (
+  SELECT DISTINCT
+    date_trunc('second', make_timestamp(e.ts * 1000)) AS start_time,
+    CAST(NULLIF(e.userId, '') AS INTEGER) AS user_id,
+    e.level AS level, s.song_id AS song_id, s.artist_id AS artist_id,
+    e.sessionId AS session_id, e.location AS location, e.userAgent AS user_agent
+  FROM listen_events e
+  JOIN song_catalog s ON e.song = s.title AND e.artist = s.artist_name
+  WHERE e.page = 'NextSong'
+  EXCEPT
+  SELECT start_time, user_id, level, song_id, artist_id, session_id, location, user_agent FROM prior_songplays
+)
+SELECT CAST((SELECT coalesce(max(songplay_id) + 1, 0) FROM prior_songplays)
+         + row_number() OVER (ORDER BY start_time NULLS FIRST, user_id NULLS FIRST, level NULLS FIRST,
+         song_id NULLS FIRST, artist_id NULLS FIRST, session_id NULLS FIRST, location NULLS FIRST,
+         user_agent NULLS FIRST) - 1 AS BIGINT) AS songplay_id, *
+FROM facts
+"""
+
+SCAN_SONGPLAYS_BY_DATE_SQL = """
+SELECT * FROM prior_songplays
+WHERE CAST(start_time AS DATE) BETWEEN DATE '2024-10-14' AND DATE '2024-10-20'
+"""
