@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from tunestar import schemas
 from tunestar.plans import activity, approx, audits, builders, sessions, star, warehouse
+from tunestar.session import fresh_path
 from tunestar.sources import json_lines, read_input
+from tunestar.streaming import events as stream_events
+from tunestar.streaming import staging as stream_staging
 
 
 def _t(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -345,3 +348,70 @@ def scan_songplays_by_date(
     wh = _fresh_warehouse(spark)
     wh.append("songplays", _t(spark, input_dir, "prior_songplays"))
     return wh.table("songplays", from_date, to_date)
+
+
+# Streaming jobs, run until the available input is consumed --------------------------------
+
+
+def _stream_folders(spark: SparkSession, label: str) -> tuple[str, str]:
+    root = fresh_path(spark, label)
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def _events_stream(spark: SparkSession, input_dir: str) -> DataFrame:
+    return stream_events.table_stream(spark, input_dir, "listen_events", schemas.LISTEN_EVENTS)
+
+
+def stream_dedupe_events(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The event stream with each distinct row passed on once."""
+    stream_events.use_rocksdb_state(spark)
+    out, ckpt = _stream_folders(spark, "stream-dedupe")
+    stream_events.run_to_end(stream_events.dedupe_events(_events_stream(spark, input_dir), out, ckpt))
+    return spark.read.schema(schemas.LISTEN_EVENTS).parquet(out)
+
+
+def stream_late_quarantine(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The side table of rows delivered two or more days after their event day."""
+    stream_events.use_rocksdb_state(spark)
+    root = fresh_path(spark, "stream-late")
+    for q in stream_events.route_late_rows(
+        _events_stream(spark, input_dir), f"{root}/late", f"{root}/on_time", f"{root}/checkpoint"
+    ):
+        stream_events.run_to_end(q)
+    return spark.read.parquet(f"{root}/late")
+
+
+def stream_hourly_plays(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Plays, listeners and paid plays per event hour, maintained from the stream."""
+    stream_events.use_rocksdb_state(spark)
+    out, ckpt = _stream_folders(spark, "stream-hourly")
+    stream_events.run_to_end(stream_events.hourly_plays(_events_stream(spark, input_dir), out, ckpt))
+    return stream_events.pivot_counts(spark.read.parquet(out), "hour_start", ["plays", "listeners", "paid_plays"])
+
+
+def stream_daily_active_users(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Daily active listeners, paid listeners and plays, maintained from the stream."""
+    stream_events.use_rocksdb_state(spark)
+    out, ckpt = _stream_folders(spark, "stream-daily")
+    stream_events.run_to_end(stream_events.daily_active_users(_events_stream(spark, input_dir), out, ckpt))
+    return stream_events.pivot_counts(spark.read.parquet(out), "day", ["active_users", "paid_users", "plays"])
+
+
+def stream_songplays(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The song-play fact maintained from the event stream against the catalogue."""
+    stream_events.use_rocksdb_state(spark)
+    out, ckpt = _stream_folders(spark, "stream-songplays")
+    query = stream_events.songplays(_events_stream(spark, input_dir), _t(spark, input_dir, "song_catalog"), out, ckpt)
+    stream_events.run_to_end(query)
+    return stream_events.read_songplays(spark, out)
+
+
+def stream_stage_log_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """staging_events filled from the stream of landed event lines, whole batches only."""
+    stream_events.use_rocksdb_state(spark)
+    wh = _fresh_warehouse(spark)
+    lines = stream_events.table_stream(spark, input_dir, "raw_json_lines", json_lines.RAW_LINES)
+    holding = f"{wh.location}/_holding"
+    stream_events.run_to_end(stream_staging.hold_lines(lines, holding, f"{wh.location}/_holding_checkpoint"))
+    stream_staging.promote_complete_batches(wh, holding)
+    return wh.table("staging_events")
