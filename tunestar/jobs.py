@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar import schemas
-from tunestar.plans import activity, approx, audits, builders, sessions, star, warehouse
+from tunestar.plans import activity, approx, audits, builders, graph, sessions, star, warehouse
 from tunestar.session import fresh_path
 from tunestar.sources import json_lines, read_input
 from tunestar.streaming import events as stream_events
@@ -415,3 +415,21 @@ def stream_stage_log_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     stream_events.run_to_end(stream_staging.hold_lines(lines, holding, f"{wh.location}/_holding_checkpoint"))
     stream_staging.promote_complete_batches(wh, holding)
     return wh.table("staging_events")
+
+
+# Graph jobs -------------------------------------------------------------------------------
+
+
+def artist_transition_rank(spark: SparkSession, input_dir: str) -> DataFrame:
+    """PageRank of artists over which artist's song follows which within sessions."""
+    return graph.artist_transition_rank(_t(spark, input_dir, "listen_events"))
+
+
+def listener_song_components(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Connected communities of listeners linked by songs they both played."""
+    return graph.listener_song_components(_t(spark, input_dir, "listen_events"))
+
+
+def similar_songs(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The ten songs with the most similar listener sets, for each catalogue song."""
+    return graph.similar_songs(star.facts(_t(spark, input_dir, "listen_events"), _t(spark, input_dir, "song_catalog")))
