@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar import schemas
-from tunestar.plans import activity, approx, audits, builders, graph, sessions, star, warehouse
+from tunestar.plans import activity, approx, audits, builders, graph, models, sessions, star, warehouse
 from tunestar.session import fresh_path
 from tunestar.sources import json_lines, read_input
 from tunestar.streaming import events as stream_events
@@ -433,3 +433,22 @@ def listener_song_components(spark: SparkSession, input_dir: str) -> DataFrame:
 def similar_songs(spark: SparkSession, input_dir: str) -> DataFrame:
     """The ten songs with the most similar listener sets, for each catalogue song."""
     return graph.similar_songs(star.facts(_t(spark, input_dir, "listen_events"), _t(spark, input_dir, "song_catalog")))
+
+
+# Models -----------------------------------------------------------------------------------
+
+
+def churn_prediction(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Churn probability of every listener from a model trained on cancellation events."""
+    return models.churn_prediction(_t(spark, input_dir, "listen_events"))
+
+
+def song_recommendations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Ten unplayed catalogue songs per listener by collaborative filtering on play counts."""
+    songs = _t(spark, input_dir, "song_catalog")
+    return models.song_recommendations(star.facts(_t(spark, input_dir, "listen_events"), songs), songs)
+
+
+def listener_segments(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Listener segments by listening hours, volume, level and platform."""
+    return models.listener_segments(_t(spark, input_dir, "listen_events"))
