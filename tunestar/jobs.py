@@ -15,6 +15,7 @@ from tunestar.session import fresh_path
 from tunestar.sources import json_lines, read_input
 from tunestar.streaming import events as stream_events
 from tunestar.streaming import staging as stream_staging
+from tunestar.streaming import state as stream_state
 
 
 def _t(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -452,3 +453,19 @@ def song_recommendations(spark: SparkSession, input_dir: str) -> DataFrame:
 def listener_segments(spark: SparkSession, input_dir: str) -> DataFrame:
     """Listener segments by listening hours, volume, level and platform."""
     return models.listener_segments(_t(spark, input_dir, "listen_events"))
+
+
+def stream_user_level_state(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each listener's current level and number of level changes, from the event stream."""
+    stream_events.use_rocksdb_state(spark)
+    out, ckpt = _stream_folders(spark, "stream-levels")
+    stream_events.run_to_end(stream_state.user_level_state(_events_stream(spark, input_dir), out, ckpt))
+    return stream_state.current_levels(spark, out)
+
+
+def stream_gap_sessions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Listener sessions cut by 30 minutes of inactivity, maintained from the event stream."""
+    stream_events.use_rocksdb_state(spark)
+    out, ckpt = _stream_folders(spark, "stream-gaps")
+    stream_events.run_to_end(stream_state.gap_sessions(_events_stream(spark, input_dir), out, ckpt))
+    return stream_state.merged_sessions(spark, out)

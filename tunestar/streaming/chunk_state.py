@@ -1,0 +1,83 @@
+"""Per-(listener, hour) streaming state for order-dependent results.
+
+Each state holds the rows of one listener-hour, so it stays bounded however much one
+listener plays. Every update re-emits that chunk's summary; a batch step later merges the
+summaries across chunk boundaries. This module is shipped to executors by value.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+GAP_MS = 1_800_000
+
+LEVEL_STATE_SCHEMA = "ts array<bigint>, sid array<int>, item array<int>, level array<string>"
+LEVEL_OUTPUT_SCHEMA = (
+    "userId string, chunk bigint, first_ts bigint, first_sid int, first_item int, first_level string, "
+    "last_ts bigint, last_sid int, last_item int, last_level string, changes bigint"
+)
+
+GAP_STATE_SCHEMA = "ts array<bigint>, play array<boolean>"
+GAP_OUTPUT_SCHEMA = "userId string, chunk bigint, parts array<struct<first_ts:bigint,last_ts:bigint,events:bigint,plays:bigint>>"
+
+
+def _merged(state: GroupState, columns: list[str], batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    old = pd.DataFrame({c: list(v) for c, v in zip(columns, state.get)}) if state.exists else None
+    parts = ([old] if old is not None else []) + [b[columns] for b in batches]
+    return pd.concat(parts, ignore_index=True)
+
+
+def level_chunk(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Rows of one listener-hour ordered by (ts, sessionId, itemInSession, level): its
+    first and last row and the level changes between consecutive rows inside it."""
+    cols = ["ts", "sessionId", "itemInSession", "level"]
+    rows = _merged(state, cols, batches).sort_values(cols, kind="stable", ignore_index=True)
+    state.update(
+        (
+            rows["ts"].astype("int64").tolist(),
+            rows["sessionId"].astype("int64").tolist(),
+            rows["itemInSession"].astype("int64").tolist(),
+            rows["level"].tolist(),
+        )
+    )
+    levels = rows["level"].to_numpy()
+    changes = int(np.count_nonzero(levels[1:] != levels[:-1])) if len(levels) > 1 else 0
+    first, last = rows.iloc[0], rows.iloc[-1]
+    yield pd.DataFrame(
+        {
+            "userId": [key[0]],
+            "chunk": [int(key[1])],
+            "first_ts": [int(first.ts)],
+            "first_sid": [int(first.sessionId)],
+            "first_item": [int(first.itemInSession)],
+            "first_level": [first.level],
+            "last_ts": [int(last.ts)],
+            "last_sid": [int(last.sessionId)],
+            "last_item": [int(last.itemInSession)],
+            "last_level": [last.level],
+            "changes": [changes],
+        }
+    )
+
+
+def gap_chunk(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Rows of one listener-hour cut where consecutive times differ by more than the gap."""
+    rows = _merged(state, ["ts", "play"], batches).sort_values("ts", kind="stable", ignore_index=True)
+    state.update((rows["ts"].astype("int64").tolist(), rows["play"].astype(bool).tolist()))
+    ts = rows["ts"].to_numpy(dtype="int64")
+    play = rows["play"].to_numpy(dtype=bool)
+    starts = np.flatnonzero(np.concatenate(([True], np.diff(ts) > GAP_MS)))
+    ends = np.append(starts[1:], len(ts))
+    parts = [
+        {"first_ts": int(ts[a]), "last_ts": int(ts[b - 1]), "events": int(b - a), "plays": int(play[a:b].sum())}
+        for a, b in zip(starts, ends)
+    ]
+    yield pd.DataFrame({"userId": [key[0]], "chunk": [int(key[1])], "parts": [parts]})

@@ -20,9 +20,13 @@ TOO_LATE_DAYS = 2
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream of ``<folder>/<name>.parquet`` files with a fixed schema."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+                 max_files_per_trigger: int | None = None, pattern: str | None = None) -> DataFrame:
+    """A file stream of the Parquet files of one table in ``folder``, with a fixed schema.
+
+    Files match ``pattern`` (default ``<name>.parquet``); new matching files are picked up
+    as they land.
+    """
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern or f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
