@@ -469,3 +469,13 @@ def stream_gap_sessions(spark: SparkSession, input_dir: str) -> DataFrame:
     out, ckpt = _stream_folders(spark, "stream-gaps")
     stream_events.run_to_end(stream_state.gap_sessions(_events_stream(spark, input_dir), out, ckpt))
     return stream_state.merged_sessions(spark, out)
+
+
+def unknown_json_keys(spark: SparkSession, input_dir: str) -> DataFrame:
+    """JSON keys in landed lines that no staging column takes."""
+    return json_lines.unknown_json_keys(_t(spark, input_dir, "raw_json_lines"))
+
+
+def json_type_drift(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How each known JSON key arrives: number, string, null, other or missing."""
+    return json_lines.json_type_drift(_t(spark, input_dir, "raw_json_lines"))
