@@ -30,7 +30,16 @@ def subtract_rows(df: DataFrame, existing: DataFrame, columns: list[str]) -> Dat
     return df.select(*columns).subtract(existing.select(*columns))
 
 
-def distinct_with_ids(df: DataFrame, id_col: str, time_col: str, start: int = 0) -> DataFrame:
+# Largest per-minute offset table that is broadcast: about 40 MB, or three years of minutes.
+MAX_BROADCAST_MINUTES = 1_600_000
+
+# Minute slot of rows whose time is NULL; such rows sort before every real time.
+_NULL_MINUTE = "0001-01-01 00:00:00"
+
+
+def distinct_with_ids(
+    df: DataFrame, id_col: str, time_col: str, start: int = 0, minutes_bound: int | None = None
+) -> DataFrame:
     """Distinct rows of ``df`` with gap-free 64-bit ids ``start, start + 1, ...``.
 
     The ids equal a global ``row_number`` over every column in order, ``time_col``
@@ -43,29 +52,40 @@ def distinct_with_ids(df: DataFrame, id_col: str, time_col: str, start: int = 0)
       which is each minute's first id;
     * ``row_number`` inside each minute, ordered by all columns, adds the rest.
 
-    The numbering depends only on the set of rows, so a task recomputed after an
-    executor loss assigns the same ids.
+    ``minutes_bound`` is an upper bound on the number of distinct minutes (from the time
+    span of the input). When it is under ``MAX_BROADCAST_MINUTES`` the offset table is
+    broadcast and the data is shuffled once; otherwise, or without a bound, the offsets
+    are joined by a shuffle join. The numbering depends only on the set of rows, so a
+    task recomputed after an executor loss assigns the same ids.
     """
     cols = df.columns
     slot = "_id_minute"
-    ranged = df.withColumn(slot, F.date_trunc("minute", F.col(time_col))).repartitionByRange(
-        F.col(slot).asc_nulls_first()
+    minute = F.coalesce(
+        F.date_trunc("minute", F.col(time_col)).cast("timestamp_ntz"), F.lit(_NULL_MINUTE).cast("timestamp_ntz")
     )
-    rows = ranged.distinct()
+    rows = df.withColumn(slot, minute).repartitionByRange(F.col(slot)).distinct()
     counts = rows.groupBy(slot).agg(F.count(F.lit(1)).alias("_id_n"))
-    # One row per minute with data: a few hundred thousand rows for a year, so the running
-    # sum runs in one partition, and adaptive execution broadcasts the result to the join
-    # only when its measured size is under the broadcast threshold.
-    order = Window.orderBy(F.col(slot).asc_nulls_first())
+    # One row per minute with data; the running sum over it runs in one partition.
+    order = Window.orderBy(F.col(slot))
     offsets = counts.select(
-        F.col(slot).alias("_off_minute"),
+        F.col(slot),
         F.coalesce(F.sum("_id_n").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
             "_id_offset"
         ),
     )
-    numbered = rows.join(offsets, rows[slot].eqNullSafe(offsets["_off_minute"]), "inner")
+    if minutes_bound is not None and minutes_bound <= MAX_BROADCAST_MINUTES:
+        offsets = F.broadcast(offsets)
+    numbered = rows.join(offsets, slot, "inner")
     within = Window.partitionBy(slot).orderBy(*[F.col(c).asc_nulls_first() for c in cols])
     return numbered.select(
         (F.lit(start).cast("bigint") + F.col("_id_offset") + F.row_number().over(within) - 1).alias(id_col),
         *[F.col(c) for c in cols],
     )
+
+
+def minutes_spanned(df: DataFrame, epoch_ms_col: str) -> int | None:
+    """Upper bound on the distinct minutes of an epoch-millisecond column (one-column scan)."""
+    lo, hi = df.agg(F.min(F.col(epoch_ms_col).cast("bigint")), F.max(F.col(epoch_ms_col).cast("bigint"))).first()
+    if lo is None:
+        return 1
+    return int((hi - lo) // 60_000) + 2

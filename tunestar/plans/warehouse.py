@@ -115,18 +115,22 @@ class Warehouse:
     def count(self, name: str) -> int:
         return self.spark.table(self.name(name)).count()
 
-    def append(self, name: str, df: DataFrame) -> int:
-        """Append rows through the table's column list and layout; returns rows added."""
+    def append(self, name: str, df: DataFrame, time_ranged: bool = False) -> int:
+        """Append rows through the table's column list and layout; returns rows added.
+
+        ``time_ranged`` says the rows are already range-partitioned by time (as
+        ``distinct_with_ids`` leaves them), so the date-partitioned write needs only a
+        local sort, not a second range shuffle and its sampling pass.
+        """
         spec = schemas.SPECS[name]
         before = self.count(name)
         rows = df.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
         if spec.partition_by_date:
-            # Whole date ranges per task and time order within each written file.
-            rows = (
-                rows.withColumn(schemas.DATE_PARTITION, F.to_date(spec.sort_by))
-                .repartitionByRange(F.col(spec.sort_by).asc_nulls_first())
-                .sortWithinPartitions(schemas.DATE_PARTITION, spec.sort_by)
-            )
+            rows = rows.withColumn(schemas.DATE_PARTITION, F.to_date(spec.sort_by))
+            if not time_ranged:
+                # Whole date ranges per task, so each task writes few date folders.
+                rows = rows.repartitionByRange(F.col(spec.sort_by).asc_nulls_first())
+            rows = rows.sortWithinPartitions(schemas.DATE_PARTITION, spec.sort_by)
         elif spec.bucket_by:
             # Same hash as the table's buckets, so each task writes one bucket file.
             rows = rows.repartition(self.artist_buckets, spec.bucket_by)
@@ -226,7 +230,7 @@ def load_warehouse(
             results.append(StepResult(name, 0, "skipped"))
             continue
         try:
-            added = wh.append(name, steps[name]())
+            added = wh.append(name, steps[name](), time_ranged=name == "songplays")
             results.append(StepResult(name, added, "loaded"))
         except Exception as err:
             if not _is_check_failure(err):
