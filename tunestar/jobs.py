@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar import schemas
-from tunestar.plans import activity, approx, audits, builders, graph, models, sessions, star, warehouse
+from tunestar.plans import activity, approx, audits, builders, graph, models, primitives, sessions, star, warehouse
 from tunestar.session import fresh_path
 from tunestar.sources import json_lines, read_input
 from tunestar.streaming import events as stream_events
@@ -479,3 +479,124 @@ def unknown_json_keys(spark: SparkSession, input_dir: str) -> DataFrame:
 def json_type_drift(spark: SparkSession, input_dir: str) -> DataFrame:
     """How each known JSON key arrives: number, string, null, other or missing."""
     return json_lines.json_type_drift(_t(spark, input_dir, "raw_json_lines"))
+
+
+# Single steps over whole tables --------------------------------------------------------------
+
+
+def coerce_to_schema(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Delivered events converted to the typed staging columns."""
+    return primitives.coerce_to_schema(_t(spark, input_dir, "listen_events"))
+
+
+def filter_plays(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The events that are song plays."""
+    return primitives.filter_plays(_t(spark, input_dir, "listen_events"))
+
+
+def project_rename(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Play columns under their warehouse names."""
+    return primitives.project_rename(_t(spark, input_dir, "listen_events"))
+
+
+def reuse_derived_column(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Event seconds reused for their hour and weekday, evening events only."""
+    return primitives.reuse_derived_column(_t(spark, input_dir, "listen_events"))
+
+
+def distinct_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Distinct catalogue records."""
+    return primitives.distinct_rows(_t(spark, input_dir, "song_catalog"))
+
+
+def distinct_keys(spark: SparkSession, input_dir: str) -> DataFrame:
+    """User ids already in the users table."""
+    return primitives.distinct_keys(_t(spark, input_dir, "known_users"))
+
+
+def new_keys_only(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Catalogue song ids not yet in the songs table, with SQL NOT IN semantics."""
+    return primitives.new_keys_only(_t(spark, input_dir, "song_catalog"), _t(spark, input_dir, "known_songs"))
+
+
+def parse_epoch_ms(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Event time text as epoch milliseconds."""
+    return primitives.parse_epoch_ms(_t(spark, input_dir, "listen_events"))
+
+
+def ms_to_seconds(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Event time as whole epoch seconds."""
+    return primitives.ms_to_seconds(_t(spark, input_dir, "listen_events"))
+
+
+def epoch_to_timestamp(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Event time as a UTC wall-clock second."""
+    return primitives.epoch_to_timestamp(_t(spark, input_dir, "listen_events"))
+
+
+def extract_hour(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Hour of every event second."""
+    return primitives.calendar_part(_t(spark, input_dir, "listen_events"), "hour")
+
+
+def extract_day(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Day of month of every event second."""
+    return primitives.calendar_part(_t(spark, input_dir, "listen_events"), "day")
+
+
+def extract_week(spark: SparkSession, input_dir: str) -> DataFrame:
+    """ISO week of every event second."""
+    return primitives.calendar_part(_t(spark, input_dir, "listen_events"), "week")
+
+
+def extract_month(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Month of every event second."""
+    return primitives.calendar_part(_t(spark, input_dir, "listen_events"), "month")
+
+
+def extract_year(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Calendar year of every event second."""
+    return primitives.calendar_part(_t(spark, input_dir, "listen_events"), "year")
+
+
+def extract_weekday(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Weekday (Sunday = 0) of every event second."""
+    return primitives.calendar_part(_t(spark, input_dir, "listen_events"), "weekday")
+
+
+def assignment_cast(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Catalogue durations as the songs table stores them."""
+    return primitives.assignment_cast(_t(spark, input_dir, "song_catalog"))
+
+
+def load_json_auto(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Landed song lines bound to staging columns by key name."""
+    return json_lines.stage_lines(_t(spark, input_dir, "raw_json_lines"), json_lines.SONG_SOURCE)
+
+
+def write_sorted(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The users dimension written range-sorted by user_id, read back."""
+    wh = _fresh_warehouse(spark)
+    wh.append("users", builders.build_users(_t(spark, input_dir, "listen_events"), check=False))
+    return wh.table("users")
+
+
+def write_bucketed(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The artists dimension written bucketed by artist_id, read back."""
+    wh = _fresh_warehouse(spark)
+    wh.append("artists", builders.build_artists(_t(spark, input_dir, "song_catalog")))
+    return wh.table("artists")
+
+
+def append_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The current users table with this load's new listeners appended, read back."""
+    wh = _seeded_warehouse(spark, input_dir)
+    wh.append("users", builders.build_users(_t(spark, input_dir, "listen_events"), existing=wh.table("users")))
+    return wh.table("users")
+
+
+def scan_table(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The whole fact table read back from the warehouse, without its storage-only column."""
+    wh = _fresh_warehouse(spark)
+    wh.append("songplays", _t(spark, input_dir, "prior_songplays"))
+    return wh.table("songplays")

@@ -254,3 +254,15 @@ SCAN_SONGPLAYS_BY_DATE_SQL = """
 SELECT * FROM prior_songplays
 WHERE CAST(start_time AS DATE) BETWEEN DATE '2024-10-14' AND DATE '2024-10-20'
 """
+
+APPEND_USERS_SQL = """
+SELECT * FROM known_users
+UNION ALL
+SELECT * FROM (
+  SELECT DISTINCT CAST(NULLIF(userId, '') AS INTEGER) AS user_id, firstName AS first_name,
+         lastName AS last_name, gender, level
+  FROM listen_events WHERE page = 'NextSong'
+) WHERE user_id NOT IN (SELECT user_id FROM known_users)
+"""
+
+SCAN_TABLE_SQL = "SELECT * FROM prior_songplays"
