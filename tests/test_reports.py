@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import assert_same_rows, duck
+from tests.conftest import assert_same_rows, duck, normalized
 from tunestar import jobs
 from tunestar.plans import activity, audits, sessions, star
 
@@ -67,7 +67,7 @@ def test_gap_sessions_small_chunks_agree(spark, sf001):
     try:
         sequence.DEFAULT_CHUNK_MS = 60_000
         fine = sessions.gap_sessions(events)
-        assert sorted(default.collect()) == sorted(fine.collect())
+        assert normalized(default.collect()) == normalized(fine.collect())
     finally:
         sequence.DEFAULT_CHUNK_MS = original
 
@@ -144,5 +144,5 @@ def test_sample_is_reproducible(spark, sf001):
     a = jobs.sample_plays_by_day(spark, sf001)
     b = jobs.sample_plays_by_day(spark, sf001)
     assert a.count() > 0
-    assert sorted(a.collect()) == sorted(b.collect())
+    assert normalized(a.collect()) == normalized(b.collect())
     assert a.where(F.col("page") != "NextSong").count() == 0
