@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows
 from tunestar import jobs
-from tunestar.plans import builders, primitives
+from tunestar.plans import audits, builders, primitives, warehouse
 from tunestar.plans.warehouse import Warehouse, load_warehouse, run_etl, stage_sources
 from tunestar.sources import json_lines
 
@@ -189,6 +189,13 @@ SQL_CASES = [
     ("json_type_drift", json_lines.JSON_TYPE_DRIFT_SQL),
     ("append_rows", builders.APPEND_USERS_SQL),
     ("scan_songplays_by_date", builders.SCAN_SONGPLAYS_BY_DATE_SQL),
+    ("batch_load_report", json_lines.BATCH_LOAD_REPORT_SQL),
+    ("stage_sources", json_lines.STAGE_SOURCES_SQL),
+    ("load_warehouse", warehouse.LOAD_WAREHOUSE_SQL),
+    ("rerun_load", warehouse.RERUN_LOAD_SQL),
+    ("resume_after_failure", warehouse.RESUME_AFTER_FAILURE_SQL),
+    ("event_null_profile", audits.EVENT_NULL_PROFILE_SQL),
+    ("text_length_check", audits.TEXT_LENGTH_CHECK_SQL),
 ]
 
 

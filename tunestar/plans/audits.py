@@ -227,3 +227,38 @@ FROM (SELECT *, CASE WHEN userId IS NULL THEN 'null'
                      ELSE 'invalid' END AS cls FROM listen_events)
 GROUP BY cls
 """
+
+
+def _event_null_profile_sql() -> str:
+    parts = []
+    for f in schemas.LISTEN_EVENTS.fields:
+        empty = (
+            f"count(*) FILTER (WHERE regexp_full_match(\"{f.name}\", '\\s*'))"
+            if isinstance(f.dataType, T.StringType)
+            else "0"
+        )
+        parts.append(
+            f"SELECT '{f.name}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE \"{f.name}\" IS NULL) AS "
+            f"null_rows, CAST({empty} AS BIGINT) AS empty_rows FROM listen_events"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+_SONG_TEXT_COLUMNS = ("artist_id", "artist_location", "artist_name", "song_id", "title")
+
+
+def _text_length_check_sql() -> str:
+    cols = [("listen_events", f.name) for f in schemas.LISTEN_EVENTS.fields
+            if isinstance(f.dataType, T.StringType) and f.name != "log_file"]
+    cols += [("song_catalog", c) for c in _SONG_TEXT_COLUMNS]
+    parts = [
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(max(octet_length(encode(\"{c}\"))) AS INTEGER) AS "
+        f"max_bytes, count(*) FILTER (WHERE octet_length(encode(\"{c}\")) > 256) AS over_limit, "
+        f"count(*) FILTER (WHERE regexp_matches(\"{c}\", '[^\\x00-\\x7F]')) AS non_ascii FROM {t}"
+        for t, c in cols
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+EVENT_NULL_PROFILE_SQL = _event_null_profile_sql()
+TEXT_LENGTH_CHECK_SQL = _text_length_check_sql()

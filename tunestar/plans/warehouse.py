@@ -266,3 +266,53 @@ def seed_warehouse(wh: Warehouse, users: DataFrame, songs: DataFrame, artists: D
     wh.append("songs", songs)
     wh.append("artists", artists)
     wh.append("songplays", fact)
+
+
+# Reference SQL (DuckDB dialect) for the load outcomes, composed from the builders' SQL.
+# A step fails when a row it would write has NULL in a NOT NULL column; it and every later
+# step then add nothing.
+
+
+def _outcome_ctes(artists_sql: str, songs_sql: str, users_sql: str) -> str:
+    return f"""
+a AS ({artists_sql}), s AS ({songs_sql}), t AS ({builders.BUILD_TIME_SQL}), u AS ({users_sql}),
+p AS ({builders.BUILD_SONGPLAYS_SQL}),
+n AS (SELECT (SELECT count(*) FROM a) AS na, (SELECT count(*) FROM s) AS ns, (SELECT count(*) FROM t) AS nt,
+             (SELECT count(*) FROM u) AS nu, (SELECT count(*) FROM p) AS np),
+f AS (SELECT
+  CASE WHEN EXISTS (SELECT 1 FROM a WHERE artist_id IS NULL OR name IS NULL) THEN 1
+       WHEN EXISTS (SELECT 1 FROM s WHERE song_id IS NULL OR title IS NULL OR artist_id IS NULL OR year IS NULL
+                    OR duration IS NULL) THEN 2
+       WHEN EXISTS (SELECT 1 FROM t WHERE start_time IS NULL) THEN 3
+       WHEN EXISTS (SELECT 1 FROM u WHERE user_id IS NULL OR first_name IS NULL OR last_name IS NULL OR level IS NULL)
+         THEN 4
+       WHEN EXISTS (SELECT 1 FROM p WHERE start_time IS NULL OR user_id IS NULL OR song_id IS NULL
+                    OR artist_id IS NULL OR session_id IS NULL) THEN 5
+       ELSE 6 END AS k),
+steps AS (SELECT * FROM (VALUES (1, 'artists'), (2, 'songs'), (3, 'time'), (4, 'users'), (5, 'songplays')) v(i, table_name)),
+counts AS (SELECT steps.i, steps.table_name,
+                  CASE steps.i WHEN 1 THEN na WHEN 2 THEN ns WHEN 3 THEN nt WHEN 4 THEN nu ELSE np END AS rows_built,
+                  CASE WHEN steps.i < f.k THEN 'loaded' WHEN steps.i = f.k THEN 'failed' ELSE 'skipped' END AS status
+           FROM steps, n, f)"""
+
+
+LOAD_WAREHOUSE_SQL = f"""
+WITH {_outcome_ctes(builders.BUILD_ARTISTS_INCREMENTAL_SQL, builders.BUILD_SONGS_INCREMENTAL_SQL,
+                    builders.BUILD_USERS_INCREMENTAL_SQL)}
+SELECT table_name, CAST(CASE WHEN status = 'loaded' THEN rows_built ELSE 0 END AS BIGINT) AS rows_added, status
+FROM counts
+"""
+
+RESUME_AFTER_FAILURE_SQL = f"""
+WITH {_outcome_ctes(builders.BUILD_ARTISTS_SQL, builders.BUILD_SONGS_SQL, builders.BUILD_USERS_SQL)}
+SELECT table_name, CAST(CASE WHEN status = 'loaded' THEN rows_built ELSE 0 END AS BIGINT) AS row_count FROM counts
+"""
+
+RERUN_LOAD_SQL = f"""
+WITH {_outcome_ctes(builders.BUILD_ARTISTS_SQL, builders.BUILD_SONGS_SQL, builders.BUILD_USERS_SQL)},
+first_run AS (SELECT table_name, CASE WHEN status = 'loaded' THEN rows_built ELSE 0 END AS r1 FROM counts)
+SELECT m.mode, table_name, CAST(r1 AS BIGINT) AS rows_after_run1,
+       CAST(CASE WHEN m.mode = 'append' AND table_name IN ('time', 'songplays') THEN 2 * r1 ELSE r1 END AS BIGINT)
+         AS rows_after_run2
+FROM first_run, (VALUES ('append'), ('new_only')) m(mode)
+"""
