@@ -25,7 +25,7 @@ from py4j.protocol import Py4JJavaError
 
 from tunestar import schemas
 from tunestar.plans import builders
-from tunestar.session import ensure_checkpoint_dir, fresh_path, require_ansi
+from tunestar.session import fresh_path, materialize, require_ansi
 from tunestar.sources import json_lines
 
 MODES = ("append", "new_only")
@@ -150,13 +150,12 @@ class Warehouse:
 def stage_source(wh: Warehouse, lines: DataFrame, source: str, paths: list[str] | None = None) -> dict:
     """Append the accepted batches of one source to its staging table.
 
-    The classified lines are checkpointed once to shared storage, then the staged rows,
-    the quarantine of bad lines and the counts are all read from that copy.
+    The classified lines are written once to shared storage, then the staged rows, the
+    quarantine of bad lines and the counts are all read from that copy.
     """
     require_ansi(wh.spark)
-    ensure_checkpoint_dir(wh.spark)
     target = "staging_events" if source == json_lines.EVENT_SOURCE else "staging_songs"
-    classified = json_lines.classify_lines(lines, source, paths).checkpoint()
+    classified = materialize(json_lines.classify_lines(lines, source, paths), f"{wh.database}-classified-{source}")
     rejected = json_lines.rejected_batches(classified)
     good = classified.where(~F.col("blank")).join(rejected, "batch_id", "left_anti")
     added = wh.append(target, good)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _local_fallback: dict[int, str] = {}
 
@@ -47,3 +47,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable: point it at the shared folder if unset."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/checkpoints")
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and return the table read back.
+
+    This cuts the lineage like ``DataFrame.checkpoint()``: later steps, and any task
+    retried after an executor loss, read the written files instead of recomputing the
+    plan. Writing through the DataFrame writer avoids the checkpoint's second pass over
+    the plan.
+    """
+    path = fresh_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tunestar.plans.warehouse import Warehouse
-from tunestar.session import ensure_checkpoint_dir
+from tunestar.session import materialize
 from tunestar.sources import json_lines
 
 
@@ -40,7 +40,6 @@ def promote_complete_batches(wh: Warehouse, holding: str, source: str = json_lin
     complete; by default every held batch is, as when the stream has ended.
     """
     spark = wh.spark
-    ensure_checkpoint_dir(spark)
     target = "staging_events" if source == json_lines.EVENT_SOURCE else "staging_songs"
     try:
         held = spark.read.parquet(f"{holding}/trigger=*")
@@ -54,9 +53,9 @@ def promote_complete_batches(wh: Warehouse, holding: str, source: str = json_lin
     pending = held.join(done, "batch_id", "left_anti")
     if complete_batches is not None:
         pending = pending.join(complete_batches.select("batch_id").distinct(), "batch_id", "left_semi")
-    # Verdicts are one row per batch; the checkpoint fixes them before staging is written.
+    # Verdicts are one row per batch; writing them fixes them before staging is written.
     verdicts = pending.groupBy("batch_id").agg((F.count_if(F.col("reason").isNotNull()) == 0).alias("accepted"))
-    verdicts = verdicts.checkpoint()
+    verdicts = materialize(verdicts, "verdicts")
     good = pending.where(~F.col("blank")).join(verdicts.where("accepted").select("batch_id"), "batch_id", "left_semi")
     wh.append(target, good)
     verdicts.write.mode("append").parquet(ledger_path)
