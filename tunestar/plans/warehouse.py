@@ -18,7 +18,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from py4j.protocol import Py4JJavaError
@@ -123,7 +123,6 @@ class Warehouse:
         local sort, not a second range shuffle and its sampling pass.
         """
         spec = schemas.SPECS[name]
-        before = self.count(name)
         rows = df.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
         if spec.partition_by_date:
             rows = rows.withColumn(schemas.DATE_PARTITION, F.to_date(spec.sort_by))
@@ -136,8 +135,11 @@ class Warehouse:
             rows = rows.repartition(self.artist_buckets, spec.bucket_by)
         elif spec.sort_by:
             rows = rows.repartitionByRange(F.col(spec.sort_by).asc_nulls_first()).sortWithinPartitions(spec.sort_by)
-        rows.write.insertInto(self.name(name))
-        return self.count(name) - before
+        # Rows are counted while they are written, without another pass or a table scan. The
+        # observation sits above any range exchange, so its sampling pass is not counted.
+        written = Observation(f"append-{name}")
+        rows.observe(written, F.count(F.lit(1)).alias("rows")).write.insertInto(self.name(name))
+        return int(written.get["rows"])
 
     def next_songplay_id(self) -> int:
         top = self.spark.table(self.name("songplays")).agg(F.max("songplay_id")).first()[0]
