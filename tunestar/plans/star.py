@@ -72,11 +72,14 @@ LEFT JOIN a ON a.artist_id = f.artist_id
 """
 
 
+def count_plays(star: DataFrame, *by) -> DataFrame:
+    """Fact rows and distinct non-NULL listeners grouped by any columns or expressions."""
+    return star.groupBy(*by).agg(F.count(F.lit(1)).alias("plays"), F.count_distinct("user_id").alias("listeners"))
+
+
 def play_counts(fact: DataFrame) -> DataFrame:
-    """Fact rows and distinct listeners by play date and level."""
-    return fact.groupBy(F.to_date("start_time").alias("play_date"), "level").agg(
-        F.count(F.lit(1)).alias("plays"), F.count_distinct("user_id").alias("listeners")
-    )
+    """Fact rows and distinct listeners by play date and level, as the dashboard shows them."""
+    return count_plays(fact, F.to_date("start_time").alias("play_date"), F.col("level"))
 
 
 PLAY_COUNTS_SQL = """
