@@ -6,7 +6,7 @@ reads only its own folders; ``artists`` is bucketed by ``artist_id`` so joins on
 skip their shuffle; ``users`` and ``songs`` are stored range-sorted by their keys.
 
 Loads append. Dimensions are insert-only (new keys pass SQL ``NOT IN``); ``time`` and
-``songplays`` append everything in ``append`` mode, as the original job does, while
+``songplays`` append everything in ``append`` mode (a plain rerun loads them twice), while
 ``new_only`` mode also leaves out rows already present, which makes a rerun or a restart
 after a failure add nothing twice. Every write carries its NOT NULL checks in the
 written projection, so a failing step writes nothing and later steps are skipped.
