@@ -190,6 +190,7 @@ SQL_CASES = [
     ("append_rows", builders.APPEND_USERS_SQL),
     ("scan_songplays_by_date", builders.SCAN_SONGPLAYS_BY_DATE_SQL),
     ("batch_load_report", json_lines.BATCH_LOAD_REPORT_SQL),
+    ("quarantine_bad_lines", json_lines.QUARANTINE_BAD_LINES_SQL),
     ("stage_sources", json_lines.STAGE_SOURCES_SQL),
     ("load_warehouse", warehouse.LOAD_WAREHOUSE_SQL),
     ("rerun_load", warehouse.RERUN_LOAD_SQL),
