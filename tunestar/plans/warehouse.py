@@ -161,7 +161,8 @@ def stage_source(wh: Warehouse, lines: DataFrame, source: str, paths: list[str]
     rejected = json_lines.rejected_batches(classified)
     good = classified.where(~F.col("blank")).join(rejected, "batch_id", "left_anti")
     added = wh.append(target, good)
-    quarantine = classified.where(F.col("reason").isNotNull()).select(*json_lines.LINE_KEYS, "reason")
+    bad = classified.where(F.col("reason").isNotNull())
+    quarantine = json_lines.explain_unparsed(bad).select(*json_lines.LINE_KEYS, "reason")
     quarantine.write.mode("append").parquet(f"{wh.location}/_quarantine/{source}")
     stats = (
         classified.groupBy("batch_id")

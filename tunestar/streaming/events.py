@@ -11,6 +11,7 @@ from tunestar import schemas
 from tunestar.functions import epoch_ms_to_date, epoch_ms_to_start_time, log_file_day
 from tunestar.operators import distinct_with_ids, enforce_not_null
 from tunestar.plans import builders
+from tunestar.session import path_exists
 
 # Ids of one micro-batch start at batch_id << ID_BATCH_BITS, so batches never collide.
 ID_BATCH_BITS = 40
@@ -173,11 +174,9 @@ def songplays(stream: DataFrame, songs: DataFrame, sink: str, checkpoint: str, o
 
 def read_songplays(spark: SparkSession, sink: str) -> DataFrame:
     """The fact a ``songplays`` stream has written, without its batch folders."""
-    reader = spark.read.schema(schemas.SONGPLAYS)
-    try:
-        return reader.parquet(f"{sink}/batch=*")
-    except Exception:
+    if not path_exists(spark, f"{sink}/batch=*"):
         return spark.createDataFrame([], schemas.SONGPLAYS)
+    return spark.read.schema(schemas.SONGPLAYS).parquet(f"{sink}/batch=*")
 
 
 STREAM_HOURLY_PLAYS_SQL = """

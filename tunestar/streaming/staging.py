@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tunestar.plans.warehouse import Warehouse
-from tunestar.session import materialize
+from tunestar.session import materialize, path_exists
 from tunestar.sources import json_lines
 
 
@@ -41,14 +41,13 @@ def promote_complete_batches(wh: Warehouse, holding: str, source: str = json_lin
     """
     spark = wh.spark
     target = "staging_events" if source == json_lines.EVENT_SOURCE else "staging_songs"
-    try:
-        held = spark.read.parquet(f"{holding}/trigger=*")
-    except Exception:
+    if not path_exists(spark, f"{holding}/trigger=*"):
         return spark.createDataFrame([], "batch_id bigint, accepted boolean")
+    held = spark.read.parquet(f"{holding}/trigger=*")
     ledger_path = f"{holding}/_ledger"
-    try:
+    if path_exists(spark, ledger_path):
         done = spark.read.parquet(ledger_path).select("batch_id")
-    except Exception:
+    else:
         done = spark.createDataFrame([], "batch_id bigint")
     pending = held.join(done, "batch_id", "left_anti")
     if complete_batches is not None:
