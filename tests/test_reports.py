@@ -58,18 +58,11 @@ def test_report_matches_sql(spark, sf001, name, sql):
 
 
 def test_gap_sessions_small_chunks_agree(spark, sf001):
-    """Chunking a listener's timeline must not change the sessions."""
-    from tunestar.operators import sequence
-
+    """Cutting a listener's timeline into smaller chunks must not change the sessions."""
     events = spark.read.parquet(f"{sf001}/listen_events.parquet")
-    default = sessions.gap_sessions(events)
-    original = sequence.DEFAULT_CHUNK_MS
-    try:
-        sequence.DEFAULT_CHUNK_MS = 60_000
-        fine = sessions.gap_sessions(events)
-        assert normalized(default.collect()) == normalized(fine.collect())
-    finally:
-        sequence.DEFAULT_CHUNK_MS = original
+    hourly = sessions.gap_sessions(events)
+    minutes = sessions.gap_sessions(events, chunk_ms=60_000)
+    assert normalized(hourly.collect()) == normalized(minutes.collect())
 
 
 def test_event_null_profile_counts(spark, sf001):

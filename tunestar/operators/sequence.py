@@ -1,10 +1,10 @@
-"""Ordered neighbours and running counts per key, without one task per key.
+"""Ordered neighbours per key, without one task per key.
 
 A window partitioned by listener alone sends all of a listener's rows to one task, and
 one listener may hold a large share of the log. Here each key's timeline is cut into
 chunks (by default one hour of event time): windows run per (key, chunk), and the only
 per-key window runs over a small table with one row per non-empty chunk, which carries
-the last row of the previous chunk and the running count of earlier chunks.
+the last row of the previous chunk.
 """
 
 from __future__ import annotations
@@ -64,34 +64,3 @@ def with_previous(
         prev.isNotNull().alias(prefix + "exists"),
         *[prev.getField(c).alias(prefix + c) for c in value_cols],
     )
-
-
-def running_count(
-    df: DataFrame,
-    keys: Sequence[str],
-    order_cols: Sequence[str],
-    flag_col: str,
-    out_col: str,
-    time_col: str = "ts",
-    chunk_ms: int = DEFAULT_CHUNK_MS,
-) -> DataFrame:
-    """Add ``out_col``: the number of rows with ``flag_col`` true up to and including this row.
-
-    Same ordering and chunking as ``with_previous``; earlier chunks contribute through a
-    running sum over the one-row-per-chunk table.
-    """
-    tiebreak = [c for c in df.columns if c not in set(keys) | set(order_cols)]
-    full_order = list(order_cols) + tiebreak
-    chunked = df.withColumn("_chunk", F.floor(F.col(time_col) / F.lit(chunk_ms)).cast("bigint"))
-    flag = F.col(flag_col).cast("bigint")
-    per_chunk = chunked.groupBy(*keys, "_chunk").agg(F.sum(flag).alias("_n"))
-    per_key = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_chunk.select(*keys, "_chunk", F.coalesce(F.sum("_n").over(per_key), F.lit(0)).alias("_before"))
-    within = (
-        Window.partitionBy(*keys, "_chunk")
-        .orderBy(*[F.col(c).asc_nulls_first() for c in full_order])
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    local = chunked.withColumn("_upto", F.sum(flag).over(within))
-    joined = local.join(offsets, [*keys, "_chunk"], "inner")
-    return joined.select(*df.columns, (F.col("_before") + F.col("_upto")).alias(out_col))

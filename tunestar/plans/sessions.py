@@ -7,12 +7,12 @@ many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunestar.functions import epoch_ms_to_start_time, user_id_int
 from tunestar.operators import plays_of
-from tunestar.operators.sequence import running_count, with_previous
+from tunestar.operators.sequence import DEFAULT_CHUNK_MS, with_previous
 
 GAP_MS = 1_800_000
 
@@ -54,19 +54,37 @@ FROM (SELECT DISTINCT * FROM listen_events) GROUP BY userId, sessionId
 """
 
 
-def gap_sessions(events: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
-    """Each listener's activity cut into sessions wherever the gap between rows exceeds ``gap_ms``."""
+def gap_sessions(events: DataFrame, gap_ms: int = GAP_MS, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
+    """Each listener's activity cut into sessions wherever the gap between rows exceeds ``gap_ms``.
+
+    Rows are cut into runs inside each (listener, hour) with one window, the runs are
+    reduced to (first, last, events, plays), and runs are then joined across hour
+    boundaries with a window over the run table, which has at most a few rows per
+    listener-hour. No task ever holds all of one listener's rows.
+    """
     rows = events.where(F.col("userId") != "").distinct()
-    prev = with_previous(rows, ["userId"], ["ts"], ["ts"])
-    starts = prev.withColumn(
-        "_start", ~F.col("prev_exists") | ((F.col("ts") - F.col("prev_ts")) > F.lit(gap_ms))
-    ).drop("prev_exists", "prev_ts")
-    numbered = running_count(starts, ["userId"], ["ts"], "_start", "session_no")
-    return numbered.groupBy("userId", "session_no").agg(
+    chunk = F.floor(F.col("ts") / F.lit(chunk_ms)).cast("bigint")
+    within = Window.partitionBy("userId", "_chunk").orderBy("ts")
+    gap = F.col("ts") - F.lag("ts").over(within)
+    local = rows.select("userId", "ts", (F.col("page") == "NextSong").alias("_play"), chunk.alias("_chunk"))
+    local = local.withColumn("_cut", F.coalesce(gap > F.lit(gap_ms), F.lit(True)).cast("int")).withColumn(
+        "_run", F.sum("_cut").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    runs = local.groupBy("userId", "_chunk", "_run").agg(
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         F.count(F.lit(1)).alias("events"),
-        F.count_if(F.col("page") == "NextSong").alias("plays"),
+        F.count_if("_play").alias("plays"),
+    )
+    per_user = Window.partitionBy("userId").orderBy("first_ts")
+    joined = runs.withColumn(
+        "_new", F.coalesce((F.col("first_ts") - F.lag("last_ts").over(per_user)) > F.lit(gap_ms), F.lit(True)).cast("int")
+    ).withColumn("session_no", F.sum("_new").over(per_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return joined.groupBy("userId", "session_no").agg(
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.sum("events").cast("bigint").alias("events"),
+        F.sum("plays").cast("bigint").alias("plays"),
     ).select(
         user_id_int("userId").alias("user_id"),
         F.col("session_no").cast("int"),
