@@ -25,16 +25,17 @@ def shared_dir(spark: SparkSession) -> str:
     conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if conf_dir:
         return conf_dir.rstrip("/")
+    key = id(spark.sparkContext)
+    if key in _local_fallback:
+        return _local_fallback[key]
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    key = id(spark.sparkContext)
-    if key not in _local_fallback:
-        _local_fallback[key] = tempfile.mkdtemp(prefix="tunestar-")
-        spark.sparkContext.setCheckpointDir(_local_fallback[key] + "/checkpoints")
+    _local_fallback[key] = tempfile.mkdtemp(prefix="tunestar-")
+    spark.sparkContext.setCheckpointDir(_local_fallback[key] + "/checkpoints")
     return _local_fallback[key]
 
 
@@ -44,7 +45,7 @@ def fresh_path(spark: SparkSession, label: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable: point it at the shared folder if unset."""
+    """Point Spark's own checkpointing (used by iterative model training) at the shared folder if unset."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/checkpoints")
 
