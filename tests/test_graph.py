@@ -23,6 +23,10 @@ def test_similar_songs_blocks_do_not_change_result(spark, sf001):
     assert small_blocks == sorted(jobs.similar_songs(spark, sf001).collect())
 
 
+def test_components_match_sql(spark, sf001):
+    assert_same_rows(jobs.listener_song_components(spark, sf001), graph.LISTENER_SONG_COMPONENTS_SQL, sf001)
+
+
 def test_components_match_union_find(spark, sf001):
     rows = duck(sf001).execute(
         "SELECT DISTINCT CAST(userId AS INTEGER), song, artist FROM listen_events "

@@ -193,6 +193,7 @@ SQL_CASES = [
     ("quarantine_bad_lines", json_lines.QUARANTINE_BAD_LINES_SQL),
     ("stage_sources", json_lines.STAGE_SOURCES_SQL),
     ("load_warehouse", warehouse.LOAD_WAREHOUSE_SQL),
+    ("run_etl", warehouse.RUN_ETL_SQL),
     ("rerun_load", warehouse.RERUN_LOAD_SQL),
     ("resume_after_failure", warehouse.RESUME_AFTER_FAILURE_SQL),
     ("event_null_profile", audits.EVENT_NULL_PROFILE_SQL),

@@ -318,3 +318,38 @@ SELECT m.mode, table_name, CAST(r1 AS BIGINT) AS rows_after_run1,
          AS rows_after_run2
 FROM first_run, (VALUES ('append'), ('new_only')) m(mode)
 """
+
+
+RUN_ETL_SQL = f"""
+WITH se AS ({json_lines.STAGE_LOG_EVENTS_SQL}), ss AS ({json_lines.STAGE_SONG_RECORDS_SQL}),
+a AS (SELECT DISTINCT artist_id, artist_name AS name, artist_location AS location, artist_latitude AS latitude,
+             artist_longitude AS longitude FROM ss),
+s AS (SELECT DISTINCT song_id, title, artist_id, year, CAST(duration AS INTEGER) AS duration FROM ss),
+t AS (SELECT DISTINCT date_trunc('second', make_timestamp(TRY_CAST(ts AS BIGINT) * 1000)) AS start_time FROM se),
+u AS (SELECT DISTINCT userId AS user_id, firstName AS first_name, lastName AS last_name, gender, level
+      FROM se WHERE page = 'NextSong'),
+p AS (SELECT DISTINCT date_trunc('second', make_timestamp(TRY_CAST(e.ts AS BIGINT) * 1000)) AS start_time,
+             e.userId AS user_id, e.level, x.song_id, x.artist_id, e.sessionId AS session_id, e.location,
+             e.userAgent AS user_agent
+      FROM se e JOIN ss x ON e.song = x.title AND e.artist = x.artist_name WHERE e.page = 'NextSong'),
+f AS (SELECT
+  CASE WHEN EXISTS (SELECT 1 FROM a WHERE artist_id IS NULL OR name IS NULL) THEN 1
+       WHEN EXISTS (SELECT 1 FROM s WHERE song_id IS NULL OR title IS NULL OR artist_id IS NULL OR year IS NULL
+                    OR duration IS NULL) THEN 2
+       WHEN EXISTS (SELECT 1 FROM t WHERE start_time IS NULL) THEN 3
+       WHEN EXISTS (SELECT 1 FROM u WHERE user_id IS NULL OR first_name IS NULL OR last_name IS NULL OR level IS NULL)
+         THEN 4
+       WHEN EXISTS (SELECT 1 FROM p WHERE start_time IS NULL OR user_id IS NULL OR song_id IS NULL
+                    OR artist_id IS NULL OR session_id IS NULL) THEN 5
+       ELSE 6 END AS k),
+steps AS (SELECT * FROM (VALUES (1, 'artists'), (2, 'songs'), (3, 'time'), (4, 'users'), (5, 'songplays')) v(i, table_name)),
+built AS (SELECT steps.table_name, steps.i,
+                 CASE steps.i WHEN 1 THEN (SELECT count(*) FROM a) WHEN 2 THEN (SELECT count(*) FROM s)
+                      WHEN 3 THEN (SELECT count(*) FROM t) WHEN 4 THEN (SELECT count(*) FROM u)
+                      ELSE (SELECT count(*) FROM p) END AS n,
+                 CASE WHEN steps.i < f.k THEN 'loaded' WHEN steps.i = f.k THEN 'failed' ELSE 'skipped' END AS status
+          FROM steps, f)
+SELECT 'staging_events' AS table_name, CAST((SELECT count(*) FROM se) AS BIGINT) AS row_count, 'loaded' AS status
+UNION ALL SELECT 'staging_songs', CAST((SELECT count(*) FROM ss) AS BIGINT), 'loaded'
+UNION ALL SELECT table_name, CAST(CASE WHEN status = 'loaded' THEN n ELSE 0 END AS BIGINT), status FROM built
+"""
