@@ -15,6 +15,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from tunestar import jobs
+from tunestar.session import apply_recommended
 
 
 def available_jobs() -> dict:
@@ -41,7 +42,11 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in known or not args.input_dir:
         parser.error(f"unknown job {args.job!r} or missing input folder; see --list")
-    spark = SparkSession.builder.appName(f"tunestar-{args.job}").getOrCreate()
+    from pyspark import SparkConf
+
+    preset = dict(SparkConf().getAll())
+    builder = apply_recommended(SparkSession.builder.appName(f"tunestar-{args.job}"), preset)
+    spark = builder.getOrCreate()
     result = known[args.job](spark, args.input_dir)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)

@@ -70,3 +70,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     matches = fs.globStatus(hpath)
     return matches is not None and len(matches) > 0
+
+
+# Settings these jobs are designed around, applied by the command line only where unset:
+# adaptive execution re-plans joins and partition counts from runtime sizes and splits
+# skewed join partitions; large state for streaming deduplication lives in RocksDB.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.ansi.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def apply_recommended(builder: SparkSession.Builder, already_set: dict[str, str]) -> SparkSession.Builder:
+    """Add each recommended setting the caller has not set."""
+    for key, value in RECOMMENDED_CONF.items():
+        if key not in already_set:
+            builder = builder.config(key, value)
+    return builder
