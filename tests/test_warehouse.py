@@ -118,6 +118,17 @@ def test_restart_after_interruption_adds_nothing_twice(spark, batches):
     assert _counts(wh) == (3, 5, 6, 3, 3)
 
 
+def test_create_and_drop(spark):
+    wh = Warehouse(spark)
+    wh.create()
+    names = {r.tableName for r in wh.tables().collect()}
+    assert names == {"staging_events", "staging_songs", "songplays", "users", "songs", "artists", "time"}
+    with pytest.raises(Exception):
+        wh.create()  # staging tables are created without IF NOT EXISTS: a second create fails
+    wh.drop()
+    assert wh.tables().count() == 0
+
+
 def test_layouts(spark, batches):
     songs, first, _ = batches
     wh = Warehouse(spark, artist_buckets=4)

@@ -600,3 +600,10 @@ def scan_table(spark: SparkSession, input_dir: str) -> DataFrame:
     wh = _fresh_warehouse(spark)
     wh.append("songplays", _t(spark, input_dir, "prior_songplays"))
     return wh.table("songplays")
+
+
+def assign_identity(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Gap-free surrogate ids over the distinct matched plays, without the NOT NULL check."""
+    return builders.build_songplays(
+        _t(spark, input_dir, "listen_events"), _t(spark, input_dir, "song_catalog"), check=False
+    )
