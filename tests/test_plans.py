@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 
 from tunestar import jobs
+from tunestar.plans import builders
+from tunestar.sources import json_lines
 from tunestar.plans.warehouse import Warehouse
 
 
@@ -17,8 +19,13 @@ def _final_plan(df) -> str:
     return _plan(df)
 
 
+def _inputs(spark, folder):
+    return spark.read.parquet(f"{folder}/listen_events.parquet"), spark.read.parquet(f"{folder}/song_catalog.parquet")
+
+
 def test_fact_build_is_jvm_only_and_shuffles_rows_once(spark, sf001):
-    plan = _final_plan(jobs.build_songplays(spark, sf001))
+    events, songs = _inputs(spark, sf001)
+    plan = _final_plan(builders.build_songplays(events, songs))
     assert "EvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     # The fact rows are exchanged once, by minute range; the offsets arrive by broadcast.
@@ -27,14 +34,16 @@ def test_fact_build_is_jvm_only_and_shuffles_rows_once(spark, sf001):
 
 
 def test_staging_is_jvm_only(spark, sf001):
-    for name in ("stage_log_events", "stage_song_records", "batch_load_report"):
-        assert "EvalPython" not in _final_plan(getattr(jobs, name)(spark, sf001)), name
+    lines = spark.read.parquet(f"{sf001}/raw_json_lines.parquet")
+    for df in (json_lines.stage_lines(lines, "log_data"), json_lines.stage_lines(lines, "song_data"),
+               json_lines.batch_report(lines)):
+        assert "EvalPython" not in _final_plan(df)
 
 
 def test_scans_push_filters_and_prune_columns(spark, sf001):
     plan = jobs.daily_active_users(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(userId), Not(EqualTo(userId,))]" in plan
-    plays = jobs.build_users(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    plays = builders.build_users(_inputs(spark, sf001)[0])._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(page,NextSong)" in plays
     assert "ReadSchema: struct<firstName:string,gender:string,lastName:string,level:string,page:string,userId:string>" in plays
 

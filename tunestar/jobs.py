@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tunestar import schemas
 from tunestar.plans import activity, approx, audits, builders, graph, models, primitives, sessions, star, warehouse
-from tunestar.session import fresh_path
+from tunestar.session import fresh_path, materialize
 from tunestar.sources import json_lines, read_input
 from tunestar.streaming import events as stream_events
 from tunestar.streaming import staging as stream_staging
@@ -22,49 +22,75 @@ def _t(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return read_input(spark, input_dir, name)
 
 
+def _build_into_empty(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+    wh = _fresh_warehouse(spark)
+    wh.append(table, rows)
+    return wh.table(table)
+
+
+def _append_new(spark: SparkSession, input_dir: str, table: str, current: str, build) -> DataFrame:
+    """Seed ``table`` with the current rows, append what ``build`` keeps, return the kept rows."""
+    wh = _fresh_warehouse(spark)
+    wh.append(table, _t(spark, input_dir, current))
+    # The kept rows are written first: re-evaluating NOT IN after the append would see them.
+    kept = materialize(build(wh.table(table)), f"{table}-kept")
+    wh.append(table, kept)
+    return kept
+
+
 # Star schema builders ---------------------------------------------------------------------
 
 
 def build_songplays(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The song-play fact from the event log matched to the catalogue."""
-    return builders.build_songplays(_t(spark, input_dir, "listen_events"), _t(spark, input_dir, "song_catalog"))
+    """The song-play fact, written in time order and by date into a new warehouse, read back."""
+    wh = _fresh_warehouse(spark)
+    events, songs = _t(spark, input_dir, "listen_events"), _t(spark, input_dir, "song_catalog")
+    wh.append("songplays", builders.build_songplays(events, songs, id_start=wh.next_songplay_id()), time_ranged=True)
+    return wh.table("songplays")
 
 
 def build_users(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The users dimension from the listeners of plays, into an empty table."""
-    return builders.build_users(_t(spark, input_dir, "listen_events"))
+    """The users dimension from the listeners of plays, written sorted by user_id, read back."""
+    return _build_into_empty(spark, "users", builders.build_users(_t(spark, input_dir, "listen_events")))
 
 
 def build_users_incremental(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Listener rows to append to the current users table (new ids only)."""
-    return builders.build_users(_t(spark, input_dir, "listen_events"), existing=_t(spark, input_dir, "known_users"))
+    """Listener rows appended to the current users table (new ids only); returns the appended rows."""
+    return _append_new(
+        spark, input_dir, "users", "known_users",
+        lambda existing: builders.build_users(_t(spark, input_dir, "listen_events"), existing=existing),
+    )
 
 
 def build_songs(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The songs dimension from the catalogue, into an empty table."""
-    return builders.build_songs(_t(spark, input_dir, "song_catalog"))
+    """The songs dimension from the catalogue, written sorted by song_id, read back."""
+    return _build_into_empty(spark, "songs", builders.build_songs(_t(spark, input_dir, "song_catalog")))
 
 
 def build_songs_incremental(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Catalogue songs to append to the current songs table (new ids only)."""
-    return builders.build_songs(_t(spark, input_dir, "song_catalog"), existing=_t(spark, input_dir, "known_songs"))
+    """Catalogue songs appended to the current songs table (new ids only); returns the appended rows."""
+    return _append_new(
+        spark, input_dir, "songs", "known_songs",
+        lambda existing: builders.build_songs(_t(spark, input_dir, "song_catalog"), existing=existing),
+    )
 
 
 def build_artists(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The artists dimension from the catalogue, into an empty table."""
-    return builders.build_artists(_t(spark, input_dir, "song_catalog"))
+    """The artists dimension from the catalogue, written bucketed by artist_id, read back."""
+    return _build_into_empty(spark, "artists", builders.build_artists(_t(spark, input_dir, "song_catalog")))
 
 
 def build_artists_incremental(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Artist rows to append to the current artists table (new ids only)."""
-    return builders.build_artists(
-        _t(spark, input_dir, "song_catalog"), existing=_t(spark, input_dir, "known_artists")
+    """Artist rows appended to the current artists table (new ids only); returns the appended rows."""
+    return _append_new(
+        spark, input_dir, "artists", "known_artists",
+        lambda existing: builders.build_artists(_t(spark, input_dir, "song_catalog"), existing=existing),
     )
 
 
 def build_time(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The time dimension: every distinct event second with its calendar parts."""
-    return builders.build_time(_t(spark, input_dir, "listen_events"))
+    """The time dimension, written in time order and by date into a new warehouse, read back."""
+    return _build_into_empty(spark, "time", builders.build_time(_t(spark, input_dir, "listen_events")))
 
 
 def match_plays(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -76,23 +102,33 @@ def match_plays(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def stage_log_events(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Typed staging_events rows from landed event lines, all or nothing per batch."""
-    return json_lines.stage_lines(_t(spark, input_dir, "raw_json_lines"), json_lines.EVENT_SOURCE)
+    """staging_events after staging every landed event batch, all or nothing per batch.
+
+    Accepted batches are appended; the bad lines of rejected batches go to the
+    warehouse's quarantine folder.
+    """
+    wh = _fresh_warehouse(spark)
+    warehouse.stage_source(wh, _t(spark, input_dir, "raw_json_lines"), json_lines.EVENT_SOURCE)
+    return wh.table("staging_events")
 
 
 def stage_song_records(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Typed staging_songs rows from landed song lines, all or nothing per batch."""
-    return json_lines.stage_lines(_t(spark, input_dir, "raw_json_lines"), json_lines.SONG_SOURCE)
+    """staging_songs after staging every landed song batch, all or nothing per batch."""
+    wh = _fresh_warehouse(spark)
+    warehouse.stage_source(wh, _t(spark, input_dir, "raw_json_lines"), json_lines.SONG_SOURCE)
+    return wh.table("staging_songs")
 
 
 def load_json_paths(spark: SparkSession, input_dir: str, paths: list[str] | None = None) -> DataFrame:
-    """Landed event lines loaded by a list of JSON paths, column i from path i."""
-    return json_lines.stage_lines(_t(spark, input_dir, "raw_json_lines"), json_lines.EVENT_SOURCE, paths)
+    """staging_events loaded from landed event lines by a list of JSON paths, column i from path i."""
+    wh = _fresh_warehouse(spark)
+    warehouse.stage_source(wh, _t(spark, input_dir, "raw_json_lines"), json_lines.EVENT_SOURCE, paths)
+    return wh.table("staging_events")
 
 
 def quarantine_bad_lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every landed line that would make its batch fail to stage, with the reason."""
-    return json_lines.bad_lines(_t(spark, input_dir, "raw_json_lines"))
+    """Every landed line that would make its batch fail to stage, written to a quarantine table."""
+    return materialize(json_lines.bad_lines(_t(spark, input_dir, "raw_json_lines")), "quarantine")
 
 
 def batch_load_report(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -242,8 +278,8 @@ sample_plays_by_day = _events_report(approx.sample_plays_by_day)
 
 
 def dedupe_events(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each distinct event row once: repeats from a twice-delivered file removed."""
-    return _t(spark, input_dir, "listen_events").distinct()
+    """Each distinct event row once, written out and read back."""
+    return materialize(_t(spark, input_dir, "listen_events").distinct(), "deduplicated-events")
 
 
 def log_file_summary(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -257,8 +293,12 @@ def late_events_report(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def upsert_users_latest(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The users table merged with the listeners of plays: one row per id, latest attributes."""
-    return sessions.upsert_users_latest(_t(spark, input_dir, "listen_events"), _t(spark, input_dir, "known_users"))
+    """The users table replaced by its merge with the listeners of plays; returns the merged rows."""
+    wh = _fresh_warehouse(spark)
+    wh.append("users", _t(spark, input_dir, "known_users"))
+    merged = materialize(sessions.upsert_users_latest(_t(spark, input_dir, "listen_events"), wh.table("users")), "users-merged")
+    wh.replace("users", merged)
+    return merged
 
 
 # Warehouse jobs ---------------------------------------------------------------------------
@@ -331,15 +371,18 @@ def resume_after_failure(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def append_songplays_new_only(spark: SparkSession, input_dir: str) -> DataFrame:
-    """This load's song plays not already in the fact, with ids above the largest existing id."""
-    prior = _t(spark, input_dir, "prior_songplays")
-    top = prior.agg(F.max("songplay_id")).first()[0]
-    return builders.build_songplays(
+    """This load's new song plays appended to the fact, ids above the largest existing id."""
+    wh = _fresh_warehouse(spark)
+    wh.append("songplays", _t(spark, input_dir, "prior_songplays"))
+    rows = builders.build_songplays(
         _t(spark, input_dir, "listen_events"),
         _t(spark, input_dir, "song_catalog"),
-        id_start=0 if top is None else int(top) + 1,
-        existing=prior,
+        id_start=wh.next_songplay_id(),
+        existing=wh.table("songplays"),
     )
+    added = materialize(rows, "songplays-added")
+    wh.append("songplays", added)
+    return added
 
 
 def scan_songplays_by_date(

@@ -141,6 +141,14 @@ class Warehouse:
         rows.observe(written, F.count(F.lit(1)).alias("rows")).write.insertInto(self.name(name))
         return int(written.get["rows"])
 
+    def replace(self, name: str, df: DataFrame) -> None:
+        """Overwrite a table's rows with ``df`` (which must not be read from that table)."""
+        spec = schemas.SPECS[name]
+        rows = df.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
+        if spec.sort_by and not spec.partition_by_date and not spec.bucket_by:
+            rows = rows.repartitionByRange(F.col(spec.sort_by).asc_nulls_first()).sortWithinPartitions(spec.sort_by)
+        rows.write.insertInto(self.name(name), overwrite=True)
+
     def next_songplay_id(self) -> int:
         top = self.spark.table(self.name("songplays")).agg(F.max("songplay_id")).first()[0]
         return 0 if top is None else int(top) + 1
