@@ -114,6 +114,7 @@ def test_restart_after_interruption_adds_nothing_twice(spark, batches):
     wh.create()
     load_warehouse(wh, first, songs, stop_after="songs")
     assert _counts(wh) == (3, 5, 0, 0, 0)
+    assert {r.table_name for r in wh.committed_steps().collect()} == {"artists", "songs"}
     load_warehouse(wh, first, songs, mode="new_only")
     assert _counts(wh) == (3, 5, 6, 3, 3)
 

@@ -366,6 +366,11 @@ def resume_after_failure(spark: SparkSession, input_dir: str) -> DataFrame:
     events, songs = _staged_inputs(spark, input_dir)
     wh = _fresh_warehouse(spark)
     warehouse.load_warehouse(wh, events, songs, mode="append", stop_after="songs")
+    # The load log shows which steps the stopped run committed; the restart runs every step
+    # in new-only mode, so those tables take nothing twice and the others load in full.
+    committed = {r.table_name for r in wh.committed_steps().select("table_name").distinct().collect()}
+    if committed - set(schemas.LOAD_ORDER):
+        raise RuntimeError(f"unknown tables in the load log: {sorted(committed)}")
     warehouse.load_warehouse(wh, events, songs, mode="new_only")
     return spark.createDataFrame([(n, wh.count(n)) for n in schemas.LOAD_ORDER], "table_name string, row_count bigint")
 

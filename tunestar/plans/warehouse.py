@@ -25,7 +25,7 @@ from py4j.protocol import Py4JJavaError
 
 from tunestar import schemas
 from tunestar.plans import builders
-from tunestar.session import fresh_path, materialize, require_ansi
+from tunestar.session import fresh_path, materialize, path_exists, require_ansi
 from tunestar.sources import json_lines
 
 MODES = ("append", "new_only")
@@ -149,6 +149,21 @@ class Warehouse:
             rows = rows.repartitionByRange(F.col(spec.sort_by).asc_nulls_first()).sortWithinPartitions(spec.sort_by)
         rows.write.insertInto(self.name(name), overwrite=True)
 
+    def log_step(self, run_id: str, mode: str, table_name: str, rows_added: int) -> None:
+        """Record a committed load step; each record is its own small file, written after the table."""
+        self.spark.createDataFrame(
+            [(run_id, mode, table_name, rows_added)], "run_id string, mode string, table_name string, rows_added bigint"
+        ).withColumn("logged_at", F.current_timestamp()).write.mode("append").parquet(f"{self.location}/_load_log")
+
+    def committed_steps(self) -> DataFrame:
+        """The load log: one row per step whose rows were committed, per run."""
+        path = f"{self.location}/_load_log"
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame(
+                [], "run_id string, mode string, table_name string, rows_added bigint, logged_at timestamp"
+            )
+        return self.spark.read.parquet(path)
+
     def next_songplay_id(self) -> int:
         top = self.spark.table(self.name("songplays")).agg(F.max("songplay_id")).first()[0]
         return 0 if top is None else int(top) + 1
@@ -235,6 +250,7 @@ def load_warehouse(
     }
     results: list[StepResult] = []
     failed = False
+    run_id = uuid.uuid4().hex[:12]
     for name in schemas.LOAD_ORDER:
         if failed:
             results.append(StepResult(name, 0, "skipped"))
@@ -242,6 +258,7 @@ def load_warehouse(
         try:
             added = wh.append(name, steps[name](), time_ranged=name == "songplays")
             results.append(StepResult(name, added, "loaded"))
+            wh.log_step(run_id, mode, name, added)
         except Exception as err:
             if not _is_check_failure(err):
                 raise
