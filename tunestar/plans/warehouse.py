@@ -18,7 +18,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from py4j.protocol import Py4JJavaError
@@ -65,6 +65,7 @@ class Warehouse:
         self.database = database or f"tunestar_{uuid.uuid4().hex[:10]}"
         self.location = location or fresh_path(spark, self.database)
         self.artist_buckets = artist_buckets
+        self._known_counts: dict[str, int] = {}
 
     # Catalog --------------------------------------------------------------------------------
 
@@ -135,11 +136,14 @@ class Warehouse:
             rows = rows.repartition(self.artist_buckets, spec.bucket_by)
         elif spec.sort_by:
             rows = rows.repartitionByRange(F.col(spec.sort_by).asc_nulls_first()).sortWithinPartitions(spec.sort_by)
-        # Rows are counted while they are written, without another pass or a table scan. The
-        # observation sits above any range exchange, so its sampling pass is not counted.
-        written = Observation(f"append-{name}")
-        rows.observe(written, F.count(F.lit(1)).alias("rows")).write.insertInto(self.name(name))
-        return int(written.get["rows"])
+        before = self._known_counts.get(name)
+        if before is None:
+            before = self.count(name)
+        rows.write.insertInto(self.name(name))
+        # One writer per warehouse: the count after this append is the count before the next.
+        after = self.count(name)
+        self._known_counts[name] = after
+        return after - before
 
     def replace(self, name: str, df: DataFrame) -> None:
         """Overwrite a table's rows with ``df`` (which must not be read from that table)."""
@@ -148,6 +152,7 @@ class Warehouse:
         if spec.sort_by and not spec.partition_by_date and not spec.bucket_by:
             rows = rows.repartitionByRange(F.col(spec.sort_by).asc_nulls_first()).sortWithinPartitions(spec.sort_by)
         rows.write.insertInto(self.name(name), overwrite=True)
+        self._known_counts.pop(name, None)
 
     def log_step(self, run_id: str, mode: str, table_name: str, rows_added: int) -> None:
         """Record a committed load step; each record is its own small file, written after the table."""
