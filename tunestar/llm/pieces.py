@@ -43,13 +43,16 @@ def piece_text(piece: Piece) -> str:
     return piece[0] if isinstance(piece, tuple) else " " + piece
 
 
-def bounded(texts: Iterable[str | None], most: int = 4_000_000) -> Iterator[list[str]]:
-    """Consecutive texts (null as empty) in lists of about ``most`` characters, to bound the memory of a step."""
+def bounded(texts: Iterable[str | None], most: int = 2_000_000, rows: int = 10_000) -> Iterator[list[str]]:
+    """Consecutive texts (null as empty) in lists of about ``most`` characters and at most ``rows`` texts.
+
+    This bounds the memory of the numpy steps that take one list at a time.
+    """
     held, size = [], 0
     for text in texts:
         held.append(text or "")
         size += len(held[-1])
-        if size >= most:
+        if size >= most or len(held) >= rows:
             yield held
             held, size = [], 0
     if held:
