@@ -29,6 +29,8 @@ NO_RANK = 1 << 60
 # Scanning a word's ranks for the minimum is the fastest way for short words only; a longer
 # one keeps its ranks in a heap.
 SHORT_WORD = 400
+# Words that a worker remembers before it starts over, which bounds its memory.
+KNOWN_WORDS = 200_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -68,7 +70,7 @@ class Vocabulary:
         ids = []
         for word in WORDS.findall(text):
             if (known := self._words.get(word)) is None:
-                if len(self._words) >= 500_000:
+                if len(self._words) >= KNOWN_WORDS:
                     self._words.clear()
                 known = self._words[word] = self.encode_word(word.encode())
             ids += known
@@ -169,9 +171,22 @@ def vocabulary_file(folder: str | None = None) -> str:
 
 
 def round_trip(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """``documents`` with ``ids`` (packed by ``encode``) and ``decoded`` (the text read back from them)."""
+    """``documents`` with ``ids`` (packed as by ``encode``) and ``decoded`` (the text read back from them).
+
+    One function does both, since each further one would start Python workers of its own.
+    """
     path = vocabulary or vocabulary_file()
-    return documents.withColumn("ids", encode("text", path)).withColumn("decoded", decode("ids", path))
+
+    @F.pandas_udf("ids binary, decoded string")
+    def there_and_back(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        words, encoder = _loaded(path)
+        for texts in batches:
+            ids = [x.astype("<u4") for some in bounded(texts) for x in encoder(some)]
+            packed = pd.Series([x.tobytes() for x in ids], dtype=object)
+            yield pd.DataFrame({"ids": packed, "decoded": pd.Series([words.decode(x.tolist()) for x in ids], dtype=object)})
+
+    trip = documents.withColumn("_trip", there_and_back("text"))
+    return trip.withColumns({"ids": F.col("_trip.ids"), "decoded": F.col("_trip.decoded")}).drop("_trip")
 
 
 def digests(encoded: DataFrame) -> DataFrame:

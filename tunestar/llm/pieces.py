@@ -87,7 +87,7 @@ class PieceEncoder:
     starts over when it holds ``limit`` of them, which bounds its memory and changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], limit: int = 1_000_000) -> None:
+    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], limit: int = 300_000) -> None:
         self.encode, self.limit = encode, limit
         self._start()
 
