@@ -7,7 +7,6 @@ The machines are trained here, side by side in Spark tasks, on a bounded sample
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -146,11 +145,18 @@ def train(labelled: DataFrame, texts_per_language: int = TRAINING_TEXTS) -> Lang
     family, is one task that fits its own machine.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    drawn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    # A share of each language that holds several times as many texts as needed goes on to the
+    # exact choice, so a language with most of the rows does not fill one task.
+    sizes = labelled.where("lang IS NOT NULL").groupBy("lang").agg((F.lit(4.0 * texts_per_language) / F.count("*")).alias("share"))
+    drawn = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)
+    in_order = Window.partitionBy("lang").orderBy("drawn", "doc_id")
     chosen = (
-        usable.select("doc_id", "lang")
-        .withColumn("place", F.row_number().over(drawn))
+        usable.select("doc_id", "lang", drawn.alias("drawn"))
+        .join(sizes, "lang")
+        .where("drawn <= share")
+        .withColumn("place", F.row_number().over(in_order))
         .where(F.col("place") <= texts_per_language)
+        .select("doc_id", "lang", "place")
     )
     chosen = [tuple(r) for r in chosen.collect()]  # ids of the bounded sample
     languages = sorted({lang for _, lang, _ in chosen})
