@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 
 import pytest
 
+from tunestar import jobs
 from tunestar.sources import json_lines
 
 LINE_SCHEMA = "batch_id bigint, source string, path string, line_no int, body string"
@@ -55,8 +57,18 @@ def test_event_conversions(spark):
         (_event(length="long"), "bad_number"),
         (_event(gender="XY"), "too_wide"),
         (_event(song="é" * 129), "too_long"),
+        # The last lines of arrays written one object per line, and other rests after an object.
+        (_event() + "," + _event(), "malformed"),
+        (_event() + ",", "malformed"),
+        (_event() + "]", "malformed"),
+        (_event() + "] junk", "malformed"),
+        (_event() + "} junk", "malformed"),
+        (_event() + ', "x": 1', "malformed"),
+        (_event() + _event(), "malformed"),
+        (_event(userId="12\n"), "bad_number"),
     ],
-    ids=["two-objects", "truncated", "array", "text-int", "fraction-int", "text-decimal", "gender", "long-title"],
+    ids=["two-objects", "truncated", "array", "text-int", "fraction-int", "text-decimal", "gender", "long-title",
+         "comma-object", "comma", "bracket", "bracket-junk", "brace-junk", "second-key", "no-space", "line-end"],
 )
 def test_bad_line_rejects_its_batch(spark, body, reason):
     rows = [
@@ -71,6 +83,12 @@ def test_bad_line_rejects_its_batch(spark, body, reason):
     assert [(r.batch_id, r.line_no, r.reason) for r in bad] == [(1, 2, reason)]
 
 
+def test_numbers_become_decimal_digits(spark):
+    bodies = [_event(ts=0).replace('"ts": 0', f'"ts": {n}') for n in ("1.5412896001E12", "1541289600100", '"1.5E3"', "12.50")]
+    lines = _lines(spark, [(i, "log_data", "a", 1, body) for i, body in enumerate(bodies)])
+    assert sorted(r.ts for r in json_lines.stage_lines(lines, "log_data").collect()) == ["1.5E3", "12.5", "1541289600100", "1541289600100"]
+
+
 def test_songs_and_report(spark):
     song = {"num_songs": 1, "artist_id": "AR1", "artist_latitude": 35.5, "artist_longitude": "-73.5",
             "artist_location": "", "artist_name": "Ada", "song_id": "SO1", "title": "North", "duration": 218.5,
@@ -104,9 +122,36 @@ def test_paths_reach_nested_values_and_count_is_checked(spark):
         json_lines.stage_lines(lines, "log_data", paths[:-1])
 
 
-def test_read_landed_files_nested(spark, tmp_path):
-    nested = tmp_path / "song_data" / "A" / "B" / "C"
+def test_landing_folder(spark, tmp_path):
+    root = tmp_path / "landing + zone"
+    nested = root / "song_data" / "3" / "A" / "B"
     nested.mkdir(parents=True)
     (nested / "TR1.json").write_text('{"song_id": "SO1"}\n\n{"song_id": "SO2"}\n')
-    lines = json_lines.read_landed_files(spark, str(tmp_path / "song_data"), "song_data", 3).collect()
-    assert sorted((r.line_no, r.body) for r in lines) == [(1, '{"song_id": "SO1"}'), (2, ""), (3, '{"song_id": "SO2"}')]
+    (root / "song_data" / "3" / "no ending").write_text('{"song_id": "SO3"}')
+    (root / "log_data" / "4").mkdir(parents=True)
+    (root / "log_data" / "4" / "bad+1.json").write_text(_event() + "\n" + _event()[:-5])
+    with gzip.open(nested.parent / "TR2.json.gz", "wt") as packed:
+        packed.write('{"song_id": "SO4"}\n{"song_id": "SO5"}\n')
+    lines = json_lines.read_landing_folder(spark, str(root)).where("source = 'song_data'").collect()
+    assert {r.batch_id for r in lines} == {3}
+    assert sorted((r.path, r.line_no, r.body) for r in lines) == [
+        ("A/B/TR1.json", 1, '{"song_id": "SO1"}'), ("A/B/TR1.json", 2, ""), ("A/B/TR1.json", 3, '{"song_id": "SO2"}'),
+        ("A/TR2.json.gz", 1, '{"song_id": "SO4"}'), ("A/TR2.json.gz", 2, '{"song_id": "SO5"}'), ("no ending", 1, '{"song_id": "SO3"}'),
+    ]
+    report = {tuple(r) for r in jobs.stage_landing_folder(spark, str(root)).collect()}
+    assert report == {
+        ("song_data", 3, "A/B/TR1.json", 2, 2), ("song_data", 3, "A/TR2.json.gz", 2, 2), ("song_data", 3, "no ending", 1, 1),
+        ("log_data", 4, "bad+1.json", 2, 0),
+    }
+
+
+def test_large_files_are_numbered_across_their_pieces(spark, tmp_path):
+    (tmp_path / "song_data" / "1").mkdir(parents=True)
+    (tmp_path / "song_data" / "1" / "big.json").write_text("".join(f'{{"n": {i}}}\n' for i in range(1, 5001)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        lines = json_lines.read_landing_folder(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((r.line_no, r.body) for r in lines) == [(i, f'{{"n": {i}}}') for i in range(1, 5001)]

@@ -106,6 +106,36 @@ def test_failed_step_leaves_table_and_skips_rest(spark, batches):
         ("artists", "loaded"), ("songs", "loaded"), ("time", "loaded"), ("users", "failed"), ("songplays", "skipped")
     ]
     assert _counts(wh) == (3, 5, 6, 0, 0)
+    assert results[3].message == "NOT NULL constraint violated: users.last_name"
+
+
+def test_a_bad_value_fails_its_step_and_other_errors_are_raised(spark, batches, tmp_path):
+    songs, first, _ = batches
+    wh = Warehouse(spark)
+    wh.create()
+    bad_id = first.withColumn("userId", F.when(F.col("userId") == "2", "two").otherwise(F.col("userId")))
+    failed = load_warehouse(wh, bad_id, songs)[3]
+    assert failed.status == "failed" and "CAST_INVALID_INPUT" in failed.message
+    lost = str(tmp_path / "lost")
+    songs.write.parquet(lost)
+    gone = spark.read.parquet(lost)
+    for part in (tmp_path / "lost").glob("part-*"):
+        part.unlink()
+    with pytest.raises(Exception, match="(?i)exist|not found"):
+        load_warehouse(wh, first, gone)
+
+
+def test_new_only_loads_compare_only_the_days_they_cover(spark, batches):
+    songs, first, _ = batches
+    wh = Warehouse(spark)
+    wh.create()
+    load_warehouse(wh, first, songs)
+    days = warehouse.days_of(first)
+    assert days == ("2018-11-04", "2018-12-31")
+    facts = builders.build_songplays(first, songs, existing=wh.table("songplays", "2018-11-04", "2018-11-04"))
+    assert facts.count() == 0
+    plan = builders.build_time(first, existing=wh.table("time", *days))._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(start_date" in plan
 
 
 def test_restart_after_interruption_adds_nothing_twice(spark, batches):
@@ -177,6 +207,14 @@ def test_stage_sources_and_run_etl(spark):
             report["staging_events"]["batches_rejected"], report["staging_events"]["lines_skipped"]) == (2, 1, 1, 1)
     assert report["staging_songs"]["rows_loaded"] == 1
     out = {name: (count, status) for name, count, status in run_etl(Warehouse(spark), lines)}
+    # A later session, which knows only the name, loads into the same warehouse and finds its log.
+    first = Warehouse(spark)
+    run_etl(first, lines)
+    again = Warehouse(spark, database=first.database)
+    assert again.location == first.location.removeprefix("file:") or again.location.endswith(first.location.rsplit("/", 1)[1])
+    assert {r.table_name for r in again.committed_steps().collect()} == set(ORDER)
+    run_etl(again, lines)
+    assert again.count("staging_events") == 4 and again.count("users") == 2
     assert out["songplays"] == (2, "loaded") and out["users"] == (2, "loaded") and out["time"] == (2, "loaded")
     assert json_lines.bad_lines(lines).count() == 1
 

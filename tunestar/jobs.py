@@ -10,7 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar import schemas
-from tunestar.plans import activity, approx, audits, builders, graph, models, primitives, sessions, star, warehouse
+from tunestar.plans import (
+    activity,
+    approx,
+    audits,
+    builders,
+    deliveries,
+    graph,
+    models,
+    primitives,
+    sessions,
+    star,
+    suggestions,
+    trends,
+    upkeep,
+    warehouse,
+)
 from tunestar.session import fresh_path, materialize
 from tunestar.sources import json_lines, read_input
 from tunestar.streaming import events as stream_events
@@ -275,6 +290,8 @@ approx_listeners_per_song = _events_report(approx.approx_listeners_per_song)
 approx_session_quantiles = _events_report(approx.approx_session_quantiles)
 approx_top_songs = _events_report(approx.heavy_songs)
 sample_plays_by_day = _events_report(approx.sample_plays_by_day)
+plays_by_session_length = _events_report(trends.plays_by_session_length)
+peak_concurrent_plays = _events_report(trends.peak_concurrent_plays)
 
 
 def dedupe_events(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -379,11 +396,12 @@ def append_songplays_new_only(spark: SparkSession, input_dir: str) -> DataFrame:
     """This load's new song plays appended to the fact, ids above the largest existing id."""
     wh = _fresh_warehouse(spark)
     wh.append("songplays", _t(spark, input_dir, "prior_songplays"))
+    events = _t(spark, input_dir, "listen_events")
     rows = builders.build_songplays(
-        _t(spark, input_dir, "listen_events"),
+        events,
         _t(spark, input_dir, "song_catalog"),
         id_start=wh.next_songplay_id(),
-        existing=wh.table("songplays"),
+        existing=wh.table("songplays", *warehouse.days_of(events)),
     )
     added = materialize(rows, "songplays-added")
     wh.append("songplays", added)
@@ -393,10 +411,65 @@ def append_songplays_new_only(spark: SparkSession, input_dir: str) -> DataFrame:
 def scan_songplays_by_date(
     spark: SparkSession, input_dir: str, from_date: str = "2024-10-14", to_date: str = "2024-10-20"
 ) -> DataFrame:
-    """Song plays of an inclusive date range, read from the date-partitioned fact table."""
+    """Song plays of an inclusive date range; the scan skips files and row groups of other dates."""
+    first, after = F.lit(from_date).cast("timestamp_ntz"), F.lit(to_date).cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")
+    return _t(spark, input_dir, "prior_songplays").where((F.col("start_time") >= first) & (F.col("start_time") < after))
+
+
+# Upkeep and repeated deliveries ---------------------------------------------------------------
+
+
+def remove_repeated_songplays(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The fact table cleaned of plays that a rerun appended again, written in place of the old one."""
     wh = _fresh_warehouse(spark)
     wh.append("songplays", _t(spark, input_dir, "prior_songplays"))
-    return wh.table("songplays", from_date, to_date)
+    wh.replace("songplays", materialize(upkeep.remove_repeated_songplays(wh.table("songplays")), "cleaned-songplays"))
+    return wh.table("songplays")
+
+
+def erase_listeners(spark: SparkSession, input_dir: str, user_ids: list[int] | None = None) -> DataFrame:
+    """Write the event log, users table and fact without the given listeners (default: all who cancelled)."""
+    events = _t(spark, input_dir, "listen_events")
+    ids = activity.churned_users(events) if user_ids is None else spark.createDataFrame([(i,) for i in user_ids], "user_id int")
+    ids = materialize(ids.select("user_id"), "erased-listeners")
+    out = []
+    for name, column in (("listen_events", "userId"), ("known_users", "user_id"), ("prior_songplays", "user_id")):
+        rows = _t(spark, input_dir, name)
+        before, after = rows.count(), materialize(upkeep.without_listeners(rows, column, ids), f"{name}-kept").count()
+        out.append((name, before, before - after, after))
+    return spark.createDataFrame(out, "table_name string, rows_before bigint, rows_removed bigint, rows_after bigint")
+
+
+def reconcile_dimensions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Keys of the users, songs and artists tables that differ from what their sources hold now."""
+    names = ("listen_events", "song_catalog", "known_users", "known_songs", "known_artists")
+    return upkeep.reconcile_dimensions(*(_t(spark, input_dir, n) for n in names))
+
+
+def stage_landing_folder(spark: SparkSession, input_dir: str, database: str | None = None) -> DataFrame:
+    """Stage all files below ``input_dir`` (one folder per source and batch) and report on each file."""
+    return deliveries.stage_folder(warehouse.Warehouse(spark, database), input_dir)
+
+
+def stage_redelivered_batches(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Stage files that were delivered several times once, and return the ledger of all deliveries."""
+    return deliveries.stage_deliveries(_fresh_warehouse(spark), _t(spark, input_dir, "redelivered_json_lines"))
+
+
+def load_weekly_deliveries(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Load the event log week by week into one warehouse, with each run's outcome per table."""
+    rows = deliveries.load_weeks(warehouse.Warehouse(spark), _t(spark, input_dir, "listen_events"), _t(spark, input_dir, "song_catalog"))
+    return spark.createDataFrame(rows, "week_start date, table_name string, rows_added bigint, status string")
+
+
+def suggest_song_matches(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Catalogue songs whose title and artist resemble the texts of plays that match none."""
+    return suggestions.suggest_song_matches(_t(spark, input_dir, "listen_events"), _t(spark, input_dir, "song_catalog"))
+
+
+def artist_daily_trend(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Plays and listeners per artist and day."""
+    return trends.artist_daily_trend(_t(spark, input_dir, "listen_events"), _t(spark, input_dir, "song_catalog"))
 
 
 # Streaming jobs, run until the available input is consumed --------------------------------
@@ -638,7 +711,8 @@ def write_bucketed(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def append_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     """The current users table with this load's new listeners appended, read back."""
-    wh = _seeded_warehouse(spark, input_dir)
+    wh = _fresh_warehouse(spark)
+    wh.append("users", _t(spark, input_dir, "known_users"))
     wh.append("users", builders.build_users(_t(spark, input_dir, "listen_events"), existing=wh.table("users")))
     return wh.table("users")
 

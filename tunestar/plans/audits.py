@@ -198,7 +198,7 @@ INT_MAX_TEXT = "2147483647"
 def user_id_check(events: DataFrame) -> DataFrame:
     """Classify the text listener ids: valid, empty, out of range, invalid or NULL."""
     u = F.col("userId")
-    digits = F.regexp_like(u, F.lit(r"^[0-9]+$"))
+    digits = F.regexp_like(u, F.lit(r"\A[0-9]+\z"))
     significant = F.regexp_replace(u, r"^0+(?=[0-9])", "")
     in_range = (F.length(significant) < 10) | (
         (F.length(significant) == 10) & (significant <= F.lit(INT_MAX_TEXT))

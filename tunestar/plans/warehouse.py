@@ -14,6 +14,7 @@ written projection, so a failing step writes nothing and later steps are skipped
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass
 
@@ -24,8 +25,9 @@ from pyspark.sql import types as T
 from py4j.protocol import Py4JJavaError
 
 from tunestar import schemas
+from tunestar.functions import epoch_ms_to_date
 from tunestar.plans import builders
-from tunestar.session import fresh_path, materialize, path_exists, require_ansi
+from tunestar.session import fresh_path, materialize, path_exists, require_ansi, small_methods
 from tunestar.sources import json_lines
 
 MODES = ("append", "new_only")
@@ -45,15 +47,13 @@ def _sql_type(dt: T.DataType) -> str:
     return _SQL_TYPES[type(dt)]
 
 
-class LoadFailed(RuntimeError):
-    """A warehouse step failed its checks or casts; its table was left unchanged."""
-
-
 @dataclass
 class StepResult:
     table_name: str
     rows_added: int
     status: str
+    # What a failed step's check or cast reported.
+    message: str | None = None
 
 
 class Warehouse:
@@ -63,7 +63,7 @@ class Warehouse:
                  artist_buckets: int = 16):
         self.spark = spark
         self.database = database or f"tunestar_{uuid.uuid4().hex[:10]}"
-        self.location = location or fresh_path(spark, self.database)
+        self.location = location or self._known_location() or fresh_path(spark, self.database)
         self.artist_buckets = artist_buckets
         self._known_counts: dict[str, int] = {}
 
@@ -72,6 +72,17 @@ class Warehouse:
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
 
+    def _known_location(self) -> str | None:
+        """Where an earlier session put the database, so that its load log is found again."""
+        if not self.spark.catalog.databaseExists(self.database):
+            return None
+        return self.spark.catalog.getDatabase(self.database).locationUri.rstrip("/")
+
+    def create_if_absent(self) -> None:
+        """Create what a first run needs; later runs find their tables in place."""
+        if not self.spark.catalog.databaseExists(self.database) or self.tables().isEmpty():
+            self.create()
+
     def create(self) -> None:
         """Create the database and the seven tables, staging first and the fact last."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.location}'")
@@ -123,6 +134,18 @@ class Warehouse:
         ``distinct_with_ids`` leaves them), so the date-partitioned write needs only a
         local sort, not a second range shuffle and its sampling pass.
         """
+        rows = self._laid_out(name, df, time_ranged)
+        before = self._known_counts.get(name)
+        if before is None:
+            before = self.count(name)
+        rows.write.insertInto(self.name(name))
+        # One writer per warehouse: the count after this append is the count before the next.
+        after = self.count(name)
+        self._known_counts[name] = after
+        return after - before
+
+    def _laid_out(self, name: str, df: DataFrame, time_ranged: bool = False) -> DataFrame:
+        """Rows with the table's columns, partitioned and sorted as it stores them."""
         spec = schemas.SPECS[name]
         rows = df.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
         if spec.partition_by_date:
@@ -136,22 +159,11 @@ class Warehouse:
             rows = rows.repartition(self.artist_buckets, spec.bucket_by)
         elif spec.sort_by:
             rows = rows.repartitionByRange(F.col(spec.sort_by).asc_nulls_first()).sortWithinPartitions(spec.sort_by)
-        before = self._known_counts.get(name)
-        if before is None:
-            before = self.count(name)
-        rows.write.insertInto(self.name(name))
-        # One writer per warehouse: the count after this append is the count before the next.
-        after = self.count(name)
-        self._known_counts[name] = after
-        return after - before
+        return rows
 
     def replace(self, name: str, df: DataFrame) -> None:
         """Overwrite a table's rows with ``df`` (which must not be read from that table)."""
-        spec = schemas.SPECS[name]
-        rows = df.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
-        if spec.sort_by and not spec.partition_by_date and not spec.bucket_by:
-            rows = rows.repartitionByRange(F.col(spec.sort_by).asc_nulls_first()).sortWithinPartitions(spec.sort_by)
-        rows.write.insertInto(self.name(name), overwrite=True)
+        self._laid_out(name, df).write.insertInto(self.name(name), overwrite=True)
         self._known_counts.pop(name, None)
 
     def log_step(self, run_id: str, mode: str, table_name: str, rows_added: int) -> None:
@@ -185,7 +197,8 @@ def stage_source(wh: Warehouse, lines: DataFrame, source: str, paths: list[str]
     """
     require_ansi(wh.spark)
     target = "staging_events" if source == json_lines.EVENT_SOURCE else "staging_songs"
-    classified = materialize(json_lines.classify_lines(lines, source, paths), f"{wh.database}-classified-{source}")
+    with small_methods(wh.spark):
+        classified = materialize(json_lines.classify_lines(lines, source, paths), f"{wh.database}-classified-{source}")
     rejected = json_lines.rejected_batches(classified)
     good = classified.where(~F.col("blank")).join(rejected, "batch_id", "left_anti")
     added = wh.append(target, good)
@@ -219,8 +232,27 @@ def stage_sources(wh: Warehouse, lines: DataFrame) -> list[dict]:
 # Loading ----------------------------------------------------------------------------------
 
 
-def _is_check_failure(err: Exception) -> bool:
-    return isinstance(err, (PySparkException, Py4JJavaError))
+# What a NOT NULL check or a cast of a bad value says; any other error is not the data's fault.
+_CHECK_ERRORS = re.compile(
+    r"NOT NULL constraint violated: [\w.]+|\[(?:CAST_INVALID_INPUT|CAST_OVERFLOW|NUMERIC_VALUE_OUT_OF_RANGE)[\w.]*\][^\n]*"
+)
+
+
+def check_failure(err: Exception) -> str | None:
+    """The message of the failed check or cast behind a Spark error, or None for any other error."""
+    cause = getattr(err, "_origin", None) or getattr(err, "java_exception", None)
+    messages = [str(err)]
+    while cause is not None:
+        messages.append(str(cause.getMessage()))
+        cause = cause.getCause()
+    found = next(filter(None, map(_CHECK_ERRORS.search, messages)), None)
+    return found[0] if found else None
+
+
+def days_of(events: DataFrame) -> tuple[str | None, str | None]:
+    """First and last day of the events, from one pass over their time column."""
+    day = epoch_ms_to_date("ts").cast("string")
+    return tuple(events.agg(F.min(day), F.max(day)).first())
 
 
 def load_warehouse(
@@ -234,23 +266,25 @@ def load_warehouse(
 
     ``events`` and ``songs`` are staged rows (or the delivered log and catalogue). A
     step whose checks or casts fail leaves its table unchanged and is reported
-    'failed'; the steps after it are 'skipped'. ``stop_after`` ends the run after the
-    named table, as an interrupted run would.
+    'failed' with the message; the steps after it are 'skipped'. Any other error is raised.
+    ``stop_after`` ends the run after the named table, as an interrupted run would. In
+    ``new_only`` mode only the stored days that the events cover are compared.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
     require_ansi(wh.spark)
     new_only = mode == "new_only"
+    days = days_of(events) if new_only else (None, None)
     steps = {
         "artists": lambda: builders.build_artists(songs, existing=wh.table("artists")),
         "songs": lambda: builders.build_songs(songs, existing=wh.table("songs")),
-        "time": lambda: builders.build_time(events, existing=wh.table("time") if new_only else None),
+        "time": lambda: builders.build_time(events, existing=wh.table("time", *days) if new_only else None),
         "users": lambda: builders.build_users(events, existing=wh.table("users")),
         "songplays": lambda: builders.build_songplays(
             events,
             songs,
             id_start=wh.next_songplay_id(),
-            existing=wh.table("songplays") if new_only else None,
+            existing=wh.table("songplays", *days) if new_only else None,
         ),
     }
     results: list[StepResult] = []
@@ -262,13 +296,15 @@ def load_warehouse(
             continue
         try:
             added = wh.append(name, steps[name](), time_ranged=name == "songplays")
-            results.append(StepResult(name, added, "loaded"))
-            wh.log_step(run_id, mode, name, added)
-        except Exception as err:
-            if not _is_check_failure(err):
+        except (PySparkException, Py4JJavaError) as err:
+            message = check_failure(err)
+            if message is None:
                 raise
             failed = True
-            results.append(StepResult(name, 0, "failed"))
+            results.append(StepResult(name, 0, "failed", message))
+        else:
+            results.append(StepResult(name, added, "loaded"))
+            wh.log_step(run_id, mode, name, added)
         if stop_after == name:
             break
     return results
@@ -281,8 +317,11 @@ def results_frame(spark: SparkSession, results: list[StepResult]) -> DataFrame:
 
 
 def run_etl(wh: Warehouse, lines: DataFrame) -> list[tuple[str, int, str]]:
-    """The whole job: create tables, stage events then songs, then load the five tables."""
-    wh.create()
+    """The whole job: create absent tables, stage events then songs, then load the five tables.
+
+    The same warehouse can take any number of runs; each adds to what is staged and loaded.
+    """
+    wh.create_if_absent()
     stage_sources(wh, lines)
     results = load_warehouse(wh, wh.table("staging_events"), wh.table("staging_songs"))
     status = {r.table_name: r.status for r in results}

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +20,22 @@ def require_ansi(spark: SparkSession) -> None:
         raise RuntimeError("spark.sql.ansi.enabled must be true for loads; bad values would load as NULL")
 
 
+@contextmanager
+def small_methods(spark: SparkSession) -> Iterator[None]:
+    """Have Spark split generated code into methods that the JVM compiles, for plans with very many expressions.
+
+    By default Spark fuses a stage into one method of up to 64 KB, but the JVM leaves any method
+    above 8000 bytes to its interpreter.
+    """
+    key = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "8000")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -31,8 +51,7 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     _local_fallback[key] = tempfile.mkdtemp(prefix="tunestar-")
     spark.sparkContext.setCheckpointDir(_local_fallback[key] + "/checkpoints")
@@ -50,17 +69,28 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/checkpoints")
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+# Folders that ``materialize`` wrote in this process, by the table read back from them.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def materialize(df: DataFrame, label: str, instead_of: DataFrame | None = None) -> DataFrame:
     """Write ``df`` as Parquet under the shared folder and return the table read back.
 
     This cuts the lineage like ``DataFrame.checkpoint()``: later steps, and any task
     retried after an executor loss, read the written files instead of recomputing the
     plan. Writing through the DataFrame writer avoids the checkpoint's second pass over
-    the plan.
+    the plan. ``instead_of`` names an earlier result of this function that nothing else
+    will read, such as the last round of a loop; its files are deleted afterwards.
     """
-    path = fresh_path(df.sparkSession, label)
+    spark = df.sparkSession
+    path = fresh_path(spark, label)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    if instead_of is not None:
+        old = spark._jvm.org.apache.hadoop.fs.Path(_written.pop(instead_of))
+        old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
+    table = spark.read.parquet(path)
+    _written[table] = path
+    return table
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
