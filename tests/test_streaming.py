@@ -46,14 +46,15 @@ def parts(tmp_path_factory, sf001):
 def _run_in_two_rounds(spark, parts, table, schema, start):
     """Run a job over the first files, stop, add the last file, restart from the checkpoint."""
     landing, staged = parts
-    folder = os.path.join(landing, f"{table}-{uuid.uuid4().hex[:8]}")
+    landed = os.path.join(landing, uuid.uuid4().hex[:8])
+    folder = os.path.join(landed, f"{table}.parquet")
     os.makedirs(folder)
     for i in range(PARTS - 1):
         os.link(f"{staged}/{table}-{i}.parquet", f"{folder}/{table}-{i}.parquet")
     for round_no in range(2):
         if round_no == 1:
             os.link(f"{staged}/{table}-{PARTS - 1}.parquet", f"{folder}/{table}-{PARTS - 1}.parquet")
-        stream = se.table_stream(spark, folder, table, schema, max_files_per_trigger=1, pattern=f"{table}-*.parquet")
+        stream = se.table_stream(spark, landed, table, schema, max_files_per_trigger=1)
         queries = start(stream)
         for q in queries if isinstance(queries, list) else [queries]:
             se.run_to_end(q)
@@ -110,6 +111,6 @@ def test_stage_lines_across_restart(spark, parts, sf001, tmp_path):
         spark, parts, "raw_json_lines", json_lines.RAW_LINES, lambda s: ss.hold_lines(s, holding, ckpt)
     )
     ss.promote_complete_batches(wh, holding)
-    ss.promote_complete_batches(wh, holding)  # a second promotion finds nothing new
+    ss.promote_complete_batches(wh, holding)  # as after a stop between the write and its acknowledgement
     batch = json_lines.stage_lines(spark.read.parquet(f"{sf001}/raw_json_lines.parquet"), "log_data")
     assert normalized(wh.table("staging_events").collect()) == normalized(batch.collect())

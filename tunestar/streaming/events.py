@@ -13,24 +13,22 @@ from tunestar.operators import distinct_with_ids, enforce_not_null
 from tunestar.plans import builders
 from tunestar.session import path_exists
 
-# Ids of one micro-batch start at batch_id << ID_BATCH_BITS, so batches never collide.
-ID_BATCH_BITS = 40
-
 # Rows whose delivery day is this many days after their event day leave the on-time flow.
 TOO_LATE_DAYS = 2
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType,
-                 max_files_per_trigger: int | None = None, pattern: str | None = None) -> DataFrame:
-    """A file stream of the Parquet files of one table in ``folder``, with a fixed schema.
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A file stream of the table ``<folder>/<name>.parquet``, with a fixed schema.
 
-    Files match ``pattern`` (default ``<name>.parquet``); new matching files are picked up
-    as they land.
+    The table may be one file or a folder of part files; files that land in the folder
+    later are picked up as they come.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern or f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # As a pattern, the path may name a single file too.
+    return reader.parquet(f"{folder.rstrip('/')}/{name}[.]parquet")
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -157,26 +155,31 @@ def songplays(stream: DataFrame, songs: DataFrame, sink: str, checkpoint: str, o
     """Maintain the fact from the event stream matched to a fixed catalogue.
 
     Facts are deduplicated in state, so equal facts arriving in different micro-batches
-    or after a restart are appended once. Each micro-batch's new facts get ids from
-    ``batch_id << ID_BATCH_BITS`` on and are written to their own folder with overwrite,
-    so a replayed batch rewrites the same rows.
+    or after a restart are appended once. Each micro-batch's new facts get ids above those of
+    all other batches and are written to their own folder with overwrite, so a replayed batch
+    rewrites the same rows.
     """
     rows = builders.songplay_rows(stream, songs).dropDuplicates()
 
     def write(batch: DataFrame, batch_id: int) -> None:
         checked = enforce_not_null(batch, schemas.SONGPLAYS_SPEC.not_null, "songplays")
-        with_ids = distinct_with_ids(checked, "songplay_id", "start_time", start=batch_id << ID_BATCH_BITS)
+        written = read_songplays(batch.sparkSession, sink, other_than=batch_id).agg(F.max("songplay_id")).first()[0]
+        with_ids = distinct_with_ids(checked, "songplay_id", start=0 if written is None else written + 1)
         with_ids.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
     writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
     return (writer.trigger(availableNow=True) if once else writer).start()
 
 
-def read_songplays(spark: SparkSession, sink: str) -> DataFrame:
-    """The fact a ``songplays`` stream has written, without its batch folders."""
+def read_songplays(spark: SparkSession, sink: str, other_than: int | None = None) -> DataFrame:
+    """The fact a ``songplays`` stream has written, optionally without the rows of one micro-batch."""
     if not path_exists(spark, f"{sink}/batch=*"):
         return spark.createDataFrame([], schemas.SONGPLAYS)
-    return spark.read.schema(schemas.SONGPLAYS).parquet(f"{sink}/batch=*")
+    schema = T.StructType([*schemas.SONGPLAYS.fields, T.StructField("batch", T.LongType())])
+    rows = spark.read.schema(schema).parquet(sink)
+    if other_than is not None:
+        rows = rows.where(F.col("batch") != other_than)
+    return rows.drop("batch")
 
 
 STREAM_HOURLY_PLAYS_SQL = """
