@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from tunestar import jobs
+from tunestar.operators import distinct_with_ids
 from tunestar.plans import builders
 from tunestar.sources import json_lines
 from tunestar.plans.warehouse import Warehouse
@@ -28,11 +31,27 @@ def test_fact_build_is_jvm_only_and_shuffles_rows_once(spark, sf001):
     plan = _final_plan(builders.build_songplays(events, songs))
     assert "EvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    # The fact rows are exchanged once, by minute range; the offsets arrive by broadcast.
-    assert plan.count("rangepartitioning") >= 1
     assert "SortMergeJoin" not in plan
 
 
+def test_ids_of_one_busy_instant_come_from_several_tasks(spark):
+    rows = spark.range(4000).select(F.timestamp_seconds(F.col("id") * 0 + 1_733_000_000).cast("timestamp_ntz").alias("start_time"), (F.col("id") % 2000).alias("user_id"))
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbered = distinct_with_ids(rows, "id", start=5)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert len(numbered.inputFiles()) > 1
+    assert sorted((r.id, r.user_id) for r in numbered.collect()) == [(i + 5, i) for i in range(2000)]
+
+
+def test_sequence_reports_shuffle_only_needed_columns(spark, sf001):
+    plan = _final_plan(jobs.song_transitions(spark, sf001))
+    windows = [line for line in plan.split("== Initial Plan ==")[0].splitlines() if "Window" in line]
+    assert windows and not any("userAgent" in line for line in windows)
+
+
 def test_staging_is_jvm_only(spark, sf001):
     lines = spark.read.parquet(f"{sf001}/raw_json_lines.parquet")
     for df in (json_lines.stage_lines(lines, "log_data"), json_lines.stage_lines(lines, "song_data"),

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunestar.session import materialize
+
+
 def not_in(df: DataFrame, existing: DataFrame, key: str, existing_key: str | None = None) -> DataFrame:
     """Rows of ``df`` whose ``key`` passes ``key NOT IN (SELECT existing_key FROM existing)``.
 
@@ -30,62 +33,23 @@ def subtract_rows(df: DataFrame, existing: DataFrame, columns: list[str]) -> Dat
     return df.select(*columns).subtract(existing.select(*columns))
 
 
-# Largest per-minute offset table that is broadcast: about 40 MB, or three years of minutes.
-MAX_BROADCAST_MINUTES = 1_600_000
-
-# Minute slot of rows whose time is NULL; such rows sort before every real time.
-_NULL_MINUTE = "0001-01-01 00:00:00"
-
-
-def distinct_with_ids(
-    df: DataFrame, id_col: str, time_col: str, start: int = 0, minutes_bound: int | None = None
-) -> DataFrame:
+def distinct_with_ids(df: DataFrame, id_col: str, start: int = 0) -> DataFrame:
     """Distinct rows of ``df`` with gap-free 64-bit ids ``start, start + 1, ...``.
 
-    The ids equal a global ``row_number`` over every column in order, ``time_col``
-    first and NULLs first, yet no step runs in a single task over the data:
-
-    * rows are range-partitioned by the minute of ``time_col``, so each task holds
-      whole, contiguous minutes; the distinct and the numbering then need no further
-      shuffle, and the output is already in time order for a sorted write;
-    * the per-minute row counts (one row per minute that has data) get a running sum,
-      which is each minute's first id;
-    * ``row_number`` inside each minute, ordered by all columns, adds the rest.
-
-    ``minutes_bound`` is an upper bound on the number of distinct minutes (from the time
-    span of the input). When it is under ``MAX_BROADCAST_MINUTES`` the offset table is
-    broadcast and the data is shuffled once; otherwise, or without a bound, the offsets
-    are joined by a shuffle join. The numbering depends only on the set of rows, so a
-    task recomputed after an executor loss assigns the same ids.
+    The ids number the rows in the order of all columns, NULLs first, yet no step runs in a
+    single task over the data. Rows are range-partitioned and sorted by every column, so that
+    even rows of one instant spread over many tasks, and written with their place in their
+    partition. The ids follow from the partitions' sizes, one row each. They depend only on the
+    set of rows, so a task that runs again after an executor loss gives the same ids.
     """
-    cols = df.columns
-    slot = "_id_minute"
-    minute = F.coalesce(
-        F.date_trunc("minute", F.col(time_col)).cast("timestamp_ntz"), F.lit(_NULL_MINUTE).cast("timestamp_ntz")
-    )
-    rows = df.withColumn(slot, minute).repartitionByRange(F.col(slot)).distinct()
-    counts = rows.groupBy(slot).agg(F.count(F.lit(1)).alias("_id_n"))
-    # One row per minute with data; the running sum over it runs in one partition.
-    order = Window.orderBy(F.col(slot))
-    offsets = counts.select(
-        F.col(slot),
-        F.coalesce(F.sum("_id_n").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
-            "_id_offset"
-        ),
-    )
-    if minutes_bound is not None and minutes_bound <= MAX_BROADCAST_MINUTES:
-        offsets = F.broadcast(offsets)
-    numbered = rows.join(offsets, slot, "inner")
-    within = Window.partitionBy(slot).orderBy(*[F.col(c).asc_nulls_first() for c in cols])
-    return numbered.select(
-        (F.lit(start).cast("bigint") + F.col("_id_offset") + F.row_number().over(within) - 1).alias(id_col),
-        *[F.col(c) for c in cols],
-    )
-
-
-def minutes_spanned(df: DataFrame, epoch_ms_col: str) -> int | None:
-    """Upper bound on the distinct minutes of an epoch-millisecond column (one-column scan)."""
-    lo, hi = df.agg(F.min(F.col(epoch_ms_col).cast("bigint")), F.max(F.col(epoch_ms_col).cast("bigint"))).first()
-    if lo is None:
-        return 1
-    return int((hi - lo) // 60_000) + 2
+    in_order = [F.col(c).asc_nulls_first() for c in df.columns]
+    rows = df.distinct().repartitionByRange(*in_order).sortWithinPartitions(*in_order)
+    placed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()), "numbered-rows")
+    # The upper bits of a place are its partition, the lower ones the row within it.
+    part, row = F.shiftright("_place", 33), F.col("_place").bitwiseAND((1 << 33) - 1)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    # One row per partition that wrote rows, so its size is bounded by the shuffle partitions.
+    numbered = placed.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+    return numbered.select((F.lit(start).cast("bigint") + F.col("_offset") + row).alias(id_col), *df.columns)

@@ -34,7 +34,8 @@ def with_previous(
 
     Rows are ordered by ``order_cols`` (whose first column must be the epoch-millisecond
     ``time_col``, so chunks are in the same order), with the remaining columns of
-    ``df`` breaking ties so the result is deterministic. The first row of a key gets
+    ``df`` breaking ties so the result is deterministic. All columns of ``df`` are shuffled,
+    so pass only those that are needed. The first row of a key gets
     NULLs, and ``prefix + "exists"`` tells it apart from a previous row holding NULLs.
     """
     if order_cols[0] != time_col:

@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 from tunestar import schemas
 from tunestar.functions import calendar_parts, epoch_ms_to_start_time, round_half_away, user_id_int
 from tunestar.operators import distinct_with_ids, enforce_not_null, match_plays, not_in, plays_of, subtract_rows
-from tunestar.operators.keys import minutes_spanned
 
 FACT_COLUMNS = [c for c in schemas.SONGPLAYS_SPEC.columns if c != "songplay_id"]
 
@@ -65,8 +64,7 @@ def build_songplays(
         rows = subtract_rows(rows, existing, FACT_COLUMNS)
     if check:
         rows = enforce_not_null(rows, schemas.SONGPLAYS_SPEC.not_null, "songplays")
-    bound = minutes_spanned(plays_of(events), "ts")
-    return distinct_with_ids(rows, "songplay_id", "start_time", start=id_start, minutes_bound=bound)
+    return distinct_with_ids(rows, "songplay_id", start=id_start)
 
 
 def user_rows(events: DataFrame) -> DataFrame:
