@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tunestar.functions import epoch_ms_to_date
 from tunestar.operators import plays_of
 
-# HyperLogLog++ relative standard deviation; 1% keeps a 5% bound at five deviations.
-LISTENERS_RSD = 0.01
+# A sketch of 2^14 registers has a relative standard deviation under 1%, which keeps a 5%
+# bound at five deviations. It starts as a short list, so songs with few listeners stay small.
+SKETCH_SIZE = 14
 # percentile_approx accuracy: rank error at most n / accuracy, far inside 1% of n.
 QUANTILE_ACCURACY = 10_000
 
@@ -26,9 +27,9 @@ def approx_listeners_per_song(events: DataFrame) -> DataFrame:
     """Exact plays and a HyperLogLog estimate of distinct listeners per song text."""
     return _named_plays(events).groupBy("song", "artist").agg(
         F.count(F.lit(1)).alias("plays"),
-        F.approx_count_distinct(F.when(F.col("userId") != "", F.col("userId")), LISTENERS_RSD).alias(
-            "listeners_est"
-        ),
+        F.coalesce(
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.col("userId") != "", F.col("userId")), SKETCH_SIZE)), F.lit(0)
+        ).alias("listeners_est"),
     )
 
 
@@ -80,13 +81,8 @@ def heavy_songs(events: DataFrame, support: float = 0.002, error: float = 0.001)
     counts = plays.groupBy("song", "artist").agg(F.count(F.lit(1)).alias("plays_est"))
     total = plays.agg(F.count(F.lit(1)).alias("_n"))
     threshold = F.col("_n") * F.lit(support - error / 2)
-    # The total is a single row; joining it on a constant key keeps the plan a plain join.
-    return (
-        counts.withColumn("_k", F.lit(1))
-        .join(total.withColumn("_k", F.lit(1)), "_k")
-        .where(F.col("plays_est") >= threshold)
-        .select("song", "artist", "plays_est")
-    )
+    # The total is a single row.
+    return counts.crossJoin(total).where(F.col("plays_est") >= threshold).select("song", "artist", "plays_est")
 
 
 def sample_plays_by_day(events: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:

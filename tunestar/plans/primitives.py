@@ -7,8 +7,9 @@ be checked and reused apart from the builders that combine them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tunestar import schemas
 from tunestar.functions import (
@@ -25,16 +26,26 @@ def coerce_to_schema(events: DataFrame) -> DataFrame:
     """Delivered events converted to the staging_events types.
 
     Text ids become INT ('' is NULL, anything else non-numeric fails the query), lengths
-    are rounded half away from zero to DECIMAL(18,0) and the event time is kept as text.
+    are rounded half away from zero to DECIMAL(18,0) and the event time is kept as text. Text
+    over 256 bytes and a gender of more than one character fail the query too.
     """
     converted = {
         "userId": user_id_int("userId"),
         "length": round_half_away("length"),
         "ts": F.col("ts").cast("string"),
     }
-    return events.select(
-        *[converted.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name) for f in schemas.STAGING_EVENTS.fields]
-    )
+
+    def fitting(name: str, value: Column) -> Column:
+        too_wide = F.octet_length(value) > schemas.TEXT_LIMIT_BYTES
+        if name == "gender":
+            too_wide = F.char_length(value) > 1
+        return F.when(too_wide, F.raise_error(F.lit(f"value too wide for column {name}"))).otherwise(value)
+
+    columns = []
+    for f in schemas.STAGING_EVENTS.fields:
+        value = converted.get(f.name, F.col(f.name)).cast(f.dataType)
+        columns.append((fitting(f.name, value) if isinstance(f.dataType, T.StringType) else value).alias(f.name))
+    return events.select(*columns)
 
 
 COERCE_TO_SCHEMA_SQL = """

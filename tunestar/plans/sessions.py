@@ -109,6 +109,7 @@ FROM n GROUP BY userId, sno
 def transitions(events: DataFrame) -> DataFrame:
     """Consecutive play pairs within each logged session, ordered by ts then itemInSession."""
     plays = plays_of(events.distinct()).where(F.col("song").isNotNull() & F.col("artist").isNotNull())
+    plays = plays.select("userId", "sessionId", "ts", "itemInSession", "song", "artist")
     prev = with_previous(plays, ["userId", "sessionId"], ["ts", "itemInSession"], ["song", "artist"])
     return prev.where(F.col("prev_exists")).select(
         "userId",
@@ -144,6 +145,7 @@ FROM q WHERE rn > 1 GROUP BY 1, 2, 3, 4
 def level_changes(events: DataFrame) -> DataFrame:
     """Every change of a listener's level between consecutive rows (ts, sessionId, itemInSession)."""
     rows = events.where((F.col("userId") != "") & F.col("level").isNotNull()).distinct()
+    rows = rows.select("userId", "ts", "sessionId", "itemInSession", "level")
     prev = with_previous(rows, ["userId"], ["ts", "sessionId", "itemInSession"], ["level"])
     return prev.where(F.col("prev_exists") & (F.col("prev_level") != F.col("level"))).select(
         user_id_int("userId").alias("user_id"),
@@ -165,24 +167,16 @@ _ATTRS = ["firstName", "lastName", "gender", "level"]
 
 def users_level_history(events: DataFrame) -> DataFrame:
     """Validity intervals of each listener's (names, gender, level), as runs of equal rows."""
-    plays = plays_of(events.distinct()).where(F.col("userId") != "")
     order = ["ts", "sessionId", "itemInSession"]
+    plays = plays_of(events).where(F.col("userId") != "").select("userId", *order, *_ATTRS).distinct()
     prev = with_previous(plays, ["userId"], order, _ATTRS)
     same = F.lit(True)
     for a in _ATTRS:
         same = same & F.col(a).eqNullSafe(F.col("prev_" + a))
-    starts = prev.where(~F.col("prev_exists") | ~same).select("userId", "ts", "sessionId", "itemInSession", *_ATTRS)
-    # The next version's first row is the previous one in reverse order.
-    rev = starts.select(
-        "userId",
-        (-F.col("ts")).alias("_rts"),
-        (-F.col("sessionId")).alias("_rsid"),
-        (-F.col("itemInSession")).alias("_ritem"),
-        "ts",
-        *_ATTRS,
-    )
-    nxt = with_previous(rev, ["userId"], ["_rts", "_rsid", "_ritem"], ["ts"], time_col="_rts", prefix="next_")
-    return nxt.select(
+    starts = prev.where(~F.col("prev_exists") | ~same).select("userId", *order, *_ATTRS)
+    # Few rows start a version. The same full order closes them, so tied rows cannot swap.
+    versions = Window.partitionBy("userId").orderBy(*[F.col(c).asc_nulls_first() for c in (*order, *_ATTRS)])
+    return starts.withColumn("next_ts", F.lead("ts").over(versions)).select(
         user_id_int("userId").alias("user_id"),
         F.col("ts").alias("valid_from"),
         F.col("next_ts").alias("valid_to"),

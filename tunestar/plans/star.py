@@ -209,15 +209,13 @@ def unmatched_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
     The near-match test folds both sides (Unicode NFC, trimmed, lower-cased) in a small
     vectorized helper that only sees distinct texts.
     """
-    plays = plays_of(events.distinct())
     keys = _catalog_keys(songs)
-    unmatched = plays.join(
-        keys, (plays["song"] == keys["_k_song"]) & (plays["artist"] == keys["_k_artist"]), "left_anti"
-    )
-    groups = unmatched.groupBy("song", "artist").agg(
+    texts = plays_of(events.distinct()).groupBy("song", "artist").agg(
         F.count(F.lit(1)).alias("plays"),
         F.count_distinct(F.when(F.col("userId") != "", F.col("userId"))).alias("listeners"),
     )
+    # Each text is looked up once, however often it was played.
+    groups = texts.join(keys, (texts["song"] == keys["_k_song"]) & (texts["artist"] == keys["_k_artist"]), "left_anti")
     loose_catalog = keys.select(
         folded(F.col("_k_song")).alias("_f_song"), folded(F.col("_k_artist")).alias("_f_artist")
     ).distinct()
@@ -249,14 +247,12 @@ FROM g
 
 def match_rate_by_day(events: DataFrame, songs: DataFrame) -> DataFrame:
     """Daily share of distinct plays that match at least one catalogue record."""
-    plays = plays_of(events.distinct())
-    keys = _catalog_keys(songs).withColumn("_hit", F.lit(1))
-    joined = plays.join(
-        keys, (plays["song"] == keys["_k_song"]) & (plays["artist"] == keys["_k_artist"]), "left"
-    )
+    texts = plays_of(events.distinct()).groupBy(epoch_ms_to_date("ts").alias("play_date"), "song", "artist").agg(F.count(F.lit(1)).alias("n"))
+    keys = _catalog_keys(songs).withColumn("_hit", F.lit(True))
+    joined = texts.join(keys, (texts["song"] == keys["_k_song"]) & (texts["artist"] == keys["_k_artist"]), "left")
     return (
-        joined.groupBy(epoch_ms_to_date("ts").alias("play_date"))
-        .agg(F.count(F.lit(1)).alias("plays"), F.count("_hit").alias("matched_plays"))
+        joined.groupBy("play_date")
+        .agg(F.sum("n").alias("plays"), F.coalesce(F.sum(F.when(F.col("_hit"), F.col("n"))), F.lit(0)).alias("matched_plays"))
         .withColumn("match_rate", F.col("matched_plays").cast("double") / F.col("plays"))
     )
 
