@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 
@@ -80,6 +81,10 @@ class _Numbers(dict):
         return number
 
 
+# A mark right after a letter or digit never joins the word, so "word," and "word." take its ids.
+MARKS = ",."
+
+
 class PieceEncoder:
     """Encodes texts with ``encode``, calling it once per distinct piece.
 
@@ -87,39 +92,52 @@ class PieceEncoder:
     starts over when it holds ``limit`` of them, which bounds its memory and changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], limit: int = 300_000) -> None:
+    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], limit: int = 600_000) -> None:
         self.encode, self.limit = encode, limit
         self._start()
 
     def _start(self) -> None:
         self.numbers = _Numbers()
         self.ids = np.empty(0, np.uint32)
-        self.lengths = np.empty(0, np.int64)
+        self.starts = np.zeros(1, np.int64)  # where the ids of each piece begin, and the end of the last
 
     def _learn(self) -> None:
-        new, self.numbers.new = self.numbers.new, []
-        if new:
-            found = list(self.encode([piece_text(p) for p in new]))
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum()))
-            self.ids = np.concatenate([self.ids, flat])
-            self.lengths = np.concatenate([self.lengths, lengths])
+        new, known = self.numbers.new, len(self.starts) - 1
+        plain, marked = [], []
+        for number, piece in enumerate(new):  # this may find new words, which then have their turn
+            if isinstance(piece, str) and piece[-1:] in MARKS and piece[-2:-1].isalnum():
+                marked.append((number, self.numbers[piece[:-1]], self.numbers[(piece[-1],)]))
+            else:
+                plain.append(number)
+        self.numbers.new = []
+        if not new:
+            return
+        found: list = [None] * len(new)
+        for number, ids in zip(plain, self.encode([piece_text(new[i]) for i in plain]), strict=True):
+            found[number] = ids
+
+        def ids_of(number: int) -> Sequence[int]:
+            return found[number - known] if number >= known else self.ids[self.starts[number] : self.starts[number + 1]].tolist()
+
+        for number, word, mark in marked:
+            found[number] = [*ids_of(word), *ids_of(mark)]
+        ends = self.starts[-1] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+        flat = np.fromiter(chain.from_iterable(found), np.uint32, int(ends[-1] - self.starts[-1]))
+        self.ids = np.concatenate([self.ids, flat])
+        self.starts = np.concatenate([self.starts, ends])
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        if len(self.numbers) >= self.limit:
-            self._start()
-        numbers, counts = [], []
-        for text in texts:
-            pieces = split_pieces(text)
-            numbers.append(np.fromiter(map(self.numbers.__getitem__, pieces), np.int64, len(pieces)))
-            counts.append(len(pieces))
         if not texts:
             return []
+        if len(self.numbers) >= self.limit:
+            self._start()
+        pieces = [split_pieces(text) for text in texts]
+        counts = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        of_piece = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(pieces)), np.int64, int(counts.sum()))
         self._learn()
-        of_piece = np.concatenate(numbers)
-        starts = np.cumsum(self.lengths) - self.lengths
-        lengths = self.lengths[of_piece]
-        ids = gather(self.ids, starts[of_piece], lengths)
+        starts = self.starts[of_piece]
+        lengths = self.starts[of_piece + 1] - starts
+        ids = gather(self.ids, starts, lengths)
         ends = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum(counts)]
         return np.split(ids, ends[:-1])
