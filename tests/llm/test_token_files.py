@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
+from tests.llm.test_bpe import ODD, random_texts
 from tunestar.llm import token_files
 from tunestar.llm.bpe import vocabulary_file
 
@@ -34,6 +35,13 @@ def test_files_hold_what_the_library_encodes(spark, sf0001, monkeypatch):
         start += len(ids)
 
 
+def test_every_text_is_encoded_as_by_the_library():
+    library = Tokenizer.from_file(vocabulary_file())
+    texts = ODD + random_texts(3000)
+    for text, ids in zip(texts, token_files._encoder(vocabulary_file())(texts), strict=True):
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_odd_rows(spark, tmp_path):
     rows = [(3, None, 1), (2, "", 1), (5, "twice", 2), (5, "twice", 2), (None, "no id", 3), (9, "ab " * 100_000, 4)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, start int")

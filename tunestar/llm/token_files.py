@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tunestar.llm.bpe import vocabulary_file
+from tunestar.llm.bpe import WORDS, byte_letters, vocabulary_file
 from tunestar.llm.pieces import PieceEncoder, bounded
 from tunestar.session import fresh_path
 from tunestar.sources.tables import read_input
@@ -72,14 +72,29 @@ def unpack(ranked: bytes, control: bytes, data: bytes, n_ids: int) -> np.ndarray
 
 @lru_cache(maxsize=2)
 def _encoder(vocabulary: str) -> PieceEncoder:
-    """Kept by each Python worker across its batches and tasks."""
+    """Kept by each Python worker across its batches and tasks.
+
+    The library's model encodes the words itself, since the library's encoding of a whole text also
+    tracks where each token came from, which costs more than the encoding.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_file(vocabulary)
     library.no_truncation()
     library.no_padding()
-    return PieceEncoder(lambda pieces: (e.ids for e in library.encode_batch_fast(pieces, add_special_tokens=False)))
+    tokens_of = library.model.tokenize
+    special = [token.content for token in library.get_added_tokens_decoder().values()]
+    letters = {byte: letter for letter, byte in byte_letters().items()}
+
+    def encode(piece: str) -> list[int]:
+        if any(token in piece for token in special):
+            return library.encode(piece, add_special_tokens=False).ids
+        one_word = piece[1:].isalpha() and (piece[0] == " " or piece[0].isalpha())
+        words = [piece] if one_word else WORDS.findall(piece)
+        return [t.id for word in words for t in tokens_of(word.encode().decode("latin-1").translate(letters))]
+
+    return PieceEncoder(lambda pieces: map(encode, pieces))
 
 
 def write_token_files(documents: DataFrame, path: str, vocabulary: str, end_id: int = END_ID) -> None:
