@@ -143,7 +143,7 @@ class Page:
 def align(rows: list[list[tuple[str, int]]]) -> str:
     """Rows of (text, columns spanned) as lines with each column as wide as its widest cell."""
     widths: dict[int, int] = {}
-    placed = []
+    placed, spanning = [], []
     for row in rows:
         at, cells = 0, []
         for text, span in row:
@@ -151,8 +151,15 @@ def align(rows: list[list[tuple[str, int]]]) -> str:
             cells.append((at, lines))
             if span == 1:
                 widths[at] = max(widths.get(at, 0), *map(len, lines))
+            else:
+                spanning.append((at, span, max(map(len, lines))))
             at += span
         placed.append(cells)
+    for at, span, wide in spanning:  # the last column that a cell spans takes what the others leave
+        room = sum(widths[c] + 2 for c in range(at, at + span) if c in widths) - 2
+        if wide > room:
+            last = max((c for c in range(at, at + span) if c in widths), default=at)
+            widths[last] = widths.get(last, 0) + wide - max(room, 0)
     starts, start = {}, 0
     for column in range(max((c[-1][0] for c in placed if c), default=-1) + 1):
         starts[column] = start
