@@ -51,21 +51,23 @@ def one_of_each(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFra
 def without_benchmarks(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item, re-parameterised ones included."""
     leaks = decontaminate.contaminated(docs, read_input(spark, input_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    # Once written, the ids have a known size, and Spark need not shuffle the texts to leave them out.
+    leaks = materialize(leaks.select("doc_id").distinct(), "contaminated-documents")
+    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
     """Replace secrets within the texts; every document stays."""
     found = secret_scan.scan(docs.withColumn("_doc", F.struct(*docs.columns)).select("_doc", "text"))
-    clean = found.select("_doc.*", secret_scan.redact(F.col("text"), F.col("spans")).alias("_clean"))
-    counted = {"text": F.col("_clean")} | ({"n_chars": F.char_length("_clean").cast("long")} if "n_chars" in docs.columns else {})
-    return clean.withColumns(counted).select(docs.columns)
+    clean = found.select("_doc", secret_scan.redact(F.col("text"), F.col("spans")).alias("clean"))
+    changed = {"text": F.col("clean"), "n_chars": F.char_length("clean").cast("long")}
+    return clean.select(*(changed.get(c, F.col(f"_doc.`{c}`")).alias(c) for c in docs.columns))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
     """Token ids of each document, packed as little-endian unsigned 32-bit integers, and their number."""
-    encoded = docs.select("doc_id", bpe.encode("text", bpe.vocabulary_file()).alias("ids"))
-    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
+    # Executors still hold what earlier stages left in memory, so this one remembers less.
+    return bpe.encode(docs.select("doc_id", "text"), remembered=150_000).select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
 
 
 STAGES = [

@@ -36,7 +36,7 @@ def test_ids_and_text_match_the_library(spark):
     texts = ODD + random_texts(3000)
     rows = [(i, t, "clash") for i, t in enumerate(texts)] + [(-1, None, None), (3, "twice", "x"), (3, "twice", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_tokens string").repartition(3)
-    got = {r.doc_id: r for r in bpe.digests(bpe.round_trip(docs)).collect() if r.doc_id != 3}
+    got = {r.doc_id: r for r in bpe.digests(bpe.encode(docs, decoded=True)).collect() if r.doc_id != 3}
     for i, text in [(-1, "")] + [x for x in enumerate(texts) if x[0] != 3]:
         ids = library.encode(text, add_special_tokens=False).ids
         assert got[i].n_tokens == len(ids), repr(text)
@@ -54,7 +54,7 @@ def test_long_words_merge_as_short_ones():
 
 
 def test_empty_table(spark):
-    assert bpe.digests(bpe.round_trip(spark.createDataFrame([], "doc_id long, text string"))).count() == 0
+    assert bpe.digests(bpe.encode(spark.createDataFrame([], "doc_id long, text string"), decoded=True)).count() == 0
 
 
 def test_whole_corpus_round_trip(spark, sf0001):

@@ -13,9 +13,9 @@ import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
-import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,8 +29,8 @@ NO_RANK = 1 << 60
 # Scanning a word's ranks for the minimum is the fastest way for short words only; a longer
 # one keeps its ranks in a heap.
 SHORT_WORD = 400
-# Words that a worker remembers before it starts over, which bounds its memory.
-KNOWN_WORDS = 200_000
+# Pieces of text that a worker remembers before it starts over, which bounds its memory.
+REMEMBERED = 300_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -43,7 +43,8 @@ def byte_letters() -> dict[str, int]:
 class Vocabulary:
     """Merges, ids and special tokens of a byte-level BPE vocabulary file."""
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, remembered: int = REMEMBERED) -> None:
+        self.remembered = remembered * 2 // 3  # words; pieces repeat most of them
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
         letters = byte_letters()
@@ -70,7 +71,7 @@ class Vocabulary:
         ids = []
         for word in WORDS.findall(text):
             if (known := self._words.get(word)) is None:
-                if len(self._words) >= KNOWN_WORDS:
+                if len(self._words) >= self.remembered:
                     self._words.clear()
                 known = self._words[word] = self.encode_word(word.encode())
             ids += known
@@ -131,38 +132,10 @@ class Vocabulary:
 
 
 @lru_cache(maxsize=2)
-def _loaded(path: str) -> tuple[Vocabulary, PieceEncoder]:
+def _loaded(path: str, remembered: int) -> tuple[Vocabulary, PieceEncoder]:
     """Kept by each Python worker across its batches and tasks."""
-    vocabulary = Vocabulary(path)
-    return vocabulary, PieceEncoder(lambda pieces: map(vocabulary.encode_piece, pieces))
-
-
-def encode(text: Column | str, vocabulary: str) -> Column:
-    """Token ids of each text as little-endian unsigned 32-bit integers in one binary value.
-
-    Special tokens written in a text become their own ids and none are added. A null text
-    gives no ids, as an empty one does. ``vocabulary`` is a file every executor can open.
-    """
-
-    @F.pandas_udf(T.BinaryType())
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _loaded(vocabulary)[1]
-        for texts in batches:
-            yield pd.Series([ids.astype("<u4").tobytes() for some in bounded(texts) for ids in encoder(some)], dtype=object)
-
-    return encoded(text)
-
-
-def decode(ids: Column | str, vocabulary: str) -> Column:
-    """The text of ids packed by ``encode``; bytes that form no character become U+FFFD, null stays null."""
-
-    @F.pandas_udf(T.StringType())
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        words = _loaded(vocabulary)[0]
-        for packed in batches:
-            yield pd.Series([None if p is None else words.decode(memoryview(p).cast("I")) for p in packed], dtype=object)
-
-    return decoded(ids)
+    vocabulary = Vocabulary(path, remembered)
+    return vocabulary, PieceEncoder(lambda pieces: map(vocabulary.encode_piece, pieces), remembered)
 
 
 def vocabulary_file(folder: str | None = None) -> str:
@@ -170,23 +143,35 @@ def vocabulary_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def round_trip(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """``documents`` with ``ids`` (packed as by ``encode``) and ``decoded`` (the text read back from them).
+def encode(documents: DataFrame, vocabulary: str | None = None, decoded: bool = False, remembered: int = REMEMBERED) -> DataFrame:
+    """``documents`` with ``ids``, the tokens of ``text`` as little-endian unsigned 32-bit integers in one value.
 
-    One function does both, since each further one would start Python workers of its own.
+    Special tokens written in a text become their own ids and none are added. A null text gives no
+    ids, as an empty one does. With ``decoded`` there is a column of that name too, the text read
+    back from the ids, in which bytes that form no character are U+FFFD. Columns of these names
+    are replaced. ``vocabulary`` is a file every executor can open. Rows go on a few megabytes of
+    text at a time, which bounds a task's memory; so does ``remembered``, the pieces of text a worker
+    keeps the ids of. Fewer take more time and change no result.
     """
     path = vocabulary or vocabulary_file()
-
-    @F.pandas_udf("ids binary, decoded string")
-    def there_and_back(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        words, encoder = _loaded(path)
-        for texts in batches:
-            ids = [x.astype("<u4") for some in bounded(texts) for x in encoder(some)]
-            packed = pd.Series([x.tobytes() for x in ids], dtype=object)
-            yield pd.DataFrame({"ids": packed, "decoded": pd.Series([words.decode(x.tolist()) for x in ids], dtype=object)})
-
-    trip = documents.withColumn("_trip", there_and_back("text"))
-    return trip.withColumns({"ids": F.col("_trip.ids"), "decoded": F.col("_trip.decoded")}).drop("_trip")
+    added = {"ids": T.BinaryType()} | ({"decoded": T.StringType()} if decoded else {})
+    documents = documents.drop(*added)
+    schema = T.StructType([*documents.schema.fields, *(T.StructField(name, kind) for name, kind in added.items())])
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, encoder = _loaded(path, remembered)
+        for batch in batches:
+            at = 0
+            for texts in bounded(text.as_py() for text in batch["text"]):
+                ids = encoder(texts)
+                new = [pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary())]
+                if decoded:
+                    new.append(pa.array([words.decode(x.tolist()) for x in ids], pa.string()))
+                part = batch.slice(at, len(texts))
+                yield pa.RecordBatch.from_arrays([*part.columns, *new], names=schema.names)
+                at += len(texts)
+
+    return documents.mapInArrow(rows, schema)
 
 
 def digests(encoded: DataFrame) -> DataFrame:
@@ -201,4 +186,4 @@ def digests(encoded: DataFrame) -> DataFrame:
 
 def encode_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     """Encode every document and decode it again, with digests that show the round trip is whole."""
-    return digests(round_trip(read_input(spark, input_dir, "documents").select("doc_id", "text")))
+    return digests(encode(read_input(spark, input_dir, "documents").select("doc_id", "text"), decoded=True))

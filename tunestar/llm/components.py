@@ -28,5 +28,5 @@ def connected(links: DataFrame) -> DataFrame:
         large = large.distinct()
         parent = large.groupBy("high").agg(F.min("low").alias("m"))
         moved = large.join(parent, "high").where("low <> m").select(F.col("low").alias("high"), F.col("m").alias("low"))
-        links = materialize(moved.unionAll(parent).distinct(), "links")
+        links = materialize(moved.unionAll(parent).distinct(), "links", instead_of=links)
     return links.select(F.col("high").alias("id"), F.col("low").alias("component"))
