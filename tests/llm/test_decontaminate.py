@@ -34,6 +34,17 @@ def test_copies_are_found_and_chance_matches_are_not(spark):
     assert decontaminate.contaminated(strict, items, least_consistent=0.0).first().slot_consistency < 1.0
 
 
+def test_repeated_numbers_beside_a_table_of_numbers(spark):
+    # Made up for the test.
+    die = "A die shows 3 5 3 1 6 3 5 2 2 6 1 3 4 5 as it is thrown again and again. Which side came up most often on that day?"
+    gauge = "The gauge at the old bridge read 4 7 4 9 7 4 during the flood. What was the most common reading of that week?"
+    table = " ".join(str(i * i % 17) for i in range(300))
+    docs = [(1, die, "x"), (2, f"{PROSE}{gauge} {table}", "x"), (3, f"{table} {die}", "x"), (4, table, "x"), (5, ITEM, "x"), (5, COPY, "x")]
+    found = pairs(spark, docs, [(1, die), (2, gauge), (3, ITEM)])
+    assert set(found) == {(1, 1), (2, 2), (3, 1), (5, 3)}
+    assert {r.slot_consistency for r in found.values()} == {1.0}
+
+
 def test_empty_tables(spark):
     assert pairs(spark, [], [(1, ITEM)]) == {}
     assert pairs(spark, [(1, ITEM, None)], []) == {}

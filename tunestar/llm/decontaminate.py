@@ -72,34 +72,38 @@ def benchmark_windows(benchmark: DataFrame, width: int) -> DataFrame:
 
 
 def slot_rows(texts: DataFrame, key: str, width: int) -> DataFrame:
-    """(key, hash, at, slots): where each template window starts and the values behind its placeholders."""
+    """(key, text_hash, hash, at, slots): where each template window starts and the values behind its placeholders."""
     both = F.struct(template_words(template(F.col("text"))).alias("t"), template_words(F.col("text")).alias("raw"))
-    rows = texts.select(key, F.explode(F.array(both)).alias("b")).select(key, "b.t", "b.raw")
+    key_columns = [key, "text_hash"]
+    rows = texts.select(key, F.xxhash64("text").alias("text_hash"), F.explode(F.array(both)).alias("b")).select(*key_columns, "b.t", "b.raw")
     size = F.size("t")
-    rows = rows.select(key, "t", "raw", F.explode(indexes(1, F.greatest(size - (width - 1), F.least(size, F.lit(1))))).alias("at"))
-    rows = rows.select(key, "at", F.slice("t", F.col("at"), width).alias("t"), F.slice("raw", F.col("at"), width).alias("raw"))
+    rows = rows.select(*key_columns, "t", "raw", F.explode(indexes(1, F.greatest(size - (width - 1), F.least(size, F.lit(1))))).alias("at"))
+    rows = rows.select(*key_columns, "at", F.slice("t", F.col("at"), width).alias("t"), F.slice("raw", F.col("at"), width).alias("raw"))
     value = lambda word, i: F.when(word.isin(NUMBER, NAME, UNIT), F.lower(F.get("raw", i)))
-    return rows.select(key, "at", F.xxhash64("t").alias("hash"), F.transform("t", value).alias("slots"))
+    return rows.select(*key_columns, "at", F.xxhash64("t").alias("hash"), F.transform("t", value).alias("slots"))
 
 
 def slot_consistency(pairs: DataFrame, documents: DataFrame, benchmark: DataFrame, width: int) -> DataFrame:
     """(doc_id, item_id, consistency): how uniformly each value of an item was replaced, 0 to 1.
 
     Windows at the same distance in both texts belong to one copy, so a document may hold an
-    item several times with other values.
+    item several times with other values. The copy in which most values agree decides: windows of
+    numbers alone also match at other distances, in a table for instance, and say nothing there.
     """
     inside = slot_rows(documents.join(pairs.select("doc_id").distinct(), "doc_id", "left_semi"), "doc_id", width)
     items = slot_rows(benchmark, "item_id", width).select("item_id", "hash", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
+    copy = ["doc_id", "item_id", "text_hash", "shift"]
     slots = (
         pairs.select("doc_id", "item_id")
         .join(inside, "doc_id")
         .join(items, ["item_id", "hash"])
-        .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"), F.explode(F.arrays_zip("item_slots", "slots")).alias("s"))
+        .select(*copy[:3], (F.col("at") - F.col("item_at")).alias("shift"), F.explode(F.arrays_zip("item_slots", "slots")).alias("s"))
         .where("s.item_slots IS NOT NULL")
     )
-    values = slots.groupBy("doc_id", "item_id", "shift", "s.item_slots", "s.slots").count()
-    best = values.groupBy("doc_id", "item_id", "shift", "item_slots").agg(F.max("count").alias("most"), F.sum("count").alias("all"))
-    return best.groupBy("doc_id", "item_id").agg((F.sum("most") / F.sum("all")).alias("consistency"))
+    values = slots.groupBy(*copy, "s.item_slots", "s.slots").count()
+    best = values.groupBy(*copy, "item_slots").agg(F.max("count").alias("most"), F.sum("count").alias("all"))
+    copies = best.groupBy(*copy).agg(F.sum("most").alias("agreeing"), (F.sum("most") / F.sum("all")).alias("consistency"))
+    return copies.groupBy("doc_id", "item_id").agg(F.max(F.struct("agreeing", "consistency"))["consistency"].alias("consistency"))
 
 
 def contaminated(
