@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.llm import bpe, decontaminate, language_id, secret_scan, simhash
+from tunestar.llm.components import connected
 from tunestar.session import materialize
 from tunestar.sources.tables import read_input
 
@@ -35,25 +36,36 @@ def known_language(spark: SparkSession, docs: DataFrame, input_dir: str) -> Data
 def one_of_each(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Rows that repeat an id are near duplicates too when their texts are; one of them stays.
-    Documents without an id stay.
+    Rows are told apart by id and text: different texts that share an id both stay, and of
+    repeated rows one. Documents without an id stay.
     """
-    found = simhash.near_duplicates(docs, SHINGLE_WORDS, MOST_BITS)
-    state = found.groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count("*").alias("copies"))
-    surplus = materialize(state.where("doc_id <> first OR copies > 1"), "surplus-documents")
-    kept = docs.join(surplus, "doc_id", "left_anti")
-    repeated = surplus.where("doc_id = first")
+    row = ["doc_id", "text_hash"]
+    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
+    prints = hashed.where("doc_id IS NOT NULL").select(*row, simhash.fingerprint("text", SHINGLE_WORDS).alias("code"))
+    prints = materialize(prints, "fingerprints")
+    codes = materialize(prints.select("code").distinct(), "distinct-fingerprints")
+    # Fingerprints are linked by themselves, as an id may stand for several texts.
+    linked = connected(simhash.links(codes.select(F.col("code").alias("id"), "code"), MOST_BITS)).withColumnRenamed("id", "code")
+    members = prints.join(linked, "code", "left").groupBy(F.coalesce("component", "code").alias("component"), *row)
+    members = materialize(members.agg(F.count("*").alias("copies")), "near-duplicate-groups")
+    firsts = members.groupBy("component").agg(F.min(F.struct(*row)).alias("first"), F.sum("copies").alias("rows")).where("rows > 1")
+    surplus = members.join(firsts, "component").select(*row, "copies", (F.struct(*row) == F.col("first")).alias("stays"))
+    surplus = materialize(surplus.where("NOT stays OR copies > 1"), "surplus-documents")
+    kept = hashed.join(surplus, row, "left_anti").select(docs.columns)
+    repeated = surplus.where("stays")
     if repeated.isEmpty():
         return kept
-    return kept.unionByName(docs.join(repeated.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))
+    return kept.unionByName(hashed.join(repeated.select(*row), row, "left_semi").dropDuplicates(row).select(docs.columns))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item, re-parameterised ones included."""
-    leaks = decontaminate.contaminated(docs, read_input(spark, input_dir, "benchmark"))
-    # Once written, the ids have a known size, and Spark need not shuffle the texts to leave them out.
-    leaks = materialize(leaks.select("doc_id").distinct(), "contaminated-documents")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    # Texts are told apart by their hash, as an id may stand for several.
+    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
+    leaks = decontaminate.contaminated(hashed.select(F.col("text_hash").alias("doc_id"), "text"), read_input(spark, input_dir, "benchmark"))
+    # Once written, the hashes have a known size, and Spark need not shuffle the texts to leave them out.
+    leaks = materialize(leaks.select(F.col("doc_id").alias("text_hash")).distinct(), "contaminated-documents")
+    return hashed.join(leaks, "text_hash", "left_anti").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:

@@ -49,6 +49,18 @@ def test_stages_take_effect(spark, sf001):
             assert after[-4].n_chars == len(after[-4].text)
 
 
+def test_different_texts_under_one_id_stay(spark, sf001):
+    texts = [r.text for r in spark.read.parquet(sf001 + "/documents.parquet").where("length(text) > 400").orderBy("doc_id").limit(3).collect()]
+    item = spark.read.parquet(sf001 + "/benchmark.parquet").first().text
+    a, b, c = texts
+    docs = spark.createDataFrame([(1, a), (5, a), (5, b), (7, b), (5, c), (5, c), (9, item), (9, "A text without a benchmark item")], "doc_id long, text string")
+    kept = corpus_pipeline.one_of_each(spark, docs, sf001)
+    rows = [(9, item), (9, "A text without a benchmark item")]
+    assert sorted(map(tuple, kept.collect())) == sorted([(1, a), (5, b), (5, c), *rows])
+    clean = corpus_pipeline.without_benchmarks(spark, docs.where("doc_id = 9"), sf001)
+    assert list(map(tuple, clean.collect())) == rows[1:]
+
+
 def test_whole_run(spark, sf0001):
     rows = corpus_pipeline.run(spark, sf0001).collect()
     library = Tokenizer.from_file(vocabulary_file())
