@@ -15,8 +15,6 @@ from tunestar.llm.components import connected
 from tunestar.session import materialize
 from tunestar.sources.tables import read_input
 
-# Below this the closest languages are as likely as not, which real prose does not reach.
-LEAST_LANGUAGE_SCORE = 0.5
 SHINGLE_WORDS = 3
 MOST_BITS = 3
 
@@ -24,13 +22,14 @@ MOST_BITS = 3
 def known_language(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
     """Drop documents without a recognisable language; the labels of ``docs`` train the model.
 
+    A text between two close languages is in one of them, so how sure the choice is does not matter.
     Without any label nothing can be recognised, so nothing is dropped but letterless texts.
     """
     model = language_id.train(docs)
     if model.families is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.identify(docs.withColumn("_doc", F.struct(*docs.columns)).select("_doc", "text"), model)
-    return found.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select("_doc.*")
+    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select("_doc.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:

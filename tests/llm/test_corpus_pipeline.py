@@ -61,6 +61,14 @@ def test_different_texts_under_one_id_stay(spark, sf001):
     assert list(map(tuple, clean.collect())) == rows[1:]
 
 
+def test_unsure_choice_between_close_languages_stays(spark, sf001, monkeypatch):
+    unsure = lambda docs, model: docs.selectExpr("*", "IF(text = '', 'und', 'no') AS lang_pred", "IF(text = '', 0.0, 0.49) AS score")
+    monkeypatch.setattr(corpus_pipeline.language_id, "identify", unsure)
+    monkeypatch.setattr(corpus_pipeline.language_id, "train", lambda docs: corpus_pipeline.language_id.LanguageModel([], []))
+    docs = spark.createDataFrame([(1, "Det er en fin dag"), (2, "")], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.known_language(spark, docs, sf001).collect()] == [1]
+
+
 def test_whole_run(spark, sf0001):
     rows = corpus_pipeline.run(spark, sf0001).collect()
     library = Tokenizer.from_file(vocabulary_file())
