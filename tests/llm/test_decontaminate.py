@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tunestar.llm import decontaminate
 
 # Made up for the test.
@@ -45,6 +47,25 @@ def test_repeated_numbers_beside_a_table_of_numbers(spark):
     assert {r.slot_consistency for r in found.values()} == {1.0}
 
 
+def test_short_questions_with_other_names_and_numbers(spark):
+    # Made up for the test.
+    apples = "Tom has 5 apples. Tom eats 2 apples. How many apples does Tom have left?"
+    price = "A shop sells a bicycle for 900 dollars and a helmet for 45 dollars. What do both cost together?"
+    docs = [
+        (1, PROSE + apples.replace("Tom", "Anna"), "x"), (2, price.replace("900", "1,200").replace("45", "12.50") + PROSE, "x"),
+        (3, "Sums: " + apples.replace("5", "1'250.5"), "x"), (4, PROSE, "x"), (5, "Tom has many apples and 5 dollars left.", "x"),
+    ]
+    assert set(pairs(spark, docs, [(1, apples), (2, price)])) == {(1, 1), (2, 2), (3, 1)}
+
+
+def test_templates_have_a_word_for_each_of_the_text(spark, sf001):
+    texts = ["1,2,3 4.5. 6,,7 8.x a1,2b ½.5 1.", "Éa 1,200 km O'Brien 5'3 McDonald e\u0301A 12.05.2020", "1," * 50_000, " , "]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").union(spark.read.parquet(sf001 + "/documents.parquet").select("text"))
+    for openers in decontaminate.READINGS:
+        words = decontaminate.template_words(decontaminate.template(decontaminate.marked(rows.text), openers))
+        assert rows.where(F.size(words) != F.size(decontaminate.raw_words(rows.text))).isEmpty()
+
+
 def test_empty_tables(spark):
     assert pairs(spark, [], [(1, ITEM)]) == {}
     assert pairs(spark, [(1, ITEM, None)], []) == {}
