@@ -54,5 +54,16 @@ def test_lines_that_fail_are_removed(spark):
     assert row.cleaned == "\n".join([prose, "", prose + " Twice."])
 
 
+def test_menus_with_one_entry_a_line_are_removed(spark):
+    prose = "The river was high that spring and the bridge had to be closed for a week."
+    more = "Nobody in town could remember when so much snow had melted within only two days of warm rain, and farmers moved their cattle uphill."
+    wrapped = "The river was high that spring and the bridge\nhad to be closed for a week while men from the\nvillage carried sand to the lower bank of it"
+    menu = ["Home", "About us", "", "Contact", "Our history", "Opening hours", "How to find the museum", "Jobs"]
+    texts = ["\n".join(menu), "\n".join([*menu, prose, "A heading", "", more]), wrapped]
+    rows = quality_rules.clean(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.cleaned for r in rows] == ["", "\n".join(["", prose, "A heading", "", more]), wrapped]
+    assert [r.kept for r in rows] == [False, True, True]
+
+
 def test_empty_table(spark):
     assert quality_rules.clean(spark.createDataFrame([], "doc_id long, text string")).count() == 0

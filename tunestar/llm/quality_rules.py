@@ -22,6 +22,10 @@ REPEAT_WINDOW = 5
 # A document must keep at least this share of its characters.
 LEAST_TEXT_KEPT = 0.5
 
+# A menu with one entry a line: at least three lines in a row, each this short and without closing punctuation.
+# Prose that is broken into lines has longer ones.
+MENU_LINE_CHARS = 40
+CLOSED = r"[.!?…:;,。！？\"'”’)\]]\s*$"
 SYMBOLS = "#*$%&|<>"
 # A line of navigation strings its entries together with these.
 SEPARATORS = "|»›•·"
@@ -47,7 +51,7 @@ def line_passes(line: Column) -> Column:
     """Whether a line reads as prose; blank lines pass."""
     size = F.char_length(line)
     lowered = F.lower(line)
-    unpunctuated = ~line.rlike(r"[\p{L}\p{N}]\W*[.!?…:;,。！？\"'”’)\]]\s*$") & (size > 200)
+    unpunctuated = (size > 200) & ~line.rlike(rf"[\p{{L}}\p{{N}}]\W*{CLOSED}")
     navigation = count_any(line, SEPARATORS) >= 3
     symbols = 10 * count_chars(line, SYMBOLS) > size
     shouting = (line == F.upper(line)) & (line != lowered) & (size >= 20)
@@ -55,6 +59,24 @@ def line_passes(line: Column) -> Column:
     return ~(unpunctuated | navigation | symbols | shouting | boilerplate)
 
 
+def lines_kept(lines: Column) -> Column:
+    """The lines that read as prose and are no part of a menu; ``lines`` must be bound by ``let``.
+
+    Blank lines between the entries of a menu do not end it.
+    """
+    kind = lambda line: (
+        F.when(~line_passes(line), "f")
+        .when(F.char_length(line) > MENU_LINE_CHARS, "p")
+        .when(~line.rlike(r"\S"), "b")
+        .when(line.rlike(CLOSED), "p")
+        .otherwise("m")
+    )
+    # One letter a line; an entry with two others before, around or after it fails.
+    menu = "m(?=b{0,9}mb{0,9}m)|(?<=mb{0,9})m(?=b{0,9}m)|(?<=mb{0,9}mb{0,9})m"
+    kinds = F.split(F.regexp_replace(F.array_join(F.transform(lines, kind), ""), menu, "f"), "")
+    return let(kinds, lambda k: F.filter(lines, lambda line, i: F.get(k, i) != "f"))
+
+
 def count_any(text: Column, chars: str) -> Column:
     """How often any of ``chars``, of any byte width, occurs in a text."""
     each = [(F.octet_length(text) - F.octet_length(F.replace(text, F.lit(c), F.lit("")))) / len(c.encode()) for c in chars]
@@ -99,7 +121,7 @@ def clean(documents: DataFrame) -> DataFrame:
     ).withColumns(
         {
             "_dup_lines": let(spoken(lines), lambda ls: F.size(ls) - F.size(F.array_distinct(ls))),
-            "cleaned": F.array_join(F.filter(lines, line_passes), "\n"),
+            "cleaned": F.array_join(let(lines, lines_kept), "\n"),
         }
     )
     failed = (F.col("_counts.words") < LEAST_WORDS) | (
