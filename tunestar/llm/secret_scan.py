@@ -24,7 +24,7 @@ LEAST_ASSIGNED = 6
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 
-# Strings that are tested: long, with a letter and a digit.
+# Strings that are tested: long, with a letter and a digit or with letters of both cases.
 TESTED = r"[A-Za-z0-9+/_=-]{20,}"
 LENGTH_CLASSES = (24, 32, 48, 64, 128)
 FALSE_CLEARANCE = 0.05
@@ -82,9 +82,17 @@ def upper_tail(z: Column) -> Column:
     return F.when(z >= 0, tail).otherwise(1 - tail)
 
 
+def case_changes(found: Column) -> Column:
+    """The p-value of the changes of case between neighbouring letters: small for words, which have few."""
+    pairs = F.regexp_count(found, F.lit("[A-Za-z](?=[A-Za-z])")).cast("double")
+    changes = F.regexp_count(found, F.lit("[a-z](?=[A-Z])|[A-Z](?=[a-z])"))
+    return F.when(pairs > 0, 2 * upper_tail(F.abs(2 * changes - pairs) / F.sqrt(pairs))).otherwise(1.0)
+
+
 def randomness(found: Column) -> Column:
     """The p-value of ``found`` as a random string of its encoding: small for ordinary text."""
-    digits, alphabet = F.replace(F.translate(found, "-_", "+/"), F.lit("="), F.lit("")), F.lit(BASE64)
+    digits = F.replace(F.translate(found, "-_", "+/"), F.lit("="), F.lit(""))
+    alphabet = F.when(found.rlike("^[A-Za-z]+=*$"), F.lit(BASE64[:52])).otherwise(F.lit(BASE64))
     lowered = F.lower(digits)
     for pattern, letters in reversed(ENCODINGS.values()):
         digits = F.when(found.rlike(pattern), lowered).otherwise(digits)
@@ -121,12 +129,15 @@ def randomness(found: Column) -> Column:
 
 def tested_strings(text: Column) -> Column:
     """(start, end, length_class, level) of each tested string; the level is its p-value in tenths of powers of ten."""
-    mixed = F.filter(located(text, TESTED, "random"), lambda x: x["found"].rlike("[0-9]") & x["found"].rlike("[A-Za-z]"))
+    several_kinds = lambda x: x["found"].rlike("[A-Za-z]") & (x["found"].rlike("[0-9]") | (x["found"].rlike("[a-z]") & x["found"].rlike("[A-Z]")))
+    mixed = F.filter(located(text, TESTED, "random"), several_kinds)
 
     def test(x: Column) -> Column:
         size = x["end"] - x["start"]
         of_length = sum((F.when(size >= edge, 1).otherwise(0) for edge in LENGTH_CLASSES), F.lit(0))
-        level = F.floor(-10 * F.log10(F.greatest(randomness(x["found"]), F.lit(1e-30)))).cast("int")
+        # Without a digit, long words and names must be told apart as well.
+        wordlike = F.when(x["found"].rlike("[0-9]"), 1.0).otherwise(F.least(F.lit(1.0), 2 * case_changes(x["found"])))
+        level = F.floor(-10 * F.log10(F.greatest(F.least(randomness(x["found"]), wordlike), F.lit(1e-30)))).cast("int")
         return F.struct(x["start"].alias("start"), x["end"].alias("end"), of_length.alias("length_class"), F.least(level, F.lit(STEPS)).alias("level"))
 
     return F.transform(mixed, test)
