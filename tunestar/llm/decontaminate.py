@@ -144,9 +144,10 @@ def contaminated(
 
     Returns doc_id, item_id, found_windows, item_windows and slot_consistency (1 for an item
     without placeholders). An item counts as contained from a ``least_share`` of its distinct
-    windows. An item of fewer than ``width`` words is only found in documents that consist of the same
-    words, not within longer ones, where a word or two would match by chance. Null texts and ids contain nothing, rows that share an id count as one document, and
-    without documents or items there are no pairs.
+    windows. An item of fewer than ``width`` words is only found in documents that consist of the
+    same words, not within longer ones, where a word or two would match by chance. Null texts and
+    ids contain nothing, rows that share an id count as one document, and without documents or
+    items there are no pairs.
     """
     documents = documents.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
     benchmark = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text")
