@@ -36,7 +36,7 @@ SAMPLES = SKETCH_BITS = 1024
 DEVIATIONS = 6
 
 # Distinct sets of a bucket that one task takes; larger buckets are split into pairs of parts.
-BUCKET_PART = 20_000
+BUCKET_PART = 5_000
 # Words whose hashes a worker remembers before it starts over.
 REMEMBERED = 500_000
 
@@ -172,20 +172,15 @@ def _whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[
         yield held, np.ones(len(held), np.int64)
 
 
-def _close_pairs(rows: pd.DataFrame, group: np.ndarray, most_steps: int, similarity: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Pairs of rows of one group, at most ``most_steps`` apart, that sketches don't rule out, with their differing bits.
-
-    Rows with equal labels are in one component already and need no comparison. In a group made of two parts
-    of a bucket, rows meet those of the other part.
-    """
+def _close_pairs(rows: pd.DataFrame, group: np.ndarray, most_steps: int, similarity: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows of one group, at most ``most_steps`` apart, that sketches don't rule out."""
     sketch = np.frombuffer(b"".join(rows["sketch"]), np.uint64).reshape(len(rows), -1)
-    label, part = rows["label"].to_numpy(), rows["part"].to_numpy()
-    across = (rows["p"] != rows["q"]).to_numpy()
+    label = rows["label"].to_numpy()
     size, samples = rows["shingles"].to_numpy().astype(float), rows["samples"].to_numpy()
     at, step = np.arange(len(rows)), 1
     while step <= most_steps and len(at := at[at < len(rows) - step]):
         at = at[group[at] == group[at + step]]
-        a = at[(label[at] != label[at + step]) & (~across[at] | (part[at] != part[at + step]))]
+        a = at[label[at] != label[at + step]]  # equal labels are in one component already
         b = a + step
         low, high = np.minimum(size[a], size[b]), np.maximum(size[a], size[b])
         near = 100 * low >= similarity * high
@@ -193,45 +188,65 @@ def _close_pairs(rows: pd.DataFrame, group: np.ndarray, most_steps: int, similar
         differ = np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=1, dtype=np.int64)
         near = differ <= most_differing_bits(size[a] + size[b], samples[a] + samples[b], similarity)
         if near.any():
-            yield a[near], b[near], differ[near]
+            yield a[near], b[near]
         step += 1
 
 
-def candidates(members: DataFrame, neighbours: bool, closest: bool, similarity: int = SIMILARITY) -> DataFrame:
-    """Pairs (a, b) of sets that share a bucket, have different labels and aren't ruled out by their sketches.
+def neighbours(members: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+    """Pairs (a, b) of sets side by side in a bucket that aren't ruled out by their sketches.
+
+    ``members`` (bucket, part, id, label, shingles, samples, sketch) holds the sets of each bucket.
+    """
+    keys = ["bucket", "part"]
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows, group in _whole_groups(batches, keys):
+            ids = rows["id"].to_numpy()
+            for a, b in _close_pairs(rows, group, 1, similarity):
+                yield pd.DataFrame({"a": ids[a], "b": ids[b]})
+
+    return members.repartition(*keys).sortWithinPartitions(*keys, "id").mapInPandas(search, "a long, b long").distinct()
+
+
+def links_between(members: DataFrame, sets: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+    """Links (a, b) that join all sets of a bucket that are similar but have different labels.
 
-    ``members`` (bucket, part, parts, id, label, shingles, samples, sketch) holds the sets of each bucket. With
-    ``neighbours`` only sets side by side are compared; with ``closest`` only one pair for each two labels is returned.
+    ``members`` is that of ``neighbours`` with ``parts`` and ``bands``. The full ``sets`` are at hand in each task, so only
+    confirmed links leave it, and no more of them than the bucket has sets.
     """
-    if neighbours:
-        dealt = members.withColumns({"p": F.col("part"), "q": F.col("part")})
-    else:  # each two parts of a bucket meet
-        dealt = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        dealt = dealt.withColumns({"p": F.least("part", "other"), "q": F.greatest("part", "other")}).drop("other")
+    dealt = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))  # each two parts meet
+    dealt = dealt.withColumns({"p": F.least("part", "other"), "q": F.greatest("part", "other")}).drop("other", "part", "parts")
     keys = ["bucket", "p", "q"]
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows, group in _whole_groups(batches, keys):
-            ids, labels = rows["id"].to_numpy(), rows["label"].to_numpy()
-            held: list[pd.DataFrame] = []
-            for a, b, differ in _close_pairs(rows, group, 1 if neighbours else len(rows), similarity):
-                low, high = np.minimum(labels[a], labels[b]), np.maximum(labels[a], labels[b])
-                held.append(pd.DataFrame({"a": ids[a], "b": ids[b], "low": low, "high": high, "differ": differ}))
-                if sum(map(len, held)) > 1_000_000:
-                    yield from reduced(held)
-                    held = []
-            yield from reduced(held)
-
-    def reduced(held: list[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if held:
-            pairs = pd.concat(held)
-            yield pairs.sort_values("differ").drop_duplicates(["low", "high"]) if closest else pairs
-
-    dealt = dealt.repartition(*keys).sortWithinPartitions(*keys, "id")
-    pairs = dealt.mapInPandas(search, "a long, b long, low long, high long, differ long")
-    if closest:
-        pairs = pairs.groupBy("low", "high").agg(F.min(F.struct("differ", "a", "b")).alias("best")).select("best.a", "best.b")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+            ids, hashes, bucket = rows["id"].to_numpy(), rows["hashes"].to_numpy(), rows["bucket"].to_numpy()
+            bands = np.stack(rows["bands"])
+            root = dict(zip(labels := rows["label"].tolist(), labels, strict=True))
+
+            def top(label: int, root: dict = root) -> int:
+                while root[label] != label:
+                    root[label] = label = root[root[label]]
+                return label
+
+            found = []
+            for a, b in _close_pairs(rows, group, len(rows), similarity):
+                # Sets that share several buckets are compared in the first.
+                shared = bands[a] == bands[b]
+                first = bands[a, shared.argmax(axis=1)] == bucket[a]
+                for i, j in zip(a[first].tolist(), b[first].tolist(), strict=True):
+                    if (x := top(labels[i])) == (y := top(labels[j])):
+                        continue
+                    small, large = sorted((hashes[i].view(np.uint64), hashes[j].view(np.uint64)), key=len)
+                    places = np.minimum(np.searchsorted(large, small), len(large) - 1)
+                    common = int((large[places] == small).sum())
+                    if 100 * common >= similarity * (len(small) + len(large) - common):
+                        root[x] = y
+                        found.append((ids[i], ids[j]))
+            yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    dealt = dealt.join(sets, "id").repartition(*keys).sortWithinPartitions(*keys, "id")
+    return dealt.mapInPandas(search, "a long, b long")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
@@ -261,23 +276,20 @@ def near_duplicates(
     firsts = materialize(firsts.withColumn("id", F.monotonically_increasing_id()), "distinct-sets")
     dealt = firsts.select("id", F.explode("bands").alias("bucket"))
     shared = dealt.groupBy("bucket").agg(F.ceil(F.count("*") / bucket_part).cast("int").alias("parts"), F.count("*").alias("sets")).where("sets > 1")
-    members = dealt.join(shared.drop("sets"), "bucket").join(firsts.select("id", "shingles", "samples", "sketch"), "id")
+    members = dealt.join(shared.drop("sets"), "bucket").join(firsts.select("id", "shingles", "samples", "bands", "sketch"), "id")
     members = members.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
     members = materialize(members, "bucket-members")
     wanted = firsts.join(members.select("id").distinct(), "id", "left_semi").select("id", "doc_id", "digest")
     sets = materialize(full_sets(documents, wanted, shingle_words), "full-sets")
 
-    labelled = members.withColumn("label", F.col("id"))
-    found = None
-    # Neighbours join most of each group, the closest pairs join its parts, and the rest decides on what is still apart.
-    for neighbours, closest in ((True, False), (False, True), (False, False)):
-        new = materialize(confirmed(candidates(labelled, neighbours, closest, similarity), sets, similarity), "similar-pairs")
-        if found is None or not new.isEmpty():
-            links = new if found is None else new.unionAll(found.select(F.col("id").alias("a"), F.col("component").alias("b")))
-            found = materialize(connected(links), "components")
-        labelled = members.join(found, "id", "left").withColumn("label", F.coalesce("component", "id")).drop("component")
-        apart = labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-        labelled = labelled.join(apart.select("bucket"), "bucket", "left_semi")
+    # Neighbours join most of each group; the full search is for what is still apart.
+    near = confirmed(neighbours(members.withColumn("label", F.col("id")), similarity), sets, similarity)
+    found = materialize(connected(near), "components")
+    labelled = members.join(found, "id", "left").withColumn("label", F.coalesce("component", "id")).drop("component")
+    apart = labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    more = materialize(links_between(labelled.join(apart.select("bucket"), "bucket", "left_semi"), sets, similarity), "further-links")
+    if not more.isEmpty():
+        found = connected(more.unionAll(found.select(F.col("id").alias("a"), F.col("component").alias("b"))))
 
     classes = firsts.join(found, "id", "left").select("digest", "doc_id", "copies", F.coalesce("component", "id").alias("component"))
     lowest = classes.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.sum("copies").alias("rows")).where("rows > 1")
