@@ -18,10 +18,12 @@ from tunestar.plans import (
     deliveries,
     graph,
     models,
+    patterns,
     primitives,
     sessions,
     star,
     suggestions,
+    timelines,
     trends,
     upkeep,
     warehouse,
@@ -557,6 +559,44 @@ def similar_songs(spark: SparkSession, input_dir: str) -> DataFrame:
     return graph.similar_songs(star.facts(_t(spark, input_dir, "listen_events"), _t(spark, input_dir, "song_catalog")))
 
 
+# Listeners over time, and what goes together --------------------------------------------------
+
+
+def songplays_with_user_history(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every song play with the listener's names and gender as they were when it happened."""
+    return timelines.songplays_with_user_history(_t(spark, input_dir, "listen_events"), _t(spark, input_dir, "song_catalog"))
+
+
+def listening_together(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Pairs of listeners in one location whose plays overlap."""
+    return timelines.listening_together(_t(spark, input_dir, "listen_events"))
+
+
+def time_until_cancellation(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How many listeners stay for how many days before they cancel."""
+    return timelines.time_until_cancellation(_t(spark, input_dir, "listen_events"))
+
+
+def play_subtotals(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Plays and listeners by day, level and location with all subtotals."""
+    return trends.play_subtotals(_t(spark, input_dir, "listen_events"), _t(spark, input_dir, "song_catalog"))
+
+
+def unusual_hours(spark: SparkSession, input_dir: str, threshold: float = 5) -> DataFrame:
+    """Hours with far more or far fewer plays than usual for that hour of the week."""
+    return trends.unusual_hours(_t(spark, input_dir, "listen_events"), threshold)
+
+
+def session_song_rules(spark: SparkSession, input_dir: str, min_support: float = 0.05, min_confidence: float = 0.5) -> DataFrame:
+    """Songs that belong together in a session, as rules to a further song."""
+    return patterns.session_song_rules(_t(spark, input_dir, "listen_events"), _t(spark, input_dir, "song_catalog"), min_support, min_confidence)
+
+
+def frequent_page_paths(spark: SparkSession, input_dir: str, min_share: float = 0.2) -> DataFrame:
+    """Paths that many sessions take through the pages of the service."""
+    return patterns.frequent_page_paths(_t(spark, input_dir, "listen_events"), min_share)
+
+
 # Models -----------------------------------------------------------------------------------
 
 

@@ -65,3 +65,34 @@ def with_previous(
         prev.isNotNull().alias(prefix + "exists"),
         *[prev.getField(c).alias(prefix + c) for c in value_cols],
     )
+
+
+def with_latest(
+    rows: DataFrame,
+    versions: DataFrame,
+    key: str,
+    time_col: str,
+    order_cols: Sequence[str],
+    value_cols: Sequence[str],
+    chunk: Column,
+) -> DataFrame:
+    """Each of ``rows`` with the ``value_cols`` of its key's last version at or before its time.
+
+    Both tables have ``key`` and ``time_col``; of versions with equal times the last by ``order_cols`` counts. A
+    row without an earlier version gets NULLs. The two timelines are merged by a sort within each (key, ``chunk``),
+    where ``chunk`` grows with the time; what was in force before a chunk comes from a table with one row per chunk.
+    """
+    value = F.struct(*[F.col(c) for c in value_cols])
+    latest = versions.groupBy(key, time_col).agg(F.max_by(value, _order_struct(order_cols)).alias("_value"))
+    timeline = rows.select(key, time_col, F.struct(*[F.col(c) for c in rows.columns]).alias("_row")).unionByName(latest, allowMissingColumns=True)
+    timeline = timeline.withColumn("_chunk", chunk)
+
+    within = Window.partitionBy(key, "_chunk").orderBy(time_col, F.col("_row").isNotNull())
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    merged = timeline.select(key, "_chunk", "_row", F.last("_value", ignorenulls=True).over(so_far).alias("_local")).where("_row IS NOT NULL")
+
+    last = timeline.groupBy(key, "_chunk").agg(F.max_by("_value", F.when(F.col("_value").isNotNull(), F.col(time_col))).alias("_last"))
+    earlier = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = last.select(key, "_chunk", F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))
+    found = merged.join(carried, [key, "_chunk"], "left").select("_row", F.coalesce("_local", "_carry").alias("_value"))
+    return found.select("_row.*", *[F.col(f"_value.{c}").alias(c) for c in value_cols])

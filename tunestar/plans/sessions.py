@@ -165,17 +165,24 @@ FROM q WHERE prev IS NOT NULL AND prev <> level
 _ATTRS = ["firstName", "lastName", "gender", "level"]
 
 
-def users_level_history(events: DataFrame) -> DataFrame:
-    """Validity intervals of each listener's (names, gender, level), as runs of equal rows."""
-    order = ["ts", "sessionId", "itemInSession"]
-    plays = plays_of(events).where(F.col("userId") != "").select("userId", *order, *_ATTRS).distinct()
-    prev = with_previous(plays, ["userId"], order, _ATTRS)
+VERSION_ORDER = ["ts", "sessionId", "itemInSession"]
+
+
+def user_versions(events: DataFrame) -> DataFrame:
+    """The plays at which a listener's (names, gender, level) differ from those of the play before."""
+    plays = plays_of(events).where(F.col("userId") != "").select("userId", *VERSION_ORDER, *_ATTRS).distinct()
+    prev = with_previous(plays, ["userId"], VERSION_ORDER, _ATTRS)
     same = F.lit(True)
     for a in _ATTRS:
         same = same & F.col(a).eqNullSafe(F.col("prev_" + a))
-    starts = prev.where(~F.col("prev_exists") | ~same).select("userId", *order, *_ATTRS)
+    return prev.where(~F.col("prev_exists") | ~same).select("userId", *VERSION_ORDER, *_ATTRS)
+
+
+def users_level_history(events: DataFrame) -> DataFrame:
+    """Validity intervals of each listener's (names, gender, level), as runs of equal rows."""
+    starts = user_versions(events)
     # Few rows start a version. The same full order closes them, so tied rows cannot swap.
-    versions = Window.partitionBy("userId").orderBy(*[F.col(c).asc_nulls_first() for c in (*order, *_ATTRS)])
+    versions = Window.partitionBy("userId").orderBy(*[F.col(c).asc_nulls_first() for c in (*VERSION_ORDER, *_ATTRS)])
     return starts.withColumn("next_ts", F.lead("ts").over(versions)).select(
         user_id_int("userId").alias("user_id"),
         F.col("ts").alias("valid_from"),

@@ -73,3 +73,58 @@ def peak_concurrent_plays(events: DataFrame) -> DataFrame:
     running = instants.select("hour", "at", F.sum("change").over(so_far).alias("plays"))
     peak = running.groupBy("hour").agg(F.max(F.struct(F.col("plays"), (-F.col("at")).alias("sooner"))).alias("p"))
     return peak.select(epoch_ms_to_start_time("hour").alias("hour_start"), F.col("p.plays").alias("peak_plays"), (-F.col("p.sooner")).alias("peak_ts"))
+
+
+def play_subtotals(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """Plays and listeners for every combination of day, level and location, subtotals and grand total included.
+
+    Plays are first summed per listener, so the eight groupings work on that smaller table.
+    """
+    by = ["day", "level", "location"]
+    heard = facts(events, songs).groupBy(F.to_date("start_time").alias("day"), "level", "location", "user_id").agg(F.count("*").alias("plays"))
+    flags = [(F.grouping(c) == 0).alias(f"by_{c}") for c in by]
+    totals = heard.cube(*by).agg(*flags, F.sum("plays").alias("plays"), F.count_distinct("user_id").alias("listeners"))
+    return totals.select(*(f"by_{c}" for c in by), *by, F.coalesce("plays", F.lit(0)).alias("plays"), "listeners")
+
+
+PLAY_SUBTOTALS_SQL = """
+WITH f AS (
+  SELECT DISTINCT date_trunc('second', make_timestamp(e.ts * 1000)) AS start_time,
+         CAST(NULLIF(e.userId, '') AS INTEGER) AS user_id, e.level, s.song_id, s.artist_id, e.sessionId, e.location, e.userAgent
+  FROM listen_events e JOIN song_catalog s ON e.song = s.title AND e.artist = s.artist_name WHERE e.page = 'NextSong'),
+d AS (SELECT CAST(start_time AS DATE) AS day, level, location, user_id FROM f)
+SELECT grouping(day) = 0 AS by_day, grouping(level) = 0 AS by_level, grouping(location) = 0 AS by_location,
+       day, level, location, count(*) AS plays, count(DISTINCT user_id) AS listeners
+FROM d GROUP BY CUBE (day, level, location)
+"""
+
+
+def unusual_hours(events: DataFrame, threshold: float = 5) -> DataFrame:
+    """Every hour between the first and the last play, with the plays usual for that hour of the week.
+
+    What is usual is the median over all weeks, and how far plays stray from it is the median distance, so an
+    outage or a burst hardly changes either. Hours without plays count as such.
+    """
+    hourly = plays_of(events.distinct()).groupBy(F.floor(F.col("ts") / HOUR_MS).alias("hour")).agg(F.count("*").alias("plays"))
+    span = hourly.agg(F.min("hour").alias("a"), F.max("hour").alias("b")).where("a IS NOT NULL")
+    hours = span.select(F.explode(F.sequence("a", "b")).alias("hour")).join(hourly, "hour", "left")
+    hours = hours.select("hour", F.coalesce("plays", F.lit(0)).cast("bigint").alias("plays"), F.pmod("hour", F.lit(168)).alias("slot"))
+    usual = hours.join(hours.groupBy("slot").agg(F.median("plays").alias("expected")), "slot")
+    spread = usual.groupBy("slot").agg(F.median(F.abs(F.col("plays") - F.col("expected"))).alias("deviation"))
+    usual = usual.join(spread, "slot").withColumn("limit", F.greatest("deviation", F.lit(1.0)) * threshold)
+    over = F.col("plays") - F.col("expected")
+    status = F.when(over > F.col("limit"), "burst").when(-over > F.col("limit"), "outage").otherwise("usual")
+    return usual.select(epoch_ms_to_start_time(F.col("hour") * HOUR_MS).alias("hour_start"), "plays", "expected", "deviation", status.alias("status"))
+
+
+UNUSUAL_HOURS_SQL = """
+WITH h AS (SELECT ts // 3600000 AS hour, count(*) AS n FROM (SELECT DISTINCT * FROM listen_events) WHERE page = 'NextSong' GROUP BY 1),
+a AS (SELECT unnest(range((SELECT min(hour) FROM h), (SELECT max(hour) + 1 FROM h))) AS hour),
+p AS (SELECT a.hour, coalesce(n, 0) AS plays, a.hour % 168 AS slot FROM a LEFT JOIN h ON h.hour = a.hour),
+e AS (SELECT *, median(plays) OVER (PARTITION BY slot) AS expected FROM p),
+d AS (SELECT *, median(abs(plays - expected)) OVER (PARTITION BY slot) AS deviation FROM e)
+SELECT make_timestamp(hour * 3600000000) AS hour_start, plays, expected, deviation,
+       CASE WHEN plays - expected > 5 * greatest(deviation, 1) THEN 'burst'
+            WHEN expected - plays > 5 * greatest(deviation, 1) THEN 'outage' ELSE 'usual' END AS status
+FROM d
+"""
