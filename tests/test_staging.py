@@ -145,6 +145,23 @@ def test_landing_folder(spark, tmp_path):
     }
 
 
+def test_landing_folder_with_names_that_spark_passes_over(spark, tmp_path):
+    root = tmp_path / "landed"
+    batch = root / "song_data" / "7"
+    for name in ("a.json", "_b.json", ".c.json", "_sub/d.json", "_sub/.e/_f.json", "vine/g.json"):
+        (batch / name).parent.mkdir(parents=True, exist_ok=True)
+        (batch / name).write_text(f'{{"song_id": "{name}"}}\n')
+    (root / "log_data" / "8").mkdir(parents=True)
+    (root / "log_data" / "8" / "_bad.json").write_text("{")
+    names = {"a.json", "_b.json", ".c.json", "_sub/d.json", "_sub/.e/_f.json", "vine/g.json"}
+    staged = {("song_data", 7, name, 1, 1) for name in names}
+    assert {tuple(r) for r in jobs.stage_landing_folder(spark, str(root), "hidden_names").collect()} == staged | {("log_data", 8, "_bad.json", 1, 0)}
+    # Once repaired, the batch counts as staged.
+    (root / "log_data" / "8" / "_bad.json").write_text(_event())
+    report = {tuple(r) for r in jobs.stage_landing_folder(spark, str(root), "hidden_names").collect()}
+    assert report == staged | {("log_data", 8, "_bad.json", 1, 1)}
+
+
 def test_large_files_are_numbered_across_their_pieces(spark, tmp_path):
     (tmp_path / "song_data" / "1").mkdir(parents=True)
     (tmp_path / "song_data" / "1" / "big.json").write_text("".join(f'{{"n": {i}}}\n' for i in range(1, 5001)))

@@ -114,3 +114,8 @@ def test_stage_lines_across_restart(spark, parts, sf001, tmp_path):
     ss.promote_complete_batches(wh, holding)  # as after a stop between the write and its acknowledgement
     batch = json_lines.stage_lines(spark.read.parquet(f"{sf001}/raw_json_lines.parquet"), "log_data")
     assert normalized(wh.table("staging_events").collect()) == normalized(batch.collect())
+
+
+def test_rows_that_differ_in_which_column_is_null(spark):
+    rows = spark.createDataFrame([("a", None), (None, "a"), ("a", None), (None, None)], "song string, artist string")
+    assert rows.select(se._row_id(rows.columns)).distinct().count() == 3

@@ -115,10 +115,44 @@ def test_redelivered_files_are_staged_once(spark):
     for _ in range(2):  # more batches, then the same again
         assert entries(deliveries.stage_deliveries(wh, lines)) == want
         assert staged() == ["S1", "S2", "S3", "S3", "S4"]
-    # A run that stopped after staging rows and before its ledger entry.
-    wh.append("staging_songs", wh.table("staging_songs").limit(1))
-    assert entries(deliveries.stage_deliveries(wh, lines)) == want
-    assert staged() == ["S1", "S2", "S3", "S3", "S4"]
+
+
+def test_deliveries_keep_rows_of_other_jobs_and_finish_stopped_runs(spark, monkeypatch):
+    # Invented deliveries: both sources have a file "x", and batch 2 brings the songs' file again.
+    event = json.dumps({"page": "Home", "ts": 5, "userId": "1"})
+    lines = spark.createDataFrame(
+        [(1, "song_data", "x", 1, song("S1")), (1, "log_data", "y", 1, event), (2, "log_data", "x", 1, event), (2, "song_data", "x", 1, song("S1")),
+         (2, "song_data", "z", 1, song("S2"))],
+        "batch_id long, source string, path string, line_no int, body string",
+    )
+    wh = Warehouse(spark)
+    wh.create()
+    wh.append("staging_songs", spark.createDataFrame([("S1",), ("other",)], "song_id string").selectExpr(
+        *("song_id" if c == "song_id" else f"NULL AS {c}" for c in wh.table("staging_songs").columns)
+    ))
+    append = Warehouse.append
+
+    def stop_after(target):
+        def appended(self, name, rows, **layout):
+            added = append(self, name, rows, **layout)
+            if name == target:
+                raise KeyboardInterrupt
+            return added
+
+        return appended
+
+    for batch, target in ((1, "staging_events"), (2, "staging_songs")):
+        monkeypatch.setattr(Warehouse, "append", stop_after(target))
+        with pytest.raises(KeyboardInterrupt):
+            deliveries.stage_deliveries(wh, lines.where(f"batch_id <= {batch}"))
+        monkeypatch.setattr(Warehouse, "append", append)
+    ledger = deliveries.stage_deliveries(wh, lines)
+    assert sorted(tuple(r) for r in ledger.collect()) == [
+        (1, "log_data", "y", "loaded", 1), (1, "song_data", "x", "loaded", 1), (2, "log_data", "x", "loaded", 1),
+        (2, "song_data", "x", "skipped", 0), (2, "song_data", "z", "loaded", 1),
+    ]
+    assert sorted(r.song_id for r in wh.table("staging_songs").collect()) == ["S1", "S1", "S2", "other"]
+    assert wh.count("staging_events") == 2
 
 
 def test_weekly_loads_add_up(spark, sf0001):

@@ -18,6 +18,7 @@ from tunestar.functions.text import (
     has_non_ascii,
     is_blank,
     round_half_away,
+    row_hash,
     user_id_int,
     utf8_bytes,
 )
@@ -33,6 +34,7 @@ __all__ = [
     "iso_week_start",
     "log_file_day",
     "round_half_away",
+    "row_hash",
     "user_id_int",
     "utf8_bytes",
     "weekday_sunday_zero",

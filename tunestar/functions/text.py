@@ -60,3 +60,12 @@ def client_platform(user_agent) -> Column:
     for marker, name in PLATFORM_MARKERS:
         expr = expr.when(ua.contains(marker), F.lit(name))
     return expr.otherwise(F.lit("other"))
+
+
+def row_hash(columns: list[str], seed: str = "") -> Column:
+    """A 64-bit hash of a row that also tells which of its columns are NULL.
+
+    Spark's hash passes over NULLs, so without that (NULL, 'a') would equal ('a', NULL).
+    """
+    cols = [F.col(c) for c in columns]
+    return F.xxhash64(F.lit(seed), *cols, *(c.isNull() for c in cols))

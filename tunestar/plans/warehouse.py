@@ -189,16 +189,24 @@ class Warehouse:
 # Staging ----------------------------------------------------------------------------------
 
 
+def classify_source(wh: Warehouse, lines: DataFrame, source: str, paths: list[str] | None = None) -> DataFrame:
+    """The lines of one source with their typed values or the reason why they are bad, written to shared storage."""
+    require_ansi(wh.spark)
+    with small_methods(wh.spark):
+        return materialize(json_lines.classify_lines(lines, source, paths), f"{wh.database}-classified-{source}")
+
+
 def stage_source(wh: Warehouse, lines: DataFrame, source: str, paths: list[str] | None = None) -> dict:
     """Append the accepted batches of one source to its staging table.
 
-    The classified lines are written once to shared storage, then the staged rows, the
-    quarantine of bad lines and the counts are all read from that copy.
+    The staged rows, the quarantine of bad lines and the counts are all read from the classified lines.
     """
-    require_ansi(wh.spark)
+    return stage_classified(wh, classify_source(wh, lines, source, paths), source)
+
+
+def stage_classified(wh: Warehouse, classified: DataFrame, source: str) -> dict:
+    """As ``stage_source``, from lines that ``classify_source`` has written."""
     target = "staging_events" if source == json_lines.EVENT_SOURCE else "staging_songs"
-    with small_methods(wh.spark):
-        classified = materialize(json_lines.classify_lines(lines, source, paths), f"{wh.database}-classified-{source}")
     rejected = json_lines.rejected_batches(classified)
     good = classified.where(~F.col("blank")).join(rejected, "batch_id", "left_anti")
     added = wh.append(target, good)

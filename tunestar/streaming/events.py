@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tunestar import schemas
-from tunestar.functions import epoch_ms_to_date, epoch_ms_to_start_time, log_file_day
+from tunestar.functions import epoch_ms_to_date, epoch_ms_to_start_time, log_file_day, row_hash
 from tunestar.operators import distinct_with_ids, enforce_not_null
 from tunestar.plans import builders
 from tunestar.session import path_exists
@@ -85,8 +85,7 @@ def _row_id(columns: list[str]) -> F.Column:
     The deduplication state keeps this instead of the row itself, about a tenth of the
     size; two distinct rows share it with probability around 2^-128 per pair.
     """
-    cols = [F.col(c) for c in columns]
-    return F.concat_ws(":", F.xxhash64(F.lit("row-a"), *cols).cast("string"), F.xxhash64(F.lit("row-b"), *cols).cast("string"))
+    return F.concat_ws(":", *(row_hash(columns, seed).cast("string") for seed in ("row-a", "row-b")))
 
 
 def _keyed_counts(keys: DataFrame, sink: str, checkpoint: str, once: bool) -> StreamingQuery:
