@@ -50,7 +50,8 @@ def test_long_words_merge_as_short_ones():
     rng = random.Random(1)
     for _ in range(200):
         word = "".join(rng.choices("aehnot", k=rng.randrange(2, 80))).encode()
-        assert words._merge_short(word) == words._merge_long(word)
+        bounds = words._merge_long(word)
+        assert words.encode_word(word) == [words.ids[word[a:b]] for a, b in zip(bounds, bounds[1:], strict=False)]
 
 
 def test_empty_table(spark):

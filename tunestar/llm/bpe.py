@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding over whole corpora.
 
-A word's bytes start as parts of one byte each. Two short contiguous lists hold the part
-boundaries and the merge rank of each adjacent pair; the lowest rank is merged by deleting its
+A word's bytes start as parts of one byte each. Two short contiguous lists hold the parts
+between the word's boundaries and the merge rank at each boundary; the lowest rank is merged by deleting its
 boundary, after which only the two neighbouring ranks are looked up again.
 """
 
@@ -53,6 +53,12 @@ class Vocabulary:
         self.ids = {as_bytes(t): i for t, i in content["model"]["vocab"].items() if t not in self.special}
         merges = (m.split(" ") if isinstance(m, str) else m for m in content["model"]["merges"])
         self.ranks = {(as_bytes(a), as_bytes(b)): rank for rank, (a, b) in enumerate(merges)}
+        # For each id, the rank of a merge with the id after it, and the id that each merge makes.
+        self.following: list[dict[int, int]] = [{} for _ in range(max(self.ids.values(), default=0) + 1)]
+        for (a, b), rank in self.ranks.items():
+            self.following[self.ids[a]][self.ids[b]] = rank
+        self.merged = [self.ids[a + b] for a, b in self.ranks]
+        self.of_byte = [self.ids.get(bytes([b])) for b in range(256)]
         self.bytes = {i: t for t, i in self.ids.items()} | {i: t.encode() for t, i in self.special.items()}
         longest_first = sorted(self.special, key=len, reverse=True)
         self._special = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if self.special else None
@@ -78,29 +84,24 @@ class Vocabulary:
         return ids
 
     def encode_word(self, word: bytes) -> list[int]:
-        whole = self.ids.get(word) if len(word) == 1 else None
-        if whole is not None:
-            return [whole]
-        bounds = self._merge_short(word) if len(word) <= SHORT_WORD else self._merge_long(word)
-        return [self.ids[word[a:b]] for a, b in zip(bounds, bounds[1:], strict=False)]
-
-    def _merge_short(self, word: bytes) -> list[int]:
-        """Part boundaries after all merges."""
-        rank = self.ranks.get
-        bounds = list(range(len(word) + 1))
-        ranks = [rank((word[i : i + 1], word[i + 1 : i + 2]), NO_RANK) for i in range(len(word) - 1)]
+        if len(word) > SHORT_WORD:
+            bounds = self._merge_long(word)
+            return [self.ids[word[a:b]] for a, b in zip(bounds, bounds[1:], strict=False)]
+        following = self.following
+        parts = [self.of_byte[byte] for byte in word]
+        ranks = [following[a].get(b, NO_RANK) for a, b in zip(parts, parts[1:], strict=False)]
         while ranks and (lowest := min(ranks)) < NO_RANK:
             i = ranks.index(lowest)
-            del bounds[i + 1], ranks[i]
-            here = word[bounds[i] : bounds[i + 1]]
+            del parts[i + 1], ranks[i]
+            parts[i] = here = self.merged[lowest]
             if i:
-                ranks[i - 1] = rank((word[bounds[i - 1] : bounds[i]], here), NO_RANK)
+                ranks[i - 1] = following[parts[i - 1]].get(here, NO_RANK)
             if i < len(ranks):
-                ranks[i] = rank((here, word[bounds[i + 1] : bounds[i + 2]]), NO_RANK)
-        return bounds
+                ranks[i] = following[here].get(parts[i + 1], NO_RANK)
+        return parts
 
     def _merge_long(self, word: bytes) -> list[int]:
-        """As ``_merge_short``, in time that grows little faster than the word."""
+        """Part boundaries of a long word after all merges, in time that grows little faster than the word."""
         n = len(word)
         before, after = list(range(-1, n)), list(range(1, n + 2))  # neighbouring boundaries
         alive = [True] * (n + 1)
