@@ -37,3 +37,13 @@ def test_few_or_no_labels(spark):
     assert language_id.identify(docs, none).first().lang_pred == "und"
     assert language_id.identify(docs, one).first().lang_pred == "en"
     assert language_id.identify(docs.limit(0), one).count() == 0
+
+
+def test_repeated_rows_and_null_ids(spark):
+    texts = {"en": ["the cat and the dog", "this is the house"], "de": ["der Hund und die Katze", "das ist das Haus"]}
+    rows = [(i, text, lang) for lang, own in texts.items() for i, text in enumerate(own)] * 400
+    model = language_id.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.predict(["the dog is in the house", "das ist der Hund"])[0] == ["en", "de"]
+    # Without an id no row is drawn, so nothing can be recognised.
+    model = language_id.train(spark.createDataFrame([(None, t, lang) for _, t, lang in rows[:4]], "doc_id long, text string, lang string"))
+    assert model.predict(["the dog"])[0] == [language_id.UNDETERMINED]

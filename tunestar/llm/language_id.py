@@ -138,13 +138,15 @@ class LanguageModel:
 
 
 def train(labelled: DataFrame, texts_per_language: int = TRAINING_TEXTS) -> LanguageModel:
-    """Train on ``labelled`` (doc_id, text, lang); rows with a null or letterless text or null lang do not count.
+    """Train on ``labelled`` (doc_id, text, lang); rows with a null or letterless text, null lang or null doc_id do not count.
+
+    Of rows that share doc_id and lang, the least text counts.
 
     The sample holds ``texts_per_language`` texts of each language at most, drawn by a hash of
     doc_id, so it is the same at every run. Each pair of families, and of languages within a
     family, is one task that fits its own machine.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & F.col("text").rlike(r"\p{L}"))
     # A share of each language that holds several times as many texts as needed goes on to the
     # exact choice, so a language with most of the rows does not fill one task.
     sizes = labelled.where("lang IS NOT NULL").groupBy("lang").agg((F.lit(4.0 * texts_per_language) / F.count("*")).alias("share"))
@@ -154,6 +156,7 @@ def train(labelled: DataFrame, texts_per_language: int = TRAINING_TEXTS) -> Lang
         usable.select("doc_id", "lang", drawn.alias("drawn"))
         .join(sizes, "lang")
         .where("drawn <= share")
+        .dropDuplicates(["doc_id", "lang"])
         .withColumn("place", F.row_number().over(in_order))
         .where(F.col("place") <= texts_per_language)
         .select("doc_id", "lang", "place")
@@ -183,6 +186,8 @@ def train(labelled: DataFrame, texts_per_language: int = TRAINING_TEXTS) -> Lang
         rows = (
             usable.select("doc_id", "lang", "text")
             .join(F.broadcast(sample), ["doc_id", "lang"])
+            .groupBy("doc_id", "lang", "place")
+            .agg(F.min("text").alias("text"))
             .join(F.broadcast(sides), "lang")
             .where("place <= most")
         )

@@ -28,6 +28,8 @@ SHINGLE_WORDS = 3
 MOST_BITS = 3
 SEED = 42
 
+HASHES_AT_ONCE = 100_000
+
 # Members of a node, and nodes of an upper node.
 NODE = 32
 # Distinct fingerprints of a group that one task takes; larger groups are split into pairs of parts.
@@ -45,8 +47,11 @@ def fingerprint_of(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
         return 0
     shingles = zip(*(words[i:] for i in range(shingle_words)), strict=False) if len(words) >= shingle_words else [words]
     hashes = np.fromiter(map(partial(xxh64_intdigest, seed=SEED), map(b" ".join, shingles)), "<u8")
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    majority = 2 * bits.sum(axis=0, dtype=np.int64) > len(hashes)
+    ones = np.zeros(64, np.int64)
+    for at in range(0, len(hashes), HASHES_AT_ONCE):  # their bits take eight times the room
+        bits = np.unpackbits(hashes[at : at + HASHES_AT_ONCE].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        ones += bits.sum(axis=0, dtype=np.int64)
+    majority = 2 * ones > len(hashes)
     return int(np.packbits(majority, bitorder="little").view("<i8")[0])
 
 
