@@ -26,12 +26,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tunestar.llm.bpe import byte_letters, vocabulary_file
-from tunestar.llm.pieces import bounded, gather, piece_text, split_pieces
+from tunestar.llm.pieces import MARKS, bounded, gather, piece_text, split_pieces
 from tunestar.session import materialize
 from tunestar.sources.tables import read_input
 
 # Words that a worker remembers before it starts over, which bounds its memory.
-REMEMBERED = 200_000
+REMEMBERED = 300_000
 # Distinct pairs of ids whose counts are sent to every executor, about 100 MB; more are joined by a shuffle.
 BROADCAST_PAIRS = 4_000_000
 
@@ -53,11 +53,14 @@ def common_ends(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
     return found
 
 
-def groups(a: Sequence[int], b: Sequence[int]) -> list[tuple[range, range]]:
-    """Ranges of tokens of each list that cover the same bytes; ``a`` and ``b`` are the tokens' lengths."""
-    cuts = common_ends(list(accumulate(a)), list(accumulate(b)))
-    starts = [(0, 0), *((i + 1, j + 1) for i, j in cuts)]
-    return [(range(i, k + 1), range(j, m + 1)) for (i, j), (k, m) in zip(starts, cuts, strict=False)]
+def with_marks_apart(words: list[str]) -> Iterator[str]:
+    """``words`` with a comma or full stop after a letter or digit as a word of its own: no token spans the two."""
+    for word in words:
+        if word[-1] in MARKS and word[-2:-1].isalnum():
+            yield word[:-1]
+            yield word[-1]
+        else:
+            yield word
 
 
 class Aligner:
@@ -90,29 +93,38 @@ class Aligner:
         self.times = np.empty(0, np.int64)
         self.starts = np.zeros(1, np.int64)
 
+    def _tokens(self, words: list[str]) -> Iterator[tuple[list[int], list[int]]]:
+        """Both token lists of each word. The second tokenizer puts a space before any text but an empty one."""
+        encoded = self.b.encode([word[1:] for word in words], num_threads=1)
+        for word, a, b in zip(words, self.a.encode_batch(words, add_special_tokens=False), encoded, strict=True):
+            yield a.ids, b or [self.b.piece_to_id("▁" if word == " " else word)]
+
     def _learn(self, words: list[str]) -> None:
         sizes, whole, pairs, times, lengths = [], [], [], [], []
-        encoded = self.a.encode_batch(words, add_special_tokens=False)
-        space = [self.b.piece_to_id("▁")]
-        for word, a, b in zip(words, encoded, self.b.encode([w[1:] for w in words], num_threads=1), strict=True):
-            a, b = a.ids, b or space  # the second puts a space before any text but an empty one
-            found = groups([len(self.a_bytes[i]) for i in a], [len(self.b_bytes[i]) for i in b])
-            spelled = word.encode()
-            fits = b"".join(map(self.a_bytes.__getitem__, a)) == spelled == b"".join(map(self.b_bytes.__getitem__, b))
-            links: Counter = Counter()
-            for x, y in found:
-                if len(x) == len(y) == 1:
-                    links[a[x[0]] << 32 | b[y[0]]] += 1
-                    continue
-                left, right = Counter(a[x[0] : x[-1] + 1]), Counter(b[y[0] : y[-1] + 1])
-                for i, n in left.items():
-                    for j, m in right.items():
-                        links[i << 32 | j] += n * m
-            self.texts.append(";".join(",".join(map(str, a[x[0] : x[-1] + 1])) + "|" + ",".join(map(str, b[y[0] : y[-1] + 1])) for x, y in found))
-            sizes.append((len(a), len(b), len(found), sum(links.values())))
+        a_bytes, b_bytes = self.a_bytes.__getitem__, self.b_bytes.__getitem__
+        for word, (a, b) in zip(words, self._tokens(words), strict=True):
+            left, right = list(map(a_bytes, a)), list(map(b_bytes, b))
+            fits = b"".join(left) == b"".join(right) == word.encode()
+            links: dict[int, int] = {}
+            written, i, j = [], 0, 0
+            for last_a, last_b in common_ends(list(accumulate(map(len, left))), list(accumulate(map(len, right)))):
+                if i == last_a and j == last_b:
+                    x, y = a[i], b[j]
+                    written.append(f"{x}|{y}")
+                    links[x << 32 | y] = links.get(x << 32 | y, 0) + 1
+                else:
+                    own, other = a[i : last_a + 1], b[j : last_b + 1]
+                    written.append(",".join(map(str, own)) + "|" + ",".join(map(str, other)))
+                    other_times = Counter(other).items()
+                    for x, n in Counter(own).items():
+                        for y, m in other_times:
+                            links[x << 32 | y] = links.get(x << 32 | y, 0) + n * m
+                i, j = last_a + 1, last_b + 1
+            self.texts.append(";".join(written))
+            sizes.append((len(a), len(b), len(written), sum(links.values())))
             whole.append(fits)
             lengths.append(len(links))
-            pairs += links.keys()
+            pairs += links
             times += links.values()
         self.sizes = np.concatenate([self.sizes, np.array(sizes, np.int64)])
         self.whole = np.append(self.whole, whole)
@@ -124,7 +136,7 @@ class Aligner:
         """For each text its numbers of tokens, groups and links, a digest of its groups, and its linked ids with counts."""
         if len(self.numbers) > REMEMBERED:
             self.start()
-        cut = [[w for w in map(piece_text, split_pieces(" " + text)) if w] if text else [] for text in texts]
+        cut = [list(with_marks_apart([w for w in map(piece_text, split_pieces(" " + text)) if w])) if text else [] for text in texts]
         if new := [w for w in dict.fromkeys(chain.from_iterable(cut)) if w not in self.numbers]:
             self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new)), strict=True))
             self._learn(new)
