@@ -18,6 +18,7 @@ SQL_CASES = {
     "time_until_cancellation": timelines.TIME_UNTIL_CANCELLATION_SQL,
     "play_subtotals": trends.PLAY_SUBTOTALS_SQL,
     "unusual_hours": trends.UNUSUAL_HOURS_SQL,
+    "songs_on_the_rise": trends.SONGS_ON_THE_RISE_SQL,
 }
 
 
@@ -85,3 +86,18 @@ def test_frequent_page_paths(spark):
         got = {"".join(r.path): (r.sessions, r.share) for r in patterns.frequent_page_paths(events, share).collect()}
         assert got == {p: (n, n / 6) for p, n in takes.items() if n >= share * 6}
     assert patterns.frequent_page_paths(events.limit(0)).collect() == []
+
+
+def test_matching_accounts(spark, sf001):
+    facts = """SELECT DISTINCT CAST(e.userId AS INTEGER), s.song_id FROM listen_events e
+               JOIN song_catalog s ON e.song = s.title AND e.artist = s.artist_name WHERE e.page = 'NextSong' AND e.userId <> ''"""
+    heard = defaultdict(set)
+    for user, song in duck(sf001).execute(facts).fetchall():
+        heard[user].add(song)
+    for min_songs, least in ((5, 0.3), (2, 0.3)):
+        listeners = sorted(u for u, songs in heard.items() if len(songs) >= min_songs)
+        common = {(u, v): (len(heard[u] & heard[v]), len(heard[u] | heard[v])) for u, v in combinations(listeners, 2)}
+        want = {pair: (n, n / total) for pair, (n, total) in common.items() if n / total >= least}
+        got = {(r.user_id, r.other_user_id): (r.common_songs, r.similarity) for r in jobs.matching_accounts(spark, sf001, min_songs, least).collect()}
+        assert got.items() <= want.items() and len(got) >= 0.9 * len(want)
+    assert want

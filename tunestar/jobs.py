@@ -597,6 +597,16 @@ def frequent_page_paths(spark: SparkSession, input_dir: str, min_share: float =
     return patterns.frequent_page_paths(_t(spark, input_dir, "listen_events"), min_share)
 
 
+def matching_accounts(spark: SparkSession, input_dir: str, min_songs: int = 5, min_similarity: float = 0.3) -> DataFrame:
+    """Pairs of listeners who play much the same songs."""
+    return patterns.matching_accounts(_t(spark, input_dir, "listen_events"), _t(spark, input_dir, "song_catalog"), min_songs, min_similarity)
+
+
+def songs_on_the_rise(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Songs whose plays grew most against the week before."""
+    return trends.songs_on_the_rise(_t(spark, input_dir, "listen_events"), _t(spark, input_dir, "song_catalog"))
+
+
 # Models -----------------------------------------------------------------------------------
 
 

@@ -53,3 +53,27 @@ def frequent_page_paths(events: DataFrame, min_share: float = 0.2) -> DataFrame:
     share = F.col("freq") / F.lit(total)
     found = miner.findFrequentSequentialPatterns(sessions).where(F.col("freq") >= min_share * total)
     return found.select(F.flatten("sequence").alias("path"), F.col("freq").alias("sessions"), share.alias("share"))
+
+
+# Two listeners at the least similarity of 0.3 share both values of some band with a probability of 1 - (1 - 0.3^2)^40, or 98%.
+BANDS, BAND_ROWS = 40, 2
+
+
+def matching_accounts(events: DataFrame, songs: DataFrame, min_songs: int = 5, min_similarity: float = 0.3) -> DataFrame:
+    """Pairs of listeners who play much the same songs, with the songs they share of all that either plays.
+
+    Listeners meet in a bucket if the MinHash values of their song sets agree in a whole band; each pair is then
+    confirmed on the full sets. At ``min_similarity`` 0.3 nearly all pairs are found, above it more still.
+    """
+    heard = facts(events, songs).where("user_id IS NOT NULL").groupBy("user_id").agg(F.collect_set("song_id").alias("songs"))
+    heard = materialize(heard.where(F.size("songs") >= min_songs), "listener-songs")
+    least = lambda seed: F.array_min(F.transform("songs", lambda song: F.xxhash64(song, F.lit(seed))))
+    bands = [F.xxhash64(F.lit(band), *(least(BAND_ROWS * band + row) for row in range(BAND_ROWS))) for band in range(BANDS)]
+    buckets = materialize(heard.select("user_id", F.explode(F.array(*bands)).alias("bucket")), "listener-buckets")
+    pairs = buckets.join(buckets.withColumnRenamed("user_id", "other_user_id"), "bucket").where("user_id < other_user_id")
+    pairs = pairs.select("user_id", "other_user_id").distinct()
+    others = heard.select(F.col("user_id").alias("other_user_id"), F.col("songs").alias("other_songs"))
+    common = F.size(F.array_intersect("songs", "other_songs")).cast("bigint")
+    both = pairs.join(heard, "user_id").join(others, "other_user_id").withColumn("common_songs", common)
+    similarity = F.col("common_songs") / (F.size("songs") + F.size("other_songs") - F.col("common_songs"))
+    return both.select("user_id", "other_user_id", "common_songs", similarity.alias("similarity")).where(F.col("similarity") >= min_similarity)

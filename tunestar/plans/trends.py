@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunestar.functions import epoch_ms_to_start_time, round_half_away
+from tunestar.functions import epoch_ms_to_start_time, iso_week_start, round_half_away
 from tunestar.operators import plays_of
 from tunestar.plans.star import facts
 
@@ -128,3 +128,35 @@ SELECT make_timestamp(hour * 3600000000) AS hour_start, plays, expected, deviati
             WHEN expected - plays > 5 * greatest(deviation, 1) THEN 'outage' ELSE 'usual' END AS status
 FROM d
 """
+
+
+def songs_on_the_rise(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """Songs with more plays than in the ISO week before, ranked within each week by how many more.
+
+    The first week has none before it and is left out.
+    """
+    weekly = facts(events, songs).groupBy("song_id", iso_week_start("start_time").alias("week_start")).agg(F.count("*").alias("plays"))
+    first = weekly.agg(F.min("week_start").alias("first"))
+    before = weekly.select("song_id", F.date_add("week_start", 7).alias("week_start"), F.col("plays").alias("plays_before"))
+    grown = weekly.join(before, ["song_id", "week_start"], "left").withColumn("plays_before", F.coalesce("plays_before", F.lit(0).cast("bigint")))
+    grown = grown.withColumn("growth", F.col("plays") - F.col("plays_before")).where("growth > 0")
+    grown = grown.join(F.broadcast(first), F.col("week_start") > F.col("first"))  # one row
+    in_week = Window.partitionBy("week_start").orderBy(F.desc("growth"), "song_id")
+    names = songs.groupBy("song_id").agg(F.min(F.struct("title", "artist_name")).alias("name"))
+    ranked = grown.withColumn("rank", F.row_number().over(in_week)).join(names, "song_id")
+    return ranked.select("week_start", "rank", "song_id", "name.title", "name.artist_name", "plays", "plays_before", "growth")
+
+
+SONGS_ON_THE_RISE_SQL = """
+WITH f AS (
+  SELECT DISTINCT date_trunc('second', make_timestamp(e.ts * 1000)) AS start_time,
+         CAST(NULLIF(e.userId, '') AS INTEGER) AS user_id, e.level, s.song_id, s.artist_id, e.sessionId, e.location, e.userAgent
+  FROM listen_events e JOIN song_catalog s ON e.song = s.title AND e.artist = s.artist_name WHERE e.page = 'NextSong'),
+w AS (SELECT song_id, CAST(date_trunc('week', start_time) AS DATE) AS week_start, count(*) AS plays FROM f GROUP BY 1, 2),
+g AS (SELECT w.*, coalesce(b.plays, 0) AS plays_before, w.plays - coalesce(b.plays, 0) AS growth
+      FROM w LEFT JOIN w b ON b.song_id = w.song_id AND b.week_start + 7 = w.week_start)
+SELECT week_start, CAST(row_number() OVER (PARTITION BY week_start ORDER BY growth DESC, g.song_id) AS INTEGER) AS rank,
+       g.song_id, c.title, c.artist_name, plays, plays_before, growth
+FROM g JOIN (SELECT DISTINCT song_id, title, artist_name FROM song_catalog) c ON c.song_id = g.song_id
+WHERE growth > 0 AND week_start > (SELECT min(week_start) FROM w)
+"""
