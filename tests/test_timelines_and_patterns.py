@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duck, normalized
 from tunestar import jobs
-from tunestar.plans import patterns, timelines, trends
+from tunestar.plans import builders, patterns, primitives, timelines, trends
+from tunestar.plans.warehouse import Warehouse
 
 SQL_CASES = {
     "songplays_with_user_history": timelines.SONGPLAYS_WITH_USER_HISTORY_SQL,
@@ -101,3 +102,37 @@ def test_matching_accounts(spark, sf001):
         got = {(r.user_id, r.other_user_id): (r.common_songs, r.similarity) for r in jobs.matching_accounts(spark, sf001, min_songs, least).collect()}
         assert got.items() <= want.items() and len(got) >= 0.9 * len(want)
     assert want
+
+
+# Epoch milliseconds with hour, day, ISO week, month, year and weekday (Sunday = 0), worked out by hand.
+DATES = [
+    (1546214399_999, (23, 30, 52, 12, 2018, 0)),  # Sunday, the last second of 2018-12-30
+    (1546214400_000, (0, 31, 1, 12, 2018, 1)),  # Monday 2018-12-31 is in week 1 of the next year
+    (1582934400_000, (0, 29, 9, 2, 2020, 6)),  # Saturday, leap day
+]
+
+
+def test_calendar_parts_of_known_dates(spark):
+    events = spark.createDataFrame([(ts,) for ts, _ in DATES], "ts long")
+    for i, part in enumerate(("hour", "day", "week", "month", "year", "weekday")):
+        got = [r[1] for r in primitives.calendar_part(events, part).orderBy("start_time").collect()]
+        assert got == [parts[i] for _, parts in DATES]
+
+
+def test_users_are_stored_in_order_and_artists_in_buckets(spark, sf0001):
+    wh = Warehouse(spark, artist_buckets=4)
+    wh.create()
+    songs, events = (spark.read.parquet(f"{sf0001}/{name}.parquet") for name in ("song_catalog", "listen_events"))
+    wh.append("users", builders.build_users(events, check=False))
+    wh.append("artists", builders.build_artists(songs))
+    place = ["_metadata.file_name", "_metadata.row_index"]
+    files = defaultdict(list)
+    for user_id, file, _ in sorted(spark.table(wh.name("users")).select("user_id", *place).collect(), key=lambda r: r[1:]):
+        files[file].append(user_id)
+    assert all(ids == sorted(ids) for ids in files.values())
+    ranges = sorted((ids[0], ids[-1]) for ids in files.values())
+    assert all(before[1] < after[0] for before, after in zip(ranges, ranges[1:], strict=False))
+    # Spark ends a file's name with its bucket.
+    bucket = F.regexp_extract("_metadata.file_name", r"_(\d+)\.", 1).cast("int")
+    stored = spark.table(wh.name("artists")).select(bucket.alias("file"), F.expr("pmod(hash(artist_id), 4)").alias("due"))
+    assert {tuple(r) for r in stored.distinct().collect()} == {(i, i) for i in range(4)}
