@@ -17,10 +17,12 @@ from tunestar.plans import (
     builders,
     deliveries,
     graph,
+    layout,
     models,
     patterns,
     primitives,
     sessions,
+    song_links,
     star,
     suggestions,
     timelines,
@@ -29,7 +31,7 @@ from tunestar.plans import (
     warehouse,
 )
 from tunestar.session import fresh_path, materialize
-from tunestar.sources import json_lines, read_input
+from tunestar.sources import json_lines, landed_lines, read_input
 from tunestar.streaming import events as stream_events
 from tunestar.streaming import staging as stream_staging
 from tunestar.streaming import state as stream_state
@@ -442,6 +444,41 @@ def erase_listeners(spark: SparkSession, input_dir: str, user_ids: list[int] | N
     return spark.createDataFrame(out, "table_name string, rows_before bigint, rows_removed bigint, rows_after bigint")
 
 
+def withdraw_delivery(spark: SparkSession, input_dir: str, log_date: str = "2024-12-16") -> DataFrame:
+    """Write the event log, users, time and fact tables without what only the log files of one day brought."""
+    events, catalogue = _t(spark, input_dir, "listen_events"), _t(spark, input_dir, "song_catalog")
+    loaded = {
+        "listen_events": events,
+        "users": materialize(builders.build_users(events, check=False), "users"),
+        "time": materialize(builders.build_time(events), "time"),
+        "songplays": materialize(builders.build_songplays(events, catalogue, check=False), "songplays"),
+    }
+    kept = upkeep.withdraw_delivery(*loaded.values(), catalogue, log_date)
+    out = []
+    for name, rows in kept.items():
+        before, after = loaded[name].count(), materialize(rows, f"{name}-kept").count()
+        out.append((name, before, before - after, after))
+    return spark.createDataFrame(out, "table_name string, rows_before bigint, rows_removed bigint, rows_after bigint")
+
+
+def cluster_songplays(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Store the fact so that filters on time, listener or song skip files, and return the range that each file covers."""
+    facts = builders.build_songplays(_t(spark, input_dir, "listen_events"), _t(spark, input_dir, "song_catalog"), check=False)
+    columns, path = ["start_time", "user_id", "song_id"], fresh_path(spark, "clustered-songplays")
+    layout.write_tiled(facts, "songplay_id", columns, path)
+    return layout.file_ranges(spark.read.parquet(path), columns).withColumnRenamed("rows", "facts")
+
+
+def link_plays_to_one_song(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each play with the one catalogue song that was heard."""
+    return song_links.link_plays_to_one_song(_t(spark, input_dir, "listen_events"), _t(spark, input_dir, "song_catalog"))
+
+
+def song_feedback(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Plays, likes, dislikes and playlist additions per song."""
+    return song_links.song_feedback(_t(spark, input_dir, "listen_events"))
+
+
 def reconcile_dimensions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Keys of the users, songs and artists tables that differ from what their sources hold now."""
     names = ("listen_events", "song_catalog", "known_users", "known_songs", "known_artists")
@@ -486,6 +523,11 @@ def _events_stream(spark: SparkSession, input_dir: str) -> DataFrame:
     return stream_events.table_stream(spark, input_dir, "listen_events", schemas.LISTEN_EVENTS)
 
 
+def follow_landing_folder(spark: SparkSession, input_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Take in the lines landed below ``input_dir`` since the last run with the same ``state_dir``; returns all taken in so far."""
+    return landed_lines.follow(spark, input_dir, state_dir or fresh_path(spark, "followed-folder"))
+
+
 def stream_dedupe_events(spark: SparkSession, input_dir: str) -> DataFrame:
     """The event stream with each distinct row passed on once."""
     stream_events.use_rocksdb_state(spark)

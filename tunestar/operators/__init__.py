@@ -1,7 +1,7 @@
 """Relational building blocks of the loads: matching, key handling and constraints."""
 
 from tunestar.operators.constraints import enforce_not_null, null_counts
-from tunestar.operators.keys import distinct_with_ids, not_in, subtract_rows
+from tunestar.operators.keys import distinct_with_ids, not_in, subtract_rows, with_ids
 from tunestar.operators.matching import match_plays, plays_of
 
 __all__ = [
@@ -12,4 +12,5 @@ __all__ = [
     "null_counts",
     "plays_of",
     "subtract_rows",
+    "with_ids",
 ]

@@ -34,7 +34,12 @@ def subtract_rows(df: DataFrame, existing: DataFrame, columns: list[str]) -> Dat
 
 
 def distinct_with_ids(df: DataFrame, id_col: str, start: int = 0) -> DataFrame:
-    """Distinct rows of ``df`` with gap-free 64-bit ids ``start, start + 1, ...``.
+    """Distinct rows of ``df`` with gap-free 64-bit ids ``start, start + 1, ...`` as ``with_ids`` gives them."""
+    return with_ids(df.distinct(), id_col, start)
+
+
+def with_ids(df: DataFrame, id_col: str, start: int = 0) -> DataFrame:
+    """Rows of ``df`` with gap-free 64-bit ids ``start, start + 1, ...``.
 
     The ids number the rows in the order of all columns, NULLs first, yet no step runs in a
     single task over the data. Rows are range-partitioned and sorted by every column, so that
@@ -43,7 +48,7 @@ def distinct_with_ids(df: DataFrame, id_col: str, start: int = 0) -> DataFrame:
     set of rows, so a task that runs again after an executor loss gives the same ids.
     """
     in_order = [F.col(c).asc_nulls_first() for c in df.columns]
-    rows = df.distinct().repartitionByRange(*in_order).sortWithinPartitions(*in_order)
+    rows = df.repartitionByRange(*in_order).sortWithinPartitions(*in_order)
     placed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()), "numbered-rows")
     # The upper bits of a place are its partition, the lower ones the row within it.
     part, row = F.shiftright("_place", 33), F.col("_place").bitwiseAND((1 << 33) - 1)

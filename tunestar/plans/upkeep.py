@@ -1,8 +1,10 @@
-"""Upkeep of loaded tables: repeated facts, erased listeners, and dimensions that fell behind."""
+"""Upkeep of loaded tables: repeated facts, erased listeners, withdrawn deliveries, and dimensions that fell behind."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunestar.plans import builders
@@ -60,3 +62,49 @@ def reconcile_dimensions(events: DataFrame, songs: DataFrame, users: DataFrame,
         .unionAll(changed_keys("songs", "song_id", known_songs, builders.song_rows(songs)))
         .unionAll(changed_keys("artists", "artist_id", artists, builders.artist_rows(songs)))
     )
+
+
+def delivered_on(log_date: str) -> Column:
+    """Whether an event came in a log file of that date (YYYY-MM-DD), whatever its own time."""
+    return F.coalesce(F.startswith("log_file", F.lit(f"log_data/{date.fromisoformat(log_date):%Y/%m/%d}/")), F.lit(False))
+
+
+def without_rows(table: DataFrame, gone: DataFrame) -> DataFrame:
+    """``table`` except rows equal to one of ``gone`` in the columns of ``gone``, NULLs equal."""
+    other = gone.select(*[F.col(c).alias(f"_gone_{c}") for c in gone.columns])
+    same = [table[c].eqNullSafe(other[f"_gone_{c}"]) for c in gone.columns]
+    return table.join(other, same, "left_anti")
+
+
+def withdraw_delivery(
+    events: DataFrame, users: DataFrame, time: DataFrame, songplays: DataFrame, songs: DataFrame, log_date: str
+) -> dict[str, DataFrame]:
+    """The tables without what only the log files of ``log_date`` brought; other facts keep their ids.
+
+    Only rows built from the withdrawn events can go. Of the other events, only those of the same listeners or seconds
+    can still support them, so the work beyond one pass over each table is that of the withdrawn day.
+    """
+    gone, rest = events.where(delivered_on(log_date)), events.where(~delivered_on(log_date))
+    second = F.floor(F.col("ts") / 1000)
+    same_listener = rest.join(gone.select("userId").distinct(), "userId", "left_semi")
+    same_second = rest.withColumn("_second", second).join(gone.select(second.alias("_second")).distinct(), "_second", "left_semi")
+    return {
+        "listen_events": rest,
+        "users": without_rows(users, builders.user_rows(gone).subtract(builders.user_rows(same_listener))),
+        "time": without_rows(time, builders.time_rows(gone).subtract(builders.time_rows(same_second))),
+        "songplays": without_rows(songplays, builders.songplay_rows(gone, songs).subtract(builders.songplay_rows(same_second, songs))),
+    }
+
+
+WITHDRAW_DELIVERY_SQL = """
+WITH e AS (SELECT *, coalesce(log_file LIKE 'log_data/2024/12/16/%', false) AS gone FROM listen_events),
+u AS (SELECT bool_and(gone) AS gone FROM e WHERE page = 'NextSong' GROUP BY NULLIF(userId, ''), firstName, lastName, gender, level),
+t AS (SELECT bool_and(gone) AS gone FROM e GROUP BY ts // 1000),
+f AS (SELECT bool_and(gone) AS gone FROM e JOIN song_catalog s ON e.song = s.title AND e.artist = s.artist_name
+      WHERE page = 'NextSong'
+      GROUP BY ts // 1000, NULLIF(userId, ''), level, song_id, artist_id, sessionId, location, userAgent),
+a AS (SELECT 'listen_events' AS table_name, gone FROM e UNION ALL SELECT 'users', gone FROM u
+      UNION ALL SELECT 'time', gone FROM t UNION ALL SELECT 'songplays', gone FROM f)
+SELECT table_name, count(*) AS rows_before, count(*) FILTER (WHERE gone) AS rows_removed, count(*) FILTER (WHERE NOT gone) AS rows_after
+FROM a GROUP BY table_name
+"""
