@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 import pytest
 
@@ -28,6 +29,15 @@ CASES = {
     "preformatted": ("<pre>if x:\n    y</pre>", "if x:\n    y"),
     "unclosed": ("<p>a <b>b", "a b"),
     "stray end tags": ("</div></p>a</td>b", "ab"),
+    "stray end tags in cells": ("<table><tr><td>a</div><td>b</span></p><tr><td>ccc</ul><td>d</table>", "a    b\nccc  d"),
+    "end tags of an outer table": ("<table><tr><td>a<table><tr><td>b</table></td><td>c</table>", "a  c\n\nb"),
+    "cells over several rows": ("<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td>d<td>e</table>", "a  b\n   c\nd  e"),
+    "formulas, drawings and choices": (
+        "<math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>tex</annotation></math> <svg><title>t</title><text>label</text></svg>"
+        "<select><option>one<option>two</select>", "x=2 label\none\ntwo",
+    ),
+    "visible within hidden": ("a <p style='visibility:hidden'>b <i style='visibility: visible'>c</i> d</p>", "a\n\nc"),
+    "unfinished tag": ("a &amp; b > c &lt; <a href='x", "a & b > c <"),
     "plain": ("just text < 3", "just text < 3"),
     "empty": ("", ""),
 }
@@ -45,6 +55,24 @@ def test_deep_and_long_pages():
     assert len(page_text("<p>word</p>" * 50_000).split()) == 50_000
 
 
+BROKEN = {
+    "unfinished tags": "<a " * 300_000,
+    "cells after open blocks": "<div>" * 50_000 + "<td>" * 50_000,
+    "end tags without a start": "<p>" + "<table><td>" * 20_000 + "</p></div>" * 50_000,
+    "comments without an end": "<!-- a>" * 100_000,
+    "sections without an end": "<![CDATA[ a>" * 50_000,
+    "a long cell above many rows": "<table><tr><td>" + "x" * 200_000 + "<td>y" + "<tr><td>a<td>b" * 20_000,
+}
+
+
+@pytest.mark.parametrize("name", BROKEN)
+def test_broken_pages_take_time_in_proportion_to_their_length(name):
+    start = time.process_time()
+    text = page_text(BROKEN[name])
+    assert time.process_time() - start < 10
+    assert len(text) < 100 * len(BROKEN[name])
+
+
 def test_no_word_is_lost(spark, sf0001):
     """Every word outside of tags, scripts, styles and the head is in the rendered text, in order."""
     found = {r.page_id: r.text for r in extract_pages(spark, sf0001).collect()}

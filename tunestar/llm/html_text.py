@@ -8,8 +8,11 @@ markers and tables with aligned columns.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from html import unescape
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -20,7 +23,9 @@ from tunestar.llm.pieces import bounded
 from tunestar.sources.tables import read_input
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-INVISIBLE = set("head script style template noscript title iframe object canvas svg math datalist audio video select".split())
+INVISIBLE = set(
+    "head script style template noscript title iframe object canvas datalist audio video desc defs metadata annotation annotation-xml".split()
+)
 # Elements set apart by a blank line, and those that only start a new line.
 APART = set("article blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre table ul".split())
 LINES = set(
@@ -36,10 +41,18 @@ ENDS = (
     | {"tr": (("tr", "td", "th", "caption"), ("table",))}
     | {tag: (("thead", "tbody", "tfoot", "tr", "td", "th", "caption"), ("table",)) for tag in ("thead", "tbody", "tfoot")}
 )
-HIDDEN_STYLE = re.compile(r"(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.IGNORECASE)
+# An end tag ends no element outside of its cell, and one of a part of a table none outside of that table.
+TABLE_PARTS = set("caption thead tbody tfoot tr td th".split())
+NOT_SHOWN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.IGNORECASE)
+# Starts and ends of what the parser searches to its end: comments and marked sections.
+SECTIONS = ((re.compile(r"<!--"), re.compile(r"--\s*>")), (re.compile(r"<!\["), re.compile(r"\]\s*-?-?\s*>")))
+UNFINISHED_TAG = re.compile(r"<[a-zA-Z/!?]")
 BLANKS = re.compile(r"[ \t\n\r\f]+")
-# HTML allows no wider cells.
+# HTML allows no wider cells. Cells that reach into later rows keep their place free in as many columns.
 WIDEST_CELL = 1000
+# Lines are padded up to this many characters, so that one long cell doesn't widen every row of a long table.
+WIDEST_PADDING = 2000
 
 
 @dataclass
@@ -48,9 +61,18 @@ class Node:
     attributes: dict[str, str | None] = field(default_factory=dict)
     children: list[Node | str] = field(default_factory=list)
 
-    def visible(self) -> bool:
-        of = self.attributes
-        return self.tag not in INVISIBLE and "hidden" not in of and not HIDDEN_STYLE.search(of.get("style") or "")
+    def left_out(self) -> bool:
+        """Whether neither the element nor anything in it is seen."""
+        return self.tag in INVISIBLE or "hidden" in self.attributes or bool(NOT_SHOWN.search(self.attributes.get("style") or ""))
+
+    def visible(self, inherited: bool) -> bool:
+        """Whether the element's own text is seen; unlike elements left out, a hidden one can have visible children."""
+        said = VISIBILITY.findall(self.attributes.get("style") or "")
+        return said[-1].lower() == "visible" if said else inherited
+
+    def span(self, attribute: str) -> int:
+        number = re.match(r"\d{1,5}", self.attributes.get(attribute) or "")
+        return max(int(number[0]), 1) if number else 1
 
 
 class TreeBuilder(HTMLParser):
@@ -60,29 +82,26 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("html")
         self.open = [self.root]
-        self.count = {"html": 1}  # open elements by tag
+        self.places: dict[str, list[int]] = defaultdict(list)  # of open elements in that list, by tag
 
     def _end(self, upto: int) -> None:
         for node in self.open[upto:]:
-            self.count[node.tag] -= 1
+            self.places[node.tag].pop()
         del self.open[upto:]
 
+    def _border(self, borders: tuple[str, ...]) -> int:
+        return max((self.places[b][-1] for b in borders if self.places[b]), default=0)
+
     def _end_implied(self, tags: tuple[str, ...], borders: tuple[str, ...]) -> None:
-        if not any(self.count.get(t) for t in tags):
-            return
-        outermost = None
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag in borders:
-                break
-            if self.open[i].tag in tags:
-                outermost = i
-        if outermost:
-            self._end(outermost)
+        border = self._border(borders)
+        inner = [self.places[t][bisect_right(self.places[t], border)] for t in tags if self.places[t] and self.places[t][-1] > border]
+        if inner:
+            self._end(min(inner))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in ("html", "body") and self.count.get(tag):
+        if tag == "html" or (tag == "body" and self.places[tag]):
             return
-        if self.count.get("head") and (tag == "body" or tag in APART or tag in LINES):
+        if self.places["head"] and (tag == "body" or tag in APART or tag in LINES):
             self._end_implied(("head",), ())
         if tag in ENDS:
             self._end_implied(*ENDS[tag])
@@ -93,12 +112,13 @@ class TreeBuilder(HTMLParser):
     def _add(self, node: Node, stays: bool = True) -> None:
         self.open[-1].children.append(node)
         if stays:
+            self.places[node.tag].append(len(self.open))
             self.open.append(node)
-            self.count[node.tag] = self.count.get(node.tag, 0) + 1
 
     def handle_endtag(self, tag: str) -> None:
-        if self.count.get(tag) and tag not in ("html", "body"):
-            self._end(next(i for i in range(len(self.open) - 1, -1, -1) if self.open[i].tag == tag))
+        borders = () if tag == "table" else ("table",) if tag in TABLE_PARTS else ("td", "th", "caption", "table")
+        if tag not in ("html", "body") and self.places[tag] and self.places[tag][-1] > self._border(borders):
+            self._end(self.places[tag][-1])
 
     def handle_data(self, data: str) -> None:
         self.open[-1].children.append(data)
@@ -140,13 +160,18 @@ class Page:
         return "".join(self.parts)
 
 
-def align(rows: list[list[tuple[str, int]]]) -> str:
-    """Rows of (text, columns spanned) as lines with each column as wide as its widest cell."""
+def align(rows: list[list[tuple[str, int, int]]]) -> str:
+    """Rows of (text, columns spanned, rows spanned) as lines with each column as wide as its widest cell."""
     widths: dict[int, int] = {}
+    free_from: dict[int, int] = {}  # the row from which a column is free of cells that began above
     placed, spanning = [], []
-    for row in rows:
+    for number, row in enumerate(rows):
         at, cells = 0, []
-        for text, span in row:
+        for text, span, down in row:
+            while free_from.get(at, 0) > number:
+                at += 1
+            if down > 1:
+                free_from.update(dict.fromkeys(range(at, min(at + span, WIDEST_CELL)), number + down))
             lines = text.split("\n")
             cells.append((at, lines))
             if span == 1:
@@ -162,7 +187,7 @@ def align(rows: list[list[tuple[str, int]]]) -> str:
             widths[last] = widths.get(last, 0) + wide - max(room, 0)
     starts, start = {}, 0
     for column in range(max((c[-1][0] for c in placed if c), default=-1) + 1):
-        starts[column] = start
+        starts[column] = min(start, WIDEST_PADDING)
         start += widths[column] + 2 if column in widths else 0
     lines = []
     for cells in placed:
@@ -178,12 +203,13 @@ def align(rows: list[list[tuple[str, int]]]) -> str:
 
 def render(root: Node) -> str:
     """The visible text below ``root``. The walk keeps its own stack, so any depth of nesting will do."""
-    pages, tables, lists, pre = [Page()], [], [], 0
+    pages, tables, lists, pre, seen = [Page()], [], [], 0, [True]
     work: list[tuple[str, Node | str]] = [("enter", root)]
     while work:
         step, node = work.pop()
         if isinstance(node, str):
-            pages[-1].layout(node) if pre else pages[-1].words(node)
+            if seen[-1]:
+                pages[-1].layout(node) if pre else pages[-1].words(node)
             continue
         tag = node.tag
         cell = tag in ("td", "th") and tables
@@ -191,15 +217,17 @@ def render(root: Node) -> str:
         if tag in ("ul", "ol") and (len(lists) > (step == "leave")):
             gap = 1  # a list within a list
         if step == "enter":
-            if not node.visible():
+            if node.left_out():
                 continue
             if tag == "br":
                 pages[-1].gap += 1
                 pages[-1].space = False
                 continue
             if tag == "img":
-                pages[-1].words(f" {node.attributes.get('alt') or ''} ")
+                if node.visible(seen[-1]):
+                    pages[-1].words(f" {node.attributes.get('alt') or ''} ")
                 continue
+            seen.append(node.visible(seen[-1]))
             if cell:
                 pages.append(Page())
             elif gap:
@@ -219,13 +247,12 @@ def render(root: Node) -> str:
             work.append(("leave", node))
             work += [("enter", child) for child in reversed(node.children)]
             continue
+        seen.pop()
         if cell:
-            span = re.match(r"\d{1,4}", node.attributes.get("colspan") or "1")
-            wide = min(max(int(span[0]) if span else 1, 1), WIDEST_CELL)
             text = pages.pop().text()
             if not tables[-1]:
                 tables[-1].append([])
-            tables[-1][-1].append((text, wide))
+            tables[-1][-1].append((text, min(node.span("colspan"), WIDEST_CELL), node.span("rowspan")))
             continue
         if tag == "table":
             pages[-1].layout(align(tables.pop()))
@@ -241,10 +268,17 @@ def render(root: Node) -> str:
 
 
 def page_text(html: str | None) -> str:
-    """The visible text of a page; empty for null, empty and text-free pages."""
+    """The visible text of a page; empty for null, empty and text-free pages. Comments without an end count as text."""
+    html = html or ""
+    for start, end in SECTIONS:
+        last = max((found.end() for found in end.finditer(html)), default=0)
+        html = html[:last] + start.sub("", html[last:])
     builder = TreeBuilder()
-    builder.feed(html or "")
+    markup, end, rest = html.rpartition(">")
+    builder.feed(markup + end)
     builder.close()
+    # No tag ends in the rest. The parser would look for an end from each start anew.
+    builder.handle_data(unescape(UNFINISHED_TAG.split(rest, maxsplit=1)[0]))
     return render(builder.root)
 
 
