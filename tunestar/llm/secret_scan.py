@@ -38,10 +38,30 @@ ENCODINGS = {
 }
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 
+# Texts are scanned in pieces, so that time grows with their length. A piece ends after a character that is in no
+# secret, or at a space between two words: no match of any pattern above reaches across.
+PIECE_CHARS = 16_384
+PIECE = rf"""(?s).{{1,{PIECE_CHARS}}}+.*?(?:[^A-Za-z0-9+/_.=:"'\x20-]|(?<=[A-Za-z0-9])\x20(?=[A-Za-z0-9])|\z)"""
+
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 REPLACEMENT = "[secret]"
 
 
+def pieces(text: Column) -> Column:
+    """(at, text) of each piece of a text, ``at`` being the number of code points before it."""
+
+    def placed(parts: Column) -> Column:
+        ends = F.aggregate(parts, F.array(F.lit(0)), lambda a, part: F.concat(a, F.array(F.element_at(a, -1) + F.char_length(part))))
+        return let(ends, lambda e: F.transform(parts, lambda part, i: F.struct(F.get(e, i).alias("at"), part.alias("text"))))
+
+    return let(F.regexp_extract_all(text, F.lit(PIECE), F.lit(0)), placed)
+
+
+def moved(spans: Column, by: Column) -> Column:
+    """The spans with their places counted from ``by`` code points earlier."""
+    return F.transform(spans, lambda x: F.struct((x["start"] + by).alias("start"), x["kind"].alias("kind"), (x["end"] + by).alias("end")))
+
+
 def located(text: Column, pattern: str, kind: str) -> Column:
     """(start, kind, end, found) of each match in code points, leftmost first and not overlapping.
 
@@ -111,15 +131,20 @@ def randomness(found: Column) -> Column:
         def in_order(v: Column) -> Column:
             total = lambda f: F.aggregate(F.transform(v, f), F.lit(0.0), lambda a, x: a + x)
             after = lambda i: F.get(v, i + 1)
-            high = total(lambda x, i: F.when(x > 0, 1.0).otherwise(0.0))
-            turns = total(lambda x, i: F.when((x > 0) != (after(i) > 0), 1.0).otherwise(0.0))
-            mean = 2 * high * (n - high) / n
+            sums = F.struct(
+                total(lambda x, i: F.when(x > 0, 1.0).otherwise(0.0)).alias("high"),
+                total(lambda x, i: F.when((x > 0) != (after(i) > 0), 1.0).otherwise(0.0)).alias("turns"),
+                total(lambda x, i: F.coalesce(x * after(i), F.lit(0.0))).alias("products"),
+                total(lambda x, i: x * x).alias("power"),
+            )
+            return let(sums, least_likely)
+
+        def least_likely(sums: Column) -> Column:
+            mean = 2 * sums["high"] * (n - sums["high"]) / n
             deviation = F.sqrt(F.greatest(mean * (mean - 1) / (n - 1), F.lit(1e-9)))
             # All on one side of the alphabet: as unlikely as n equal coin tosses.
-            runs = F.when(mean == 0, F.pow(F.lit(2.0), 1 - n)).otherwise(2 * upper_tail(F.abs(turns - mean) / deviation))
-            products = total(lambda x, i: F.coalesce(x * after(i), F.lit(0.0)))
-            power = F.greatest(total(lambda x, i: x * x), F.lit(1e-9))
-            serial = 2 * upper_tail(F.abs(products / power) * F.sqrt(n))
+            runs = F.when(mean == 0, F.pow(F.lit(2.0), 1 - n)).otherwise(2 * upper_tail(F.abs(sums["turns"] - mean) / deviation))
+            serial = 2 * upper_tail(F.abs(sums["products"] / F.greatest(sums["power"], F.lit(1e-9))) * F.sqrt(n))
             return F.least(F.lit(1.0), 3 * F.least(uniform, runs, serial))
 
         return let(values, in_order)
@@ -127,10 +152,15 @@ def randomness(found: Column) -> Column:
     return F.when(F.char_length(digits) > 2, let(F.struct(digits.alias("digits"), alphabet.alias("alphabet")), battery)).otherwise(0.0)
 
 
-def tested_strings(text: Column) -> Column:
-    """(start, end, length_class, level) of each tested string; the level is its p-value in tenths of powers of ten."""
+def tested_strings(text: Column, known: Column | None = None) -> Column:
+    """(start, end, length_class, level) of each tested string; the level is its p-value in tenths of powers of ten.
+
+    Strings that touch one of the ``known`` spans are left out.
+    """
     several_kinds = lambda x: x["found"].rlike("[A-Za-z]") & (x["found"].rlike("[0-9]") | (x["found"].rlike("[a-z]") & x["found"].rlike("[A-Z]")))
     mixed = F.filter(located(text, TESTED, "random"), several_kinds)
+    if known is not None:
+        mixed = F.filter(mixed, lambda t: ~F.exists(known, lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
 
     def test(x: Column) -> Column:
         size = x["end"] - x["start"]
@@ -149,7 +179,8 @@ def clearance_levels(texts: DataFrame, false_clearance: float = FALSE_CLEARANCE)
     The counts behind it cover every tested string of ``texts``; there are at most as many as
     classes times steps, so they are small enough for the driver at any input size.
     """
-    tested = texts.select(F.explode(tested_strings(F.coalesce("text", F.lit("")))).alias("t"))
+    parts = texts.select(F.explode(pieces(F.coalesce("text", F.lit("")))["text"]).alias("text"))
+    tested = parts.select(F.explode(tested_strings(F.col("text"))).alias("t"))
     counts = tested.groupBy("t.length_class", "t.level").count().collect()
     levels = []
     for of_length in range(len(LENGTH_CLASSES) + 1):
@@ -172,23 +203,35 @@ def scan(documents: DataFrame, false_clearance: float = FALSE_CLEARANCE) -> Data
     scanned row by row. The texts are read twice: once to set the clearance levels.
     """
     levels = F.array(*map(F.lit, clearance_levels(documents, false_clearance)))
-    text = F.coalesce("text", F.lit(""))
 
-    def with_random(known: Column) -> Column:
-        new = lambda t: (t["level"] < F.get(levels, t["length_class"])) & ~F.exists(
-            known, lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])
-        )
-        random = F.transform(
-            F.filter(tested_strings(text), new), lambda t: F.struct(t["start"], F.lit(KINDS.index("random")), t["end"])
-        )
-        return F.struct(known.alias("base"), F.sort_array(F.concat(known, random.cast(SPANS))).alias("all"))
+    def spans_of(piece: Column) -> Column:
+        def with_random(known: Column) -> Column:
+            random = F.transform(
+                F.filter(tested_strings(piece["text"], known), lambda t: t["level"] < F.get(levels, t["length_class"])),
+                lambda t: F.struct(t["start"], F.lit(KINDS.index("random")), t["end"]),
+            )
+            every = F.sort_array(F.concat(known, random.cast(SPANS)))
+            return F.struct(moved(known, piece["at"]).alias("base"), moved(every, piece["at"]).alias("all"))
+
+        return let(known_spans(piece["text"]), with_random)
 
-    found = documents.withColumn("_found", let(known_spans(text), with_random))
-    return found.withColumns({"base_spans": F.col("_found.base"), "spans": F.col("_found.all")}).drop("_found")
+    found = documents.withColumn("_found", F.transform(pieces(F.coalesce("text", F.lit(""))), spans_of))
+    return found.withColumns({"base_spans": F.flatten("_found.base"), "spans": F.flatten("_found.all")}).drop("_found")
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """The text with each span, or run of overlapping spans, replaced by a fixed note."""
+    """The text with each span that ``scan`` found, or run of overlapping spans, replaced by a fixed note."""
+
+    def without(piece: Column) -> Column:
+        end = piece["at"] + F.char_length(piece["text"])
+        inside = F.filter(spans, lambda x: (x["start"] >= piece["at"]) & (x["start"] < end))
+        return let(moved(inside, -piece["at"]), lambda own: redact_piece(piece["text"], own))
+
+    return F.when(F.size(spans) > 0, F.array_join(F.transform(pieces(text), without), "")).otherwise(text)
+
+
+def redact_piece(text: Column, spans: Column) -> Column:
+    """``redact`` for a short text."""
 
     def merge(merged: Column, x: Column) -> Column:
         last = F.get(merged, F.size(merged) - 1)
