@@ -80,3 +80,15 @@ def test_planted_passages(spark, sf001):
     assert want
     assert want <= found
     assert len(found - want) <= 0.1 * len(want)
+
+
+def test_a_document_with_the_whole_benchmark_and_a_common_phrase(spark):
+    # Made-up questions that all open and end alike.
+    words = ["".join(chr(97 + (i * 7 + k * k) % 26) for k in range(3 + i % 5)) + chr(97 + i % 26) for i in range(400)]
+    body = lambda i: " ".join(words[(i * 31 + k * (i % 11 + 1)) % 400] for k in range(8))
+    opening, end = "which of the following statements is true about", "choose the one best answer from the list below"
+    items = [(i, f"{opening} {body(i)} {end}") for i in range(2_000)]
+    docs = [(1, " ".join(t for _, t in items), "x"), (2, f"{opening} something else. {end}", "x"), (3, f"{PROSE} {items[5][1]}", "x")]
+    found = set(pairs(spark, docs, items))
+    assert {(1, i) for i, _ in items} | {(3, 5)} <= found
+    assert not any(doc == 2 for doc, _ in found)

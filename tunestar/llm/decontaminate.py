@@ -1,8 +1,9 @@
 """Finding benchmark items in a corpus, also when their numbers, names or units were changed.
 
 Texts are reduced to templates: numbers, names and units become typed placeholders. Windows of
-template words are hashed and joined with those of the benchmark. Where enough of an item's
-windows are found in a document, the values behind the placeholders are compared: a re-parameterised
+template words are hashed and joined with the rarest windows of each benchmark item, of which a
+copy must hold at least one; the item's other windows are then looked up in the documents found.
+Where there are enough of them, the values behind the placeholders are compared: a re-parameterised
 copy replaces each value in the same way throughout, a chance match does not.
 """
 
@@ -75,11 +76,12 @@ def template_windows(text: Column, width: int) -> Column:
     return let(marked(text), lambda m: F.concat(*(let(template_words(template(m, openers)), whole) for openers in READINGS)))
 
 
-def benchmark_windows(benchmark: DataFrame, width: int) -> DataFrame:
-    """Distinct (item_id, openers, hash, n_windows) that identify each item in each reading.
+def benchmark_windows(benchmark: DataFrame, width: int, least_share: float) -> DataFrame:
+    """Distinct (item_id, openers, hash, n_windows, rare) that identify each item in each reading.
 
     Windows of mostly placeholders would match anywhere, so they only count for items that
-    have no others.
+    have no others. Whoever holds a ``least_share`` of an item's windows holds one of its ``rare``
+    ones: those that the fewest items have, one more than may be missing.
     """
     reading = lambda openers: F.struct(F.lit(openers).alias("openers"), template_words(template(marked(F.col("text")), openers)).alias("w"))
     key = ["item_id", "openers"]
@@ -91,11 +93,15 @@ def benchmark_windows(benchmark: DataFrame, width: int) -> DataFrame:
     rows = rows.select(*key, F.xxhash64("w").alias("hash"), (2 * literal > F.size("w")).alias("telling")).distinct()
     of_item = Window.partitionBy(*key)
     rows = rows.withColumn("any", F.max("telling").over(of_item)).where(F.col("telling") | ~F.col("any"))
-    return rows.select(*key, "hash", F.count("*").over(of_item).alias("n_windows"))
+    rows = rows.select(*key, "hash", F.count("*").over(of_item).alias("n_windows"))
+    rows = rows.join(rows.groupBy("hash").agg(F.count("*").alias("n_items")), "hash")
+    place = F.row_number().over(of_item.orderBy("n_items", "hash"))
+    may_miss = F.col("n_windows") - F.ceil(least_share * F.col("n_windows"))
+    return rows.select(*key, "hash", "n_windows", (place <= may_miss + 1).alias("rare"))
 
 
 def slot_rows(texts: DataFrame, key: str, width: int) -> DataFrame:
-    """(key, text_hash, openers, hash, at, slots): where each template window starts and the values behind its placeholders."""
+    """(key, text_hash, openers, hash, at, slots): where each window with placeholders starts and the values behind them."""
     text = F.col("text")
     reading = lambda openers: F.struct(
         F.lit(openers).alias("openers"), template_words(template(marked(text), openers)).alias("t"), raw_words(text).alias("raw")
@@ -106,6 +112,7 @@ def slot_rows(texts: DataFrame, key: str, width: int) -> DataFrame:
     size = F.size("t")
     rows = rows.select(*key_columns, "t", "raw", F.explode(indexes(1, F.greatest(size - (width - 1), F.least(size, F.lit(1))))).alias("at"))
     rows = rows.select(*key_columns, "at", F.slice("t", F.col("at"), width).alias("t"), F.slice("raw", F.col("at"), width).alias("raw"))
+    rows = rows.where(F.arrays_overlap("t", F.array(*map(F.lit, (NUMBER, NAME, UNIT)))))
     value = lambda word, i: F.when(word.isin(NUMBER, NAME, UNIT), F.lower(F.get("raw", i)))
     return rows.select(*key_columns, "at", F.xxhash64("t").alias("hash"), F.transform("t", value).alias("slots"))
 
@@ -122,8 +129,8 @@ def slot_consistency(pairs: DataFrame, documents: DataFrame, benchmark: DataFram
     copy = ["doc_id", "item_id", "openers", "text_hash", "shift"]
     slots = (
         pairs.select("doc_id", "item_id", "openers")
-        .join(inside, ["doc_id", "openers"])
-        .join(items, ["item_id", "openers", "hash"])
+        .join(items, ["item_id", "openers"])
+        .join(inside, ["doc_id", "openers", "hash"])
         .select(*copy[:-1], (F.col("at") - F.col("item_at")).alias("shift"), F.explode(F.arrays_zip("item_slots", "slots")).alias("s"))
         .where("s.item_slots IS NOT NULL")
     )
@@ -151,13 +158,16 @@ def contaminated(
     """
     documents = documents.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
     benchmark = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text")
-    wanted = materialize(benchmark_windows(benchmark, width), "benchmark-windows")
-    lookup = F.broadcast(wanted) if wanted.count() <= MOST_SENT_WINDOWS else wanted
-    inside = documents.select("doc_id", F.explode(template_windows(F.col("text"), width)).alias("hash"))
+    wanted = materialize(benchmark_windows(benchmark, width, least_share), "benchmark-windows")
+    rare = wanted.where("rare").select("hash", "item_id", "openers")
+    lookup = F.broadcast(rare) if rare.count() <= MOST_SENT_WINDOWS else rare
+    hashes = lambda texts: texts.select("doc_id", F.explode(template_windows(F.col("text"), width)).alias("hash"))
+    likely = materialize(hashes(documents).join(lookup, "hash").select("doc_id", "item_id", "openers").distinct(), "likely-items")
+    inside = hashes(documents.join(likely.select("doc_id").distinct(), "doc_id", "left_semi")).distinct()
     pairs = (
-        inside.join(lookup, "hash")
+        inside.join(likely.join(wanted, ["item_id", "openers"]), ["doc_id", "hash"])
         .groupBy("doc_id", "item_id", "openers")
-        .agg(F.count_distinct("hash").alias("found_windows"), F.first("n_windows").alias("item_windows"))
+        .agg(F.count("*").alias("found_windows"), F.first("n_windows").alias("item_windows"))
         .where(F.col("found_windows") >= least_share * F.col("item_windows"))
     )
     pairs = materialize(pairs, "contained-items")
