@@ -267,7 +267,9 @@ def written(spans: Column) -> Column:
 def find_secrets(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every document's secrets: counts by pattern, a digest of the pattern spans, and all spans."""
     found = scan(read_input(spark, input_dir, "documents").select("doc_id", "text"))
-    counts = [
-        F.size(F.filter("base_spans", lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)
-    ]
+
+    def count_of(kind: int) -> Column:
+        return F.size(F.filter("base_spans", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{KINDS[kind]}")
+
+    counts = [count_of(kind) for kind in range(3)]
     return found.select("doc_id", *counts, F.sha2(written(F.col("base_spans")), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
