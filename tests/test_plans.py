@@ -7,7 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from tunestar import jobs
-from tunestar.operators import distinct_with_ids
+from tunestar.operators import distinct_rows_with, distinct_with_ids
 from tunestar.plans import builders
 from tunestar.sources import json_lines
 from tunestar.plans.warehouse import Warehouse
@@ -76,3 +76,18 @@ def test_date_range_reads_only_its_partitions(spark, sf001):
     assert "PartitionFilters" in plan
     days = {re.search(r"start_date=(\d{4}-\d{2}-\d{2})", f).group(1) for f in one_week.inputFiles()}
     assert days and days <= {f"2024-10-{d}" for d in range(14, 21)}
+
+
+def test_repeated_rows_are_dropped_without_shuffling_whole_rows(spark):
+    rows = [(1, "a", None), (1, "a", None), (1, None, "a"), (1, "b", "c"), (2, "a", None)]
+    wide = spark.createDataFrame(rows, "ts long, song string, artist string")
+    kept = distinct_rows_with(wide, "ts")
+    assert sorted(r.ts for r in kept.collect()) == [1, 1, 1, 2]
+    for line in _final_plan(kept).splitlines():
+        assert "Exchange" not in line or "song" not in line and "artist" not in line
+
+
+def test_hourly_report_shuffles_no_texts(spark, sf001):
+    plan = _final_plan(jobs.unusual_hours(spark, sf001))
+    aggregates = [line for line in plan.splitlines() if "HashAggregate(keys=" in line]
+    assert aggregates and not any("userAgent" in line.partition("functions=")[0] for line in aggregates)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunestar.functions import epoch_ms_to_start_time, iso_week_start, round_half_away
-from tunestar.operators import plays_of
+from tunestar.operators import distinct_rows_with, plays_of
 from tunestar.plans.star import facts
 
 HOUR_MS = 3_600_000
@@ -105,7 +105,7 @@ def unusual_hours(events: DataFrame, threshold: float = 5) -> DataFrame:
     What is usual is the median over all weeks, and how far plays stray from it is the median distance, so an
     outage or a burst hardly changes either. Hours without plays count as such.
     """
-    hourly = plays_of(events.distinct()).groupBy(F.floor(F.col("ts") / HOUR_MS).alias("hour")).agg(F.count("*").alias("plays"))
+    hourly = distinct_rows_with(plays_of(events), "ts").groupBy(F.floor(F.col("ts") / HOUR_MS).alias("hour")).agg(F.count("*").alias("plays"))
     span = hourly.agg(F.min("hour").alias("a"), F.max("hour").alias("b")).where("a IS NOT NULL")
     hours = span.select(F.explode(F.sequence("a", "b")).alias("hour")).join(hourly, "hour", "left")
     hours = hours.select("hour", F.coalesce("plays", F.lit(0)).cast("bigint").alias("plays"), F.pmod("hour", F.lit(168)).alias("slot"))
