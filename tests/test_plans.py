@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from tunestar import jobs
@@ -87,7 +88,8 @@ def test_repeated_rows_are_dropped_without_shuffling_whole_rows(spark):
         assert "Exchange" not in line or "song" not in line and "artist" not in line
 
 
-def test_hourly_report_shuffles_no_texts(spark, sf001):
-    plan = _final_plan(jobs.unusual_hours(spark, sf001))
+@pytest.mark.parametrize("report", ["unusual_hours", "paid_share_by_day"])
+def test_reports_drop_repeated_plays_by_narrow_rows(spark, sf001, report):
+    plan = _final_plan(getattr(jobs, report)(spark, sf001))
     aggregates = [line for line in plan.splitlines() if "HashAggregate(keys=" in line]
     assert aggregates and not any("userAgent" in line.partition("functions=")[0] for line in aggregates)

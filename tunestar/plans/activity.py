@@ -20,7 +20,7 @@ from tunestar.functions import (
     user_id_int,
     weekday_sunday_zero,
 )
-from tunestar.operators import plays_of
+from tunestar.operators import distinct_rows_with, plays_of
 
 
 def listener() -> Column:
@@ -32,8 +32,9 @@ def listeners() -> Column:
     return F.count_distinct(listener())
 
 
-def distinct_plays(events: DataFrame) -> DataFrame:
-    return plays_of(events.distinct())
+def distinct_plays(events: DataFrame, *columns: str) -> DataFrame:
+    """Each distinct play, with the given ``columns`` or all."""
+    return distinct_rows_with(plays_of(events), *(columns or events.columns))
 
 
 def daily_active_users(events: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ GROUP BY 1
 
 
 def paid_share_by_day(events: DataFrame) -> DataFrame:
-    plays = distinct_plays(events)
+    plays = distinct_plays(events, "ts", "level")
     return (
         plays.groupBy(epoch_ms_to_date("ts").alias("day"))
         .agg(F.count(F.lit(1)).alias("plays"), F.count_if(F.col("level") == "paid").alias("paid_plays"))
@@ -151,7 +152,7 @@ FROM (SELECT DISTINCT * FROM listen_events) WHERE page = 'NextSong' GROUP BY 1,
 
 def client_platforms(events: DataFrame) -> DataFrame:
     return (
-        distinct_plays(events)
+        distinct_plays(events, "userAgent", "userId")
         .groupBy(client_platform("userAgent").alias("platform"))
         .agg(F.count(F.lit(1)).alias("plays"), listeners().alias("listeners"))
     )
@@ -168,7 +169,7 @@ FROM (SELECT DISTINCT * FROM listen_events) WHERE page = 'NextSong' GROUP BY 1
 
 
 def top_songs_per_location(events: DataFrame, top: int = 3) -> DataFrame:
-    plays = distinct_plays(events).where(
+    plays = distinct_plays(events, "location", "song", "artist").where(
         F.col("song").isNotNull() & F.col("artist").isNotNull() & F.col("location").isNotNull()
     )
     counts = plays.groupBy("location", "song", "artist").agg(F.count(F.lit(1)).alias("plays"))
@@ -232,7 +233,7 @@ FROM (SELECT DISTINCT * FROM listen_events) GROUP BY page, level
 
 
 def repeat_listens(events: DataFrame, min_plays: int = 5) -> DataFrame:
-    plays = distinct_plays(events).where(
+    plays = distinct_plays(events, "userId", "song", "artist", "ts").where(
         (F.col("userId") != "") & F.col("song").isNotNull() & F.col("artist").isNotNull()
     )
     return (
