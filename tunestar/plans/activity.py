@@ -98,7 +98,7 @@ FROM (SELECT DISTINCT * FROM listen_events) WHERE page = 'NextSong' GROUP BY 1
 
 
 def listening_time_per_user(events: DataFrame) -> DataFrame:
-    plays = distinct_plays(events).where(F.col("userId") != "")
+    plays = distinct_plays(events, "userId", "length", "ts").where(F.col("userId") != "")
     return plays.groupBy("userId").agg(
         F.count(F.lit(1)).alias("plays"),
         F.sum(F.col("length").cast("double")).alias("seconds"),
