@@ -122,7 +122,7 @@ FROM (SELECT DISTINCT * FROM listen_events) WHERE page = 'NextSong' AND userId <
 
 
 def plays_by_location(events: DataFrame) -> DataFrame:
-    return distinct_plays(events).groupBy("location").agg(
+    return distinct_plays(events, "location", "userId").groupBy("location").agg(
         F.count(F.lit(1)).alias("plays"), listeners().alias("listeners")
     )
 
