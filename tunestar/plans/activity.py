@@ -136,7 +136,7 @@ FROM (SELECT DISTINCT * FROM listen_events) WHERE page = 'NextSong' GROUP BY loc
 def plays_by_hour_weekday(events: DataFrame) -> DataFrame:
     start = epoch_ms_to_start_time("ts")
     return (
-        distinct_plays(events)
+        distinct_plays(events, "ts", "userId")
         .groupBy(weekday_sunday_zero(start).alias("weekday"), F.hour(start).alias("hour"))
         .agg(F.count(F.lit(1)).alias("plays"), listeners().alias("listeners"))
     )
