@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tunestar import jobs
 from tunestar.operators import distinct_rows_with, distinct_with_ids
-from tunestar.plans import builders
+from tunestar.plans import builders, models
 from tunestar.sources import json_lines
 from tunestar.plans.warehouse import Warehouse
 
@@ -92,4 +92,9 @@ def test_repeated_rows_are_dropped_without_shuffling_whole_rows(spark):
 def test_reports_drop_repeated_plays_by_narrow_rows(spark, sf001, report):
     plan = _final_plan(getattr(jobs, report)(spark, sf001))
     aggregates = [line for line in plan.splitlines() if "HashAggregate(keys=" in line]
-    assert aggregates and not any("userAgent" in line.partition("functions=")[0] for line in aggregates)
+    assert aggregates and not any(re.search("user_?agent", line.partition("functions=")[0], re.I) for line in aggregates)
+
+
+def test_churn_features_carry_no_whole_rows(spark, sf001):
+    events, _ = _inputs(spark, sf001)
+    assert "userAgent" not in _final_plan(models.churn_features(events))
