@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tunestar.functions import epoch_ms_to_date
 from tunestar.functions.udfs import folded
-from tunestar.operators import plays_of
+from tunestar.operators import distinct_rows_with, plays_of
 from tunestar.plans import builders
 
 
@@ -247,7 +247,7 @@ FROM g
 
 def match_rate_by_day(events: DataFrame, songs: DataFrame) -> DataFrame:
     """Daily share of distinct plays that match at least one catalogue record."""
-    texts = plays_of(events.distinct()).groupBy(epoch_ms_to_date("ts").alias("play_date"), "song", "artist").agg(F.count(F.lit(1)).alias("n"))
+    texts = distinct_rows_with(plays_of(events), "ts", "song", "artist").groupBy(epoch_ms_to_date("ts").alias("play_date"), "song", "artist").agg(F.count(F.lit(1)).alias("n"))
     keys = _catalog_keys(songs).withColumn("_hit", F.lit(True))
     joined = texts.join(keys, (texts["song"] == keys["_k_song"]) & (texts["artist"] == keys["_k_artist"]), "left")
     return (
