@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunestar.functions import epoch_ms_to_start_time, user_id_int
-from tunestar.operators import plays_of
+from tunestar.operators import distinct_rows_with, plays_of
 from tunestar.operators.sequence import DEFAULT_CHUNK_MS, with_previous
 
 GAP_MS = 1_800_000
@@ -108,8 +108,8 @@ FROM n GROUP BY userId, sno
 
 def transitions(events: DataFrame) -> DataFrame:
     """Consecutive play pairs within each logged session, ordered by ts then itemInSession."""
-    plays = plays_of(events.distinct()).where(F.col("song").isNotNull() & F.col("artist").isNotNull())
-    plays = plays.select("userId", "sessionId", "ts", "itemInSession", "song", "artist")
+    plays = plays_of(events).where(F.col("song").isNotNull() & F.col("artist").isNotNull())
+    plays = distinct_rows_with(plays, "userId", "sessionId", "ts", "itemInSession", "song", "artist")
     prev = with_previous(plays, ["userId", "sessionId"], ["ts", "itemInSession"], ["song", "artist"])
     return prev.where(F.col("prev_exists")).select(
         "userId",
