@@ -16,9 +16,10 @@ from tunestar.operators import distinct_rows_with, plays_of
 from tunestar.plans import builders
 
 
-def facts(events: DataFrame, songs: DataFrame) -> DataFrame:
-    """The fact's rows without ids: one per distinct matched play."""
-    return builders.songplay_rows(events, songs).distinct()
+def facts(events: DataFrame, songs: DataFrame, *columns: str) -> DataFrame:
+    """The fact's rows without ids: one per distinct matched play, with the given ``columns`` or all."""
+    rows = builders.songplay_rows(events, songs)
+    return distinct_rows_with(rows, *columns) if columns else rows.distinct()
 
 
 def least_per_key(df: DataFrame, key: str, attrs: list[str]) -> DataFrame:

@@ -135,7 +135,7 @@ def songs_on_the_rise(events: DataFrame, songs: DataFrame) -> DataFrame:
 
     The first week has none before it and is left out.
     """
-    weekly = facts(events, songs).groupBy("song_id", iso_week_start("start_time").alias("week_start")).agg(F.count("*").alias("plays"))
+    weekly = facts(events, songs, "song_id", "start_time").groupBy("song_id", iso_week_start("start_time").alias("week_start")).agg(F.count("*").alias("plays"))
     first = weekly.agg(F.min("week_start").alias("first"))
     before = weekly.select("song_id", F.date_add("week_start", 7).alias("week_start"), F.col("plays").alias("plays_before"))
     grown = weekly.join(before, ["song_id", "week_start"], "left").withColumn("plays_before", F.coalesce("plays_before", F.lit(0).cast("bigint")))
