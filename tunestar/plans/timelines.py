@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunestar.functions import epoch_ms_to_start_time, round_half_away, user_id_int
-from tunestar.operators import plays_of
+from tunestar.operators import distinct_rows_with, plays_of
 from tunestar.operators.sequence import with_latest
 from tunestar.plans.sessions import VERSION_ORDER, user_versions
 from tunestar.plans.star import facts
@@ -55,7 +55,8 @@ def listening_together(events: DataFrame, span_ms: int = OVERLAP_SPAN_MS) -> Dat
     plays starts decides on them, so each pair of plays counts once.
     """
     end = F.col("ts") + round_half_away("length").cast("bigint") * 1000
-    plays = plays_of(events.distinct()).where("userId <> '' AND location IS NOT NULL").select(
+    plays = plays_of(events).where("userId <> '' AND location IS NOT NULL")
+    plays = distinct_rows_with(plays, "location", "userId", "ts", "length").select(
         "location", user_id_int("userId").alias("user_id"), "ts", end.alias("end")
     )
     spans = F.sequence(F.floor(F.col("ts") / span_ms), F.floor((F.col("end") - 1) / span_ms))
