@@ -95,7 +95,7 @@ def test_matching_accounts(spark, sf001):
     heard = defaultdict(set)
     for user, song in duck(sf001).execute(facts).fetchall():
         heard[user].add(song)
-    for min_songs, least in ((5, 0.3), (2, 0.3)):
+    for min_songs, least in ((5, 0.15), (5, 0.3), (2, 0.3)):
         listeners = sorted(u for u, songs in heard.items() if len(songs) >= min_songs)
         common = {(u, v): (len(heard[u] & heard[v]), len(heard[u] | heard[v])) for u, v in combinations(listeners, 2)}
         want = {pair: (n, n / total) for pair, (n, total) in common.items() if n / total >= least}

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.fpm import FPGrowth, PrefixSpan
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunestar.functions.udfs import HASHES, PLANES, set_sketches
+from tunestar.plans.builders import songplay_rows
 from tunestar.plans.star import facts
 from tunestar.session import materialize
 
@@ -55,22 +59,33 @@ def frequent_page_paths(events: DataFrame, min_share: float = 0.2) -> DataFrame:
     return found.select(F.flatten("sequence").alias("path"), F.col("freq").alias("sessions"), share.alias("share"))
 
 
-# Two listeners at the least similarity of 0.3 share both values of some band with a probability of 1 - (1 - 0.3^2)^40, or 98%.
-BANDS, BAND_ROWS = 40, 2
+def band_rows(min_similarity: float) -> int:
+    """How many MinHash values form a band, so that at least 95% of the pairs at ``min_similarity`` agree in some band."""
+    return next((r for r in (3, 2) if 1 - (1 - min_similarity**r) ** (HASHES // r) >= 0.95), 1)
 
 
 def matching_accounts(events: DataFrame, songs: DataFrame, min_songs: int = 5, min_similarity: float = 0.3) -> DataFrame:
     """Pairs of listeners who play much the same songs, with the songs they share of all that either plays.
 
-    Listeners meet in a bucket if the MinHash values of their song sets agree in a whole band; each pair is then
-    confirmed on the full sets. At ``min_similarity`` 0.3 nearly all pairs are found, above it more still.
+    Listeners meet in a bucket if the MinHash values of their song sets agree in a whole band. Pairs whose sizes or
+    sketches rule out ``min_similarity`` are dropped as they meet, and the others are confirmed on the full sets.
+    Over nine tenths of all such pairs are found.
     """
-    heard = facts(events, songs).where("user_id IS NOT NULL").groupBy("user_id").agg(F.collect_set("song_id").alias("songs"))
+    heard = songplay_rows(events, songs).where("user_id IS NOT NULL").select("user_id", "song_id").distinct()
+    heard = heard.groupBy("user_id").agg(F.collect_list("song_id").alias("songs"))
     heard = materialize(heard.where(F.size("songs") >= min_songs), "listener-songs")
-    least = lambda seed: F.array_min(F.transform("songs", lambda song: F.xxhash64(song, F.lit(seed))))
-    bands = [F.xxhash64(F.lit(band), *(least(BAND_ROWS * band + row) for row in range(BAND_ROWS))) for band in range(BANDS)]
-    buckets = materialize(heard.select("user_id", F.explode(F.array(*bands)).alias("bucket")), "listener-buckets")
-    pairs = buckets.join(buckets.withColumnRenamed("user_id", "other_user_id"), "bucket").where("user_id < other_user_id")
+    hashes = F.transform("songs", lambda song: F.xxhash64(song))
+    sketched = heard.select("user_id", F.size("songs").alias("n"), set_sketches(band_rows(min_similarity))(hashes).alias("s"))
+    words_each = HASHES // 64
+    words = [F.col("s.sketch")[i].alias(f"w{i}") for i in range(PLANES * words_each)]
+    buckets = materialize(sketched.select("user_id", "n", *words, F.explode("s.buckets").alias("bucket")), "listener-buckets")
+    others = buckets.select("bucket", *[F.col(c).alias(f"other_{c}") for c in buckets.columns if c != "bucket"])
+    # A MinHash value differs where either of its bits does. Equal values are as frequent as common songs, others agree by chance.
+    differing = [reduce(Column.bitwiseOR, (F.col(f"w{i + k * words_each}").bitwiseXOR(F.col(f"other_w{i + k * words_each}")) for k in range(PLANES))) for i in range(words_each)]
+    share = (1 - min_similarity) * (1 - 0.5**PLANES)
+    most = HASHES * share + 3 * (HASHES * share * (1 - share)) ** 0.5
+    alike = (F.least("n", "other_n") >= min_similarity * F.greatest("n", "other_n")) & (reduce(Column.__add__, map(F.bit_count, differing)) <= most)
+    pairs = buckets.join(others, "bucket").where((F.col("user_id") < F.col("other_user_id")) & alike)
     pairs = pairs.select("user_id", "other_user_id").distinct()
     others = heard.select(F.col("user_id").alias("other_user_id"), F.col("songs").alias("other_songs"))
     common = F.size(F.array_intersect("songs", "other_songs")).cast("bigint")
