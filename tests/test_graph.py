@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import pyarrow as pa
+
 from tests.conftest import assert_same_rows, duck
 from tunestar import jobs
+from tunestar.functions.udfs import most_similar_sets
 from tunestar.plans import graph
 
 
@@ -86,3 +89,16 @@ def test_pagerank_matches_power_iteration(spark, sf001):
     assert set(got) == nodes
     assert abs(sum(got.values()) - 1.0) < 1e-9
     assert max(abs(got[v] - rank[v]) for v in nodes) < 1e-10
+
+
+def test_most_similar_sets_are_those_of_a_full_comparison():
+    # Made-up sets over few members, so that many similarities are equal.
+    sets = [sorted({(i * k) % 23 for k in range(1, 2 + i % 7)}) for i in range(300)]
+    rows = [(left, i, s) for i, s in enumerate(sets) for left in (True, False) if left or i % 3]
+    got = most_similar_sets(4)(pa.table([*map(list, zip(*rows))], names=["left", "id", "members"])).to_pylist()
+    want = []
+    for a, x in enumerate(map(set, sets)):
+        common = ((len(x & set(sets[b])), len(x | set(sets[b])), b) for b in range(len(sets)) if b % 3)
+        best = sorted((-n / total, b, n) for n, total, b in common if n)[:4]
+        want += [{"a": a, "b": b, "similarity": -s, "common": n} for s, b, n in best]
+    assert got == want
