@@ -88,7 +88,7 @@ def test_repeated_rows_are_dropped_without_shuffling_whole_rows(spark):
         assert "Exchange" not in line or "song" not in line and "artist" not in line
 
 
-@pytest.mark.parametrize("report", ["unusual_hours", "paid_share_by_day", "listening_time_per_user", "plays_by_location", "plays_by_hour_weekday", "match_rate_by_day", "song_transitions", "songs_on_the_rise", "listening_together"])
+@pytest.mark.parametrize("report", ["unusual_hours", "paid_share_by_day", "listening_time_per_user", "plays_by_location", "plays_by_hour_weekday", "match_rate_by_day", "song_transitions", "songs_on_the_rise", "listening_together", "approx_session_quantiles"])
 def test_reports_drop_repeated_plays_by_narrow_rows(spark, sf001, report):
     plan = _final_plan(getattr(jobs, report)(spark, sf001))
     aggregates = [line for line in plan.splitlines() if "HashAggregate(keys=" in line]

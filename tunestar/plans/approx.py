@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunestar.functions import epoch_ms_to_date
-from tunestar.operators import plays_of
+from tunestar.operators import distinct_rows_with, plays_of
 
 # A sketch of 2^14 registers has a relative standard deviation under 1%, which keeps a 5%
 # bound at five deviations. It starts as a short list, so songs with few listeners stay small.
@@ -41,8 +41,7 @@ FROM listen_events WHERE page = 'NextSong' AND song IS NOT NULL AND artist IS NO
 
 def approx_session_quantiles(events: DataFrame) -> DataFrame:
     """Per level: sessions, and quantiles of plays per session and of play length."""
-    rows = events.distinct()
-    plays = plays_of(rows)
+    plays = distinct_rows_with(plays_of(events), "userId", "sessionId", "ts", "itemInSession", "level", "length")
     sessions = plays.groupBy("userId", "sessionId").agg(
         F.count(F.lit(1)).alias("n_plays"),
         F.max_by("level", F.struct("ts", "itemInSession")).alias("level"),
