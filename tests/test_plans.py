@@ -98,3 +98,8 @@ def test_reports_drop_repeated_plays_by_narrow_rows(spark, sf001, report):
 def test_churn_features_carry_no_whole_rows(spark, sf001):
     events, _ = _inputs(spark, sf001)
     assert "userAgent" not in _final_plan(models.churn_features(events))
+
+
+def test_listener_features_drop_repeated_plays_by_narrow_rows(spark, sf001):
+    plan = _final_plan(models.listener_features(_inputs(spark, sf001)[0]))
+    assert not any("location" in line for line in plan.splitlines() if "Exchange" in line or "HashAggregate(keys=" in line)
