@@ -74,3 +74,9 @@ def test_small_files_share_tasks(monkeypatch):
 
 def test_empty_folder(spark, tmp_path):
     assert landed_lines.read_folder(spark, str(tmp_path)).count() == 0
+
+
+def test_many_short_files_are_dealt_to_several_tasks():
+    tasks = landed_lines.tasks_for({f"log_data/{i % 7}/{i}.json": 400 for i in range(4000)})
+    assert len(tasks) > 4
+    assert sorted(name for t in tasks for name in t.names) == sorted(f"log_data/{i % 7}/{i}.json" for i in range(4000))

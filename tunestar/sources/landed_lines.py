@@ -22,8 +22,10 @@ SCHEMA = "source string, batch_id bigint, path string, line_no int, body string"
 ARROW_SCHEMA = pa.schema(
     [("source", pa.string()), ("batch_id", pa.int64()), ("path", pa.string()), ("line_no", pa.int32()), ("body", pa.string())]
 )
-# Small files share a task up to this many bytes, and rows leave a task in pieces of about this many characters.
+# Small files share a task up to this many bytes or files, as each takes time to open. Rows leave a task in pieces of
+# about this many characters.
 TASK_BYTES = 128 << 20
+TASK_FILES = 500
 BATCH_CHARS = 8 << 20
 
 
@@ -51,7 +53,7 @@ def tasks_for(files: dict[str, int]) -> list[Files]:
     """Files dealt to tasks in order of their names, a large file to a task of its own."""
     tasks, room = [], 0
     for name, size in sorted(files.items()):
-        if not tasks or size > room:
+        if not tasks or size > room or len(tasks[-1].names) == TASK_FILES:
             tasks.append(Files([]))
             room = TASK_BYTES
         tasks[-1].names.append(name)
