@@ -145,6 +145,16 @@ def test_landing_folder(spark, tmp_path):
     }
 
 
+def test_landed_files_are_opened_once(spark, tmp_path):
+    for i in range(3):
+        (tmp_path / "landing" / "log_data" / str(i)).mkdir(parents=True)
+        (tmp_path / "landing" / "log_data" / str(i) / "a.json").write_text("{}\n")
+    lines = json_lines.read_landing_folder(spark, str(tmp_path / "landing"))
+    # What is read again and again is a copy of the lines and not the many landed files.
+    assert not any(str(tmp_path) in name for name in lines.inputFiles())
+    assert lines.count() == 3
+
+
 def test_landing_folder_with_names_that_spark_passes_over(spark, tmp_path):
     root = tmp_path / "landed"
     batch = root / "song_data" / "7"
