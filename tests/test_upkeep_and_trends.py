@@ -192,3 +192,10 @@ def test_short_texts_are_their_own_trigram(spark):
     one = spark.createDataFrame([("",), ("ab",), ("AB ",)], "text string")
     pairs = {(r.a, r.b) for r in suggestions.similar_texts(one, one, 0.5).where(F.col("similarity") == 1).collect()}
     assert pairs == {("", ""), ("ab", "ab"), ("ab", "AB "), ("AB ", "ab"), ("AB ", "AB ")}
+
+
+def test_similar_texts_are_found_without_sending_a_table_to_every_task(spark):
+    texts = spark.createDataFrame([("Winter Harbor",), ("Winter Harbour",), ("Glass",)], "text string")
+    pairs = suggestions.similar_texts(texts, texts, 0.5)
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert {(r.a, r.b) for r in pairs.where("a < b").collect()} == {("Winter Harbor", "Winter Harbour")}
