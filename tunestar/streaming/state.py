@@ -1,48 +1,53 @@
 """Streaming listener state: current subscription level and inactivity-gap sessions.
 
 Rows may arrive in any order and none is discarded, so exact answers depend on every
-row's neighbours. The stream keeps state per (listener, hour chunk) and writes each
-updated chunk's summary; ``current_levels`` and ``merged_sessions`` combine the latest
-summaries across chunk boundaries with windows over the small summary table.
+row's neighbours. The stream keeps state per (listener, hour chunk), which stays bounded
+however much one listener plays, and writes each updated chunk's summary; ``current_levels``
+and ``merged_sessions`` combine the latest summaries across chunk boundaries with windows
+over the small summary table. All of it runs as built-in expressions, without a call of
+Python for each chunk.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tunestar.functions import user_id_int
+from tunestar.functions import row_hash, user_id_int
 from tunestar.operators.sequence import DEFAULT_CHUNK_MS
-from tunestar.streaming import chunk_state
+from tunestar.plans.sessions import GAP_MS
 
 
 def _chunked(stream: DataFrame) -> DataFrame:
     return stream.withColumn("chunk", F.floor(F.col("ts") / F.lit(DEFAULT_CHUNK_MS)).cast("bigint"))
 
 
-def _write_versions(summaries: DataFrame, sink: str, checkpoint: str, once: bool) -> StreamingQuery:
+def _write_versions(chunks: DataFrame, summary: list[Column], sink: str, checkpoint: str, once: bool) -> StreamingQuery:
+    """Write the ``summary`` of each updated chunk, whose ``rows`` so far are an array."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("version", F.lit(batch_id)).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        ordered = batch.select("userId", "chunk", F.array_sort("rows").alias("rows"))
+        summaries = ordered.select("userId", "chunk", *summary, F.lit(batch_id).alias("version"))
+        summaries.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
-    writer = summaries.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = chunks.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     return (writer.trigger(availableNow=True) if once else writer).start()
 
 
 def user_level_state(stream: DataFrame, sink: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Keep per listener-hour the ordered levels; write each updated hour's summary."""
+    """Keep per listener-hour the levels and their order; write each updated hour's summary.
+
+    That is its first and last row by (ts, sessionId, itemInSession, level) and the level changes between them.
+    """
     rows = _chunked(stream.where((F.col("userId") != "") & F.col("level").isNotNull()))
-    summaries = rows.select("userId", "chunk", "ts", "sessionId", "itemInSession", "level").groupBy(
-        "userId", "chunk"
-    ).applyInPandasWithState(
-        chunk_state.level_chunk,
-        chunk_state.LEVEL_OUTPUT_SCHEMA,
-        chunk_state.LEVEL_STATE_SCHEMA,
-        "update",
-        GroupStateTimeout.NoTimeout,
-    )
-    return _write_versions(summaries, sink, checkpoint, once)
+    chunks = rows.groupBy("userId", "chunk").agg(F.collect_list(F.struct("ts", "sessionId", "itemInSession", "level")).alias("rows"))
+    fields = {"ts": "ts", "sid": "sessionId", "item": "itemInSession", "level": "level"}
+    ends = [F.element_at("rows", at)[field].alias(f"{end}_{name}") for end, at in (("first", 1), ("last", -1)) for name, field in fields.items()]
+    levels = F.col("rows.level")
+    changed = F.zip_with(levels, F.slice(levels, F.lit(2), F.size(levels)), lambda level, following: level != following)
+    changes = F.size(F.filter(changed, lambda change: change)).cast("bigint").alias("changes")
+    return _write_versions(chunks, [*ends, changes], sink, checkpoint, once)
 
 
 def _latest(spark: SparkSession, sink: str) -> DataFrame:
@@ -72,21 +77,30 @@ def current_levels(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def gap_sessions(stream: DataFrame, sink: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Keep per listener-hour the distinct rows' times; write each updated hour's gap runs."""
-    rows = _chunked(stream.where(F.col("userId") != "").dropDuplicates())
-    summaries = rows.select(
-        "userId", "chunk", "ts", (F.col("page") == "NextSong").alias("play")
-    ).groupBy("userId", "chunk").applyInPandasWithState(
-        chunk_state.gap_chunk,
-        chunk_state.GAP_OUTPUT_SCHEMA,
-        chunk_state.GAP_STATE_SCHEMA,
-        "update",
-        GroupStateTimeout.NoTimeout,
-    )
-    return _write_versions(summaries, sink, checkpoint, once)
+    """Keep per listener-hour the distinct rows' times; write each updated hour's gap runs.
+
+    Rows are told apart by a 128-bit hash of all their columns.
+    """
+    marks = [row_hash(stream.columns, half).alias(half) for half in ("a", "b")]
+    rows = _chunked(stream.where(F.col("userId") != ""))
+    row = F.struct("ts", (F.col("page") == "NextSong").alias("play"), *marks)
+    chunks = rows.groupBy("userId", "chunk").agg(F.collect_set(row).alias("rows"))
+
+    times, size = F.col("rows.ts"), F.size("rows")
+    starts = F.filter(F.sequence(F.lit(1), size), lambda i: (i == 1) | (F.get(times, i - 1) - F.get(times, i - 2) > GAP_MS))
+
+    def run(start: Column, end: Column) -> Column:
+        plays = F.size(F.filter(F.slice("rows", start, end - start), lambda r: r["play"]))
+        return F.struct(
+            F.get(times, start - 1).alias("first_ts"), F.get(times, end - 2).alias("last_ts"),
+            (end - start).cast("bigint").alias("events"), plays.cast("bigint").alias("plays"),
+        )
+
+    runs = F.zip_with(starts, F.concat(F.slice(starts, F.lit(2), size), F.array(size + 1)), run)
+    return _write_versions(chunks, [runs.alias("parts")], sink, checkpoint, once)
 
 
-def merged_sessions(spark: SparkSession, sink: str, gap_ms: int = chunk_state.GAP_MS) -> DataFrame:
+def merged_sessions(spark: SparkSession, sink: str, gap_ms: int = GAP_MS) -> DataFrame:
     """Sessions over all rows so far: per-hour runs joined wherever the gap is small."""
     parts = _latest(spark, sink).select("userId", F.explode("parts").alias("p")).select("userId", "p.*")
     order = Window.partitionBy("userId").orderBy("first_ts")
