@@ -110,6 +110,13 @@ def test_gap_sessions_keep_one_state_without_python(spark, sf0001, tmp_path):
     assert [op["operatorName"] for op in query.lastProgress["stateOperators"]] == ["stateStoreSave"]
 
 
+def test_level_state_is_kept_without_python(spark, sf0001, tmp_path):
+    stream = se.table_stream(spark, sf0001, "listen_events", schemas.LISTEN_EVENTS)
+    query = st.user_level_state(stream, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    se.run_to_end(query)
+    assert [op["operatorName"] for op in query.lastProgress["stateOperators"]] == ["stateStoreSave"]
+
+
 def test_stage_lines_across_restart(spark, parts, sf001, tmp_path):
     wh = Warehouse(spark, location=str(tmp_path / "wh"))
     wh.create()
