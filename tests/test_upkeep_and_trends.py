@@ -5,12 +5,13 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections import defaultdict
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duck, normalized
-from tunestar import jobs
+from tunestar import jobs, schemas
 from tunestar.plans import deliveries, suggestions, trends, upkeep
 from tunestar.plans.warehouse import Warehouse
 
@@ -199,3 +200,32 @@ def test_similar_texts_are_found_without_sending_a_table_to_every_task(spark):
     pairs = suggestions.similar_texts(texts, texts, 0.5)
     assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
     assert {(r.a, r.b) for r in pairs.where("a < b").collect()} == {("Winter Harbor", "Winter Harbour")}
+
+
+def test_weekly_runs_give_each_table_only_rows_it_has_not_taken(spark, monkeypatch):
+    # Events made up for the test; the listener of the first week has no name.
+    def play(day, user, name):
+        ts = int(datetime.fromisoformat(f"{day}T12:00:00+00:00").timestamp() * 1000)
+        row = {f.name: None for f in schemas.LISTEN_EVENTS} | {"ts": ts, "userId": user, "firstName": name, "lastName": name, "level": "free"}
+        row |= {"page": "NextSong", "song": "a", "artist": "b", "sessionId": 1, "itemInSession": 0, "log_file": f"log_data/{day.replace('-', '/')}/x.json"}
+        return tuple(row[f.name] for f in schemas.LISTEN_EVENTS)
+
+    events = spark.createDataFrame([play("2024-12-02", "1", None), play("2024-12-09", "2", "n")], schemas.LISTEN_EVENTS)
+    songs = spark.createDataFrame(
+        [("s", "a", "r", "b", None, None, None, 1, 2.0)],
+        "song_id string, title string, artist_id string, artist_name string, artist_location string, "
+        "artist_latitude double, artist_longitude double, year int, duration double",
+    )
+    given, load = [], deliveries.load_warehouse
+
+    def watched(*args, fresh, **kwargs):
+        given.append({name: rows.count() for name, rows in fresh.items()})
+        return load(*args, fresh=fresh, **kwargs)
+
+    monkeypatch.setattr(deliveries, "load_warehouse", watched)
+    status = [step[3] for step in deliveries.load_weeks(Warehouse(spark), events, songs)]
+    assert status == ["loaded", "loaded", "loaded", "failed", "skipped"] * 2
+    assert given == [
+        {"artists": 1, "songs": 1, "time": 1, "users": 1, "songplays": 1},
+        {"artists": 0, "songs": 0, "time": 1, "users": 2, "songplays": 2},
+    ]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunestar.functions.udfs import folded
-from tunestar.operators import distinct_with_ids, plays_of
+from tunestar.operators import plays_of, with_ids
 from tunestar.session import materialize
 
 MIN_SIMILARITY = 0.5
@@ -50,7 +50,7 @@ def similar_rows(left: DataFrame, right: DataFrame, least: float) -> DataFrame:
         marks.append(materialize(with_marks(texts, least), "text-marks"))
     sides, keys = [], []
     for side, rows in enumerate((left, right)):
-        marked = distinct_with_ids(rows, f"id{side}")
+        marked = with_ids(rows.distinct(), f"id{side}")
         for i, column in enumerate(rows.columns):
             own = marks[i].select(F.col("text").alias(column), *(F.col(c).alias(f"{c}{side}{i}") for c in ("grams", "rare", "bits")))
             marked = marked.join(own.withColumn(f"size{side}{i}", F.size(f"grams{side}{i}")).hint("merge"), column)
