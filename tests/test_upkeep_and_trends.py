@@ -229,3 +229,11 @@ def test_weekly_runs_give_each_table_only_rows_it_has_not_taken(spark, monkeypat
         {"artists": 1, "songs": 1, "time": 1, "users": 1, "songplays": 1},
         {"artists": 0, "songs": 0, "time": 1, "users": 2, "songplays": 2},
     ]
+
+
+def test_withdrawn_facts_leave_all_others(spark):
+    times = ["2024-12-16 10:00:00", "2024-12-16 10:00:00", "2024-12-16 10:00:01", "2024-12-16 12:00:00"]
+    rows = [(i, time, place) for i, (time, place) in enumerate(zip(times, [None, "x", None, None]))]
+    table = spark.createDataFrame(rows, "songplay_id int, start_time string, location string").withColumn("start_time", F.col("start_time").cast("timestamp_ntz"))
+    kept = upkeep.without_facts(table, table.where("songplay_id = 0").drop("songplay_id"))
+    assert sorted(r.songplay_id for r in kept.collect()) == [1, 2, 3]

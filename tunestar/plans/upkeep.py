@@ -7,7 +7,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunestar.operators import rows_not_in
 from tunestar.plans import builders
+from tunestar.session import materialize
 
 
 def remove_repeated_songplays(facts: DataFrame) -> DataFrame:
@@ -69,11 +71,17 @@ def delivered_on(log_date: str) -> Column:
     return F.coalesce(F.startswith("log_file", F.lit(f"log_data/{date.fromisoformat(log_date):%Y/%m/%d}/")), F.lit(False))
 
 
-def without_rows(table: DataFrame, gone: DataFrame) -> DataFrame:
-    """``table`` except rows equal to one of ``gone`` in the columns of ``gone``, NULLs equal."""
-    other = gone.select(*[F.col(c).alias(f"_gone_{c}") for c in gone.columns])
-    same = [table[c].eqNullSafe(other[f"_gone_{c}"]) for c in gone.columns]
-    return table.join(other, same, "left_anti")
+def without_facts(table: DataFrame, gone: DataFrame) -> DataFrame:
+    """``table`` except rows equal to one of ``gone`` in the columns of ``gone``, NULLs equal.
+
+    Both have a ``start_time``. Rows in an hour without any of ``gone`` stay as they are and are not shuffled.
+    """
+    gone = materialize(gone, "rows-to-withdraw")
+    hour = F.date_trunc("hour", "start_time")
+    # One row per hour of the log at most.
+    hours = F.broadcast(gone.select(hour.alias("_hour")).distinct())
+    same_hour = hour.eqNullSafe(F.col("_hour"))
+    return table.join(hours, same_hour, "left_anti").unionAll(rows_not_in(table.join(hours, same_hour, "left_semi"), gone))
 
 
 def withdraw_delivery(
@@ -90,9 +98,9 @@ def withdraw_delivery(
     same_second = rest.withColumn("_second", second).join(gone.select(second.alias("_second")).distinct(), "_second", "left_semi")
     return {
         "listen_events": rest,
-        "users": without_rows(users, builders.user_rows(gone).subtract(builders.user_rows(same_listener))),
-        "time": without_rows(time, builders.time_rows(gone).subtract(builders.time_rows(same_second))),
-        "songplays": without_rows(songplays, builders.songplay_rows(gone, songs).subtract(builders.songplay_rows(same_second, songs))),
+        "users": rows_not_in(users, builders.user_rows(gone).subtract(builders.user_rows(same_listener))),
+        "time": without_facts(time, builders.time_rows(gone).subtract(builders.time_rows(same_second))),
+        "songplays": without_facts(songplays, builders.songplay_rows(gone, songs).subtract(builders.songplay_rows(same_second, songs))),
     }
 
 
