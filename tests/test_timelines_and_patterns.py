@@ -136,3 +136,8 @@ def test_users_are_stored_in_order_and_artists_in_buckets(spark, sf0001):
     bucket = F.regexp_extract("_metadata.file_name", r"_(\d+)\.", 1).cast("int")
     stored = spark.table(wh.name("artists")).select(bucket.alias("file"), F.expr("pmod(hash(artist_id), 4)").alias("due"))
     assert {tuple(r) for r in stored.distinct().collect()} == {(i, i) for i in range(4)}
+
+
+def test_user_history_reads_written_plays_and_versions(spark, sf0001):
+    files = jobs.songplays_with_user_history(spark, sf0001).inputFiles()
+    assert files and not any("listen_events" in file for file in files)

@@ -10,6 +10,7 @@ from tunestar.operators import distinct_rows_with, plays_of
 from tunestar.operators.sequence import with_latest
 from tunestar.plans.sessions import VERSION_ORDER, user_versions
 from tunestar.plans.star import facts
+from tunestar.session import materialize
 
 DAY_MS = 86_400_000
 # Plays are compared within spans of this length, so two plays in one span are likely to overlap.
@@ -27,7 +28,8 @@ def songplays_with_user_history(events: DataFrame, songs: DataFrame) -> DataFram
         *VERSION_ORDER, "level", F.col("ts").alias("valid_from"), F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"), "gender",
     )
     order = [*VERSION_ORDER, "first_name", "last_name", "gender", "level"]
-    plays = facts(events, songs)
+    # Both are read twice, for the hours and for what carries over between them.
+    plays, versions = materialize(facts(events, songs), "plays"), materialize(versions, "listener-versions")
     return with_latest(plays, versions, "user_id", "start_time", order, attributes, F.date_trunc("hour", "start_time"))
 
 
